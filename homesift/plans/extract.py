@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from homesift import preset, schemas
 from homesift.operators import relational as rel
+from homesift.session import save_once, stage_folder
 from homesift.sources import tables
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
@@ -86,6 +87,15 @@ def acquire_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def saved_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw extract, saved once per input and code version in the shared stage folder.
+
+    Profiles and the preparation job all start from these files, so the joins run once.
+    """
+    folder = stage_folder(spark, tables_dir, "extract")
+    return save_once(spark, folder, lambda: acquire_extract(spark, tables_dir))
+
+
 LATEST_SALES_SQL = _sql("latest_sales.sql")
 ENRICHED_PARCELS_SQL = _sql("enriched_parcels.sql")
 EXTRACT_SQL = _sql("extract.sql")

@@ -80,7 +80,7 @@ def prepared(spark: SparkSession, tables_dir: str, refresh: bool = False) -> Dat
     re-running the joins, and a lost executor re-reads files rather than recomputing them.
     """
     folder = stage_folder(spark, tables_dir, "prepared")
-    return save_once(spark, folder, lambda: prepare(extract.acquire_extract(spark, tables_dir)), refresh)
+    return save_once(spark, folder, lambda: prepare(extract.saved_extract(spark, tables_dir)), refresh)
 
 
 # Jobs -------------------------------------------------------------------------------------

@@ -30,12 +30,14 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.ansi.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
 
 
-def local_session(cores: int = 8, app_name: str = "homesift") -> SparkSession:
+def local_session(cores: int = 8, app_name: str = "homesift", memory: str = "16g") -> SparkSession:
     """A local session for trials and tests; clusters bring their own session."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", memory))
     for key, value in recommended_conf(cores).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
