@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from homesift import preset
 from homesift.operators import clean, profile
 from homesift.operators import relational as rel
 from homesift.plans.extract import saved_extract as raw_extract
-from homesift.plans.prepare import prepared
+from homesift.plans.prepare import PREPARED_SQL, prepared
 
 
 def column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +53,12 @@ def missing_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five prepared rows with the smallest keys, numbered."""
     return rel.first_rows(prepared(spark, tables_dir), preset.KEY, 5)
+
+
+
+def _sql(name: str) -> str:
+    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql", name), encoding="utf-8") as handle:
+        return handle.read()
+
+
+PREVIEW_SQL = f"WITH prepared_rows AS ({PREPARED_SQL})\n" + _sql("preview_rows.sql")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from homesift import preset
 from homesift.operators import clean, features, profile
 from homesift.operators import quantiles as Q
 from homesift.operators.sampling import three_way_split
-from homesift.plans.prepare import prepared
+from homesift.plans.prepare import PREPARED_SQL, prepared
 from homesift.session import save_once, stage_folder
 
 
@@ -109,3 +111,11 @@ def remove_outliers_k1_5(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All samples without rows outside the k = 1.5 train fences."""
     rows = split(spark, tables_dir)
     return clean.remove_outliers(rows, fences_for(train_of(rows), 1.5))
+
+
+def _sql(name: str) -> str:
+    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql", name), encoding="utf-8") as handle:
+        return handle.read()
+
+
+TABLE_SHAPE_SQL = f"WITH prepared_rows AS ({PREPARED_SQL}),\n" + _sql("table_shape.sql").split("WITH ", 1)[1]
