@@ -8,6 +8,7 @@ fits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +24,26 @@ SWEEP_KS = range(3, 9)
 ELBOW_KS = range(2, 11)
 
 
+def _fit_named(train: DataFrame, features: list[str], k: int, naming: str) -> tuple[km.KMeansFit, list[str]]:
+    fit = km.fit_kmeans(train, features, k, starts=preset.KMEANS_STARTS, max_iter=preset.KMEANS_MAX_ITER)
+    if naming == "size":
+        names = km.size_names(fit, preset.SIZE_NAMES)
+    elif naming == "index":
+        names = km.size_names(fit, [str(i) for i in range(k)])
+    else:
+        names = km.compass_names(fit)
+    return fit, names
+
+
 def fit_segmentations(train: DataFrame, specs=preset.CLUSTER_SPECS) -> dict[str, tuple[km.KMeansFit, list[str]]]:
-    """Fit each segmentation on train and name its clusters."""
-    fits = {}
-    for label, features, k, naming in specs:
-        fit = km.fit_kmeans(train, features, k, starts=preset.KMEANS_STARTS, max_iter=preset.KMEANS_MAX_ITER)
-        if naming == "size":
-            names = km.size_names(fit, preset.SIZE_NAMES)
-        elif naming == "index":
-            names = km.size_names(fit, [str(i) for i in range(k)])
-        else:
-            names = km.compass_names(fit)
-        fits[label] = (fit, names)
-    return fits
+    """Fit each segmentation on train and name its clusters.
+
+    The segmentations are independent, so their Lloyd rounds are submitted from one thread
+    each and Spark's scheduler runs their small jobs side by side.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(specs), 1)) as pool:
+        futures = {label: pool.submit(_fit_named, train, list(features), k, naming) for label, features, k, naming in specs}
+        return {label: future.result() for label, future in futures.items()}
 
 
 def label_samples(scaled: DataFrame, specs=preset.CLUSTER_SPECS) -> DataFrame:
