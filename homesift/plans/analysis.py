@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from homesift import preset
 from homesift.operators import stats, summaries
 from homesift.plans.clustering import clustered
-from homesift.plans.prepare import prepared
+from homesift.plans.prepare import PREPARED_SQL, prepared
 from homesift.plans.samples import train_of
 
 TEST_PAIRS = [("bathroomcnt", "bedroomcnt"), ("sq_ft", "logerror"), ("taxval_sqft", "logerror")]
@@ -93,3 +93,24 @@ def geo_scatter_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
         names=("x_col", "y_col", "lon_bin", "lat_bin"),
     )
     return out.select("lon_bin", "lat_bin", "count", "mean_logerror")
+
+
+def _correlation_matrix_sql(columns=preset.NUMERIC_COLUMNS) -> str:
+    """Every ordered pair over its pairwise-complete rows; r null when n < 2 or a side is constant."""
+    both = lambda a, b: f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
+    pairs = [(a, b) for a in columns for b in columns]
+    aggs = ",\n  ".join(
+        f"COUNT(*) {both(a, b)} AS n{i}, corr({a}, {b}) AS r{i}, "
+        f"var_pop({a}) {both(a, b)} AS va{i}, var_pop({b}) {both(a, b)} AS vb{i}"
+        for i, (a, b) in enumerate(pairs)
+    )
+    rows = "\nUNION ALL ".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, n{i} AS n, "
+        f"CASE WHEN n{i} >= 2 AND va{i} > 0 AND vb{i} > 0 THEN {'1.0' if a == b else f'r{i}'} END AS r FROM moments"
+        for i, (a, b) in enumerate(pairs)
+    )
+    return f"WITH prepared_rows AS ({PREPARED_SQL}),\nmoments AS (SELECT\n  {aggs}\nFROM prepared_rows)\n{rows}"
+
+
+# Pearson r of every ordered pair of numeric prepared columns on pairwise-complete rows.
+CORRELATION_MATRIX_SQL = _correlation_matrix_sql()

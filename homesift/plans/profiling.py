@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 
-from homesift import preset
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, IntegerType, LongType
+
+from homesift import preset, schemas
 from homesift.operators import clean, profile
 from homesift.operators import relational as rel
+from homesift.plans.extract import EXTRACT_SQL
 from homesift.plans.extract import saved_extract as raw_extract
 from homesift.plans.prepare import PREPARED_SQL, prepared
 
@@ -62,3 +64,31 @@ def _sql(name: str) -> str:
 
 
 PREVIEW_SQL = f"WITH prepared_rows AS ({PREPARED_SQL})\n" + _sql("preview_rows.sql")
+
+
+def _nulls_by_column_sql() -> str:
+    parts = [
+        f"SELECT '{f.name}' AS \"column\", COUNT(*) - COUNT({f.name}) AS count, "
+        f"(COUNT(*) - COUNT({f.name})) / COUNT(*) AS percent FROM extract_rows"
+        for f in schemas.EXTRACT.fields
+    ]
+    return f"WITH extract_rows AS ({EXTRACT_SQL})\n" + "\nUNION ALL ".join(parts)
+
+
+def _describe_numeric_sql() -> str:
+    numeric = [f.name for f in schemas.EXTRACT.fields if isinstance(f.dataType, (IntegerType, LongType, DoubleType))]
+    parts = []
+    for c in numeric:
+        v = f"CAST({c} AS DOUBLE)"
+        quartiles = ", ".join(f"quantile_cont({v}, {p}) AS q{int(p * 100)}" for p in (0.25, 0.5, 0.75))
+        parts.append(
+            f"SELECT '{c}' AS \"column\", COUNT({c}) AS count, AVG({v}) AS mean, STDDEV_SAMP({v}) AS std, "
+            f"MIN({v}) AS min, {quartiles}, MAX({v}) AS max FROM extract_rows"
+        )
+    return f"WITH extract_rows AS ({EXTRACT_SQL})\n" + "\nUNION ALL ".join(parts)
+
+
+# Missing values per extract column: count and share of all rows.
+NULLS_BY_COLUMN_SQL = _nulls_by_column_sql()
+# Count, mean, sample std, extremes and linearly interpolated quartiles per numeric column.
+DESCRIBE_NUMERIC_SQL = _describe_numeric_sql()
