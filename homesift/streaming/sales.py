@@ -155,7 +155,7 @@ def start_upserts(
 
 
 def read_latest(spark: SparkSession, latest_path: str) -> DataFrame:
-    return resolve(read_change_log(spark, latest_path, schemas.PARCEL_TXNS))
+    return resolve(read_change_log(spark, latest_path, schemas.PARCEL_TXNS)).select(*schemas.PARCEL_TXNS.fieldNames())
 
 
 def read_extract(spark: SparkSession, extract_path: str) -> DataFrame:
