@@ -33,3 +33,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """The sf0.01 tables and the small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)

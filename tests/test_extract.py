@@ -10,18 +10,18 @@ from homesift.plans import extract
 from tests.oracle import assert_same_rows, duck
 
 
-def test_latest_sales_matches_sql(spark, sf01):
-    assert_same_rows(extract.latest_txn_per_parcel(spark, sf01), duck(sf01), extract.LATEST_SALES_SQL)
+def test_latest_sales_matches_sql(spark, tables):
+    assert_same_rows(extract.latest_txn_per_parcel(spark, tables), duck(tables), extract.LATEST_SALES_SQL)
 
 
-def test_enriched_parcels_match_sql(spark, sf01):
-    assert_same_rows(extract.enrich_descriptions(spark, sf01), duck(sf01), extract.ENRICHED_PARCELS_SQL)
+def test_enriched_parcels_match_sql(spark, tables):
+    assert_same_rows(extract.enrich_descriptions(spark, tables), duck(tables), extract.ENRICHED_PARCELS_SQL)
 
 
-def test_extract_matches_sql(spark, sf01):
-    out = extract.acquire_extract(spark, sf01)
+def test_extract_matches_sql(spark, tables):
+    out = extract.acquire_extract(spark, tables)
     assert out.schema == schemas.EXTRACT
-    assert_same_rows(out, duck(sf01), extract.EXTRACT_SQL)
+    assert_same_rows(out, duck(tables), extract.EXTRACT_SQL)
 
 
 def test_latest_keeps_ties_and_applies_cutoff_after(spark):
@@ -43,17 +43,17 @@ def test_lookup_with_null_and_unmatched_codes(spark):
     assert got == [(1, " Ten "), (2, None), (3, None), (3, None)]
 
 
-def test_tidy_matches_sql(spark, sf01):
+def test_tidy_matches_sql(spark, tables):
     from homesift.plans import prepare
 
-    assert_same_rows(prepare.tidy_extract(spark, sf01), duck(sf01), prepare.TIDY_SQL)
+    assert_same_rows(prepare.tidy_extract(spark, tables), duck(tables), prepare.TIDY_SQL)
 
 
-def test_prepared_matches_sql(spark, sf01):
+def test_prepared_matches_sql(spark, tables):
     from homesift.plans import prepare
 
-    out = prepare.prepare_extract(spark, sf01)
+    out = prepare.prepare_extract(spark, tables)
     assert [f.name for f in out.schema.fields] == schemas.PREPARED_COLUMNS
     assert [f.dataType for f in out.schema.fields] == [t for _, t in schemas.PREPARED_FIELDS]
-    assert_same_rows(out, duck(sf01), prepare.PREPARED_SQL)
-    assert_same_rows(prepare.derive_features(spark, sf01), duck(sf01), prepare.PREPARED_SQL)
+    assert_same_rows(out, duck(tables), prepare.PREPARED_SQL)
+    assert_same_rows(prepare.derive_features(spark, tables), duck(tables), prepare.PREPARED_SQL)

@@ -6,13 +6,13 @@ from homesift.plans import analysis, profiling
 from tests.oracle import assert_same_rows, duck
 
 
-def test_nulls_by_column_match_sql(spark, sf01):
-    assert_same_rows(profiling.nulls_by_column(spark, sf01), duck(sf01), profiling.NULLS_BY_COLUMN_SQL)
+def test_nulls_by_column_match_sql(spark, tables):
+    assert_same_rows(profiling.nulls_by_column(spark, tables), duck(tables), profiling.NULLS_BY_COLUMN_SQL)
 
 
-def test_describe_numeric_matches_sql(spark, sf01):
-    assert_same_rows(profiling.describe_numeric(spark, sf01), duck(sf01), profiling.DESCRIBE_NUMERIC_SQL, places=9)
+def test_describe_numeric_matches_sql(spark, tables):
+    assert_same_rows(profiling.describe_numeric(spark, tables), duck(tables), profiling.DESCRIBE_NUMERIC_SQL, places=9)
 
 
-def test_correlation_matrix_matches_sql(spark, sf01):
-    assert_same_rows(analysis.correlation_matrix(spark, sf01), duck(sf01), analysis.CORRELATION_MATRIX_SQL, places=8)
+def test_correlation_matrix_matches_sql(spark, tables):
+    assert_same_rows(analysis.correlation_matrix(spark, tables), duck(tables), analysis.CORRELATION_MATRIX_SQL, places=8)
