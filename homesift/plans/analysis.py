@@ -114,3 +114,16 @@ def _correlation_matrix_sql(columns=preset.NUMERIC_COLUMNS) -> str:
 
 # Pearson r of every ordered pair of numeric prepared columns on pairwise-complete rows.
 CORRELATION_MATRIX_SQL = _correlation_matrix_sql()
+
+
+def _target_correlations_sql(columns=preset.NUMERIC_COLUMNS, target=preset.TARGET) -> str:
+    pairs = _correlation_matrix_sql(columns)
+    return (
+        f"SELECT col_a AS \"column\", n, abs(r) AS abs_r, "
+        f"CAST(ROW_NUMBER() OVER (ORDER BY abs(r) DESC NULLS LAST, col_a) AS INTEGER) AS rank "
+        f"FROM ({pairs}) pairs WHERE col_b = '{target}'"
+    )
+
+
+# |r| of each numeric prepared column with logerror, ranked from strongest.
+TARGET_CORRELATIONS_SQL = _target_correlations_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from homesift import preset, schemas
 from homesift.operators import clean, profile
@@ -92,3 +92,45 @@ def _describe_numeric_sql() -> str:
 NULLS_BY_COLUMN_SQL = _nulls_by_column_sql()
 # Count, mean, sample std, extremes and linearly interpolated quartiles per numeric column.
 DESCRIBE_NUMERIC_SQL = _describe_numeric_sql()
+
+
+def _column_info_sql() -> str:
+    parts = [
+        f"SELECT {i} AS position, '{f.name}' AS \"column\", '{f.dataType.simpleString()}' AS type, "
+        f"COUNT({f.name}) AS non_null FROM extract_rows"
+        for i, f in enumerate(schemas.EXTRACT.fields, start=1)
+    ]
+    return f"WITH extract_rows AS ({EXTRACT_SQL})\n" + "\nUNION ALL ".join(parts)
+
+
+def _nulls_by_row_sql() -> str:
+    fields = schemas.EXTRACT.fields
+    missing = " + ".join(f"CASE WHEN {f.name} IS NULL THEN 1 ELSE 0 END" for f in fields)
+    return (
+        f"WITH extract_rows AS ({EXTRACT_SQL})\n"
+        f"SELECT CAST(n_missing AS INTEGER) AS n_missing, n_missing / {len(fields)}.0 AS percent_missing, "
+        f"COUNT(*) AS num_rows FROM (SELECT {missing} AS n_missing FROM extract_rows) per_row GROUP BY n_missing"
+    )
+
+
+def _describe_categorical_sql() -> str:
+    names = [f.name for f in schemas.EXTRACT.fields if isinstance(f.dataType, (StringType, DateType))]
+    ctes = [f"extract_rows AS ({EXTRACT_SQL})"]
+    parts = []
+    for i, c in enumerate(names):
+        ctes.append(f"freq{i} AS (SELECT {c} AS v, COUNT(*) AS f FROM extract_rows WHERE {c} IS NOT NULL GROUP BY {c})")
+        ctes.append(f"top{i} AS (SELECT v, f FROM freq{i} ORDER BY f DESC, v LIMIT 1)")
+        parts.append(
+            f"SELECT '{c}' AS \"column\", (SELECT COUNT({c}) FROM extract_rows) AS count, "
+            f"(SELECT COUNT(*) FROM freq{i}) AS \"unique\", (SELECT CAST(v AS VARCHAR) FROM top{i}) AS top, "
+            f"(SELECT f FROM top{i}) AS freq"
+        )
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL ".join(parts)
+
+
+# Position, declared type and non-null count of every extract column.
+COLUMN_INFO_SQL = _column_info_sql()
+# How many rows miss each number of values.
+NULLS_BY_ROW_SQL = _nulls_by_row_sql()
+# Count, distinct count and most frequent value (ties to the smallest) per text or date column.
+DESCRIBE_CATEGORICAL_SQL = _describe_categorical_sql()

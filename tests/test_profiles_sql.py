@@ -16,3 +16,19 @@ def test_describe_numeric_matches_sql(spark, tables):
 
 def test_correlation_matrix_matches_sql(spark, tables):
     assert_same_rows(analysis.correlation_matrix(spark, tables), duck(tables), analysis.CORRELATION_MATRIX_SQL, places=8)
+
+
+def test_column_info_matches_sql(spark, tables):
+    assert_same_rows(profiling.column_info(spark, tables), duck(tables), profiling.COLUMN_INFO_SQL)
+
+
+def test_nulls_by_row_match_sql(spark, tables):
+    assert_same_rows(profiling.nulls_by_row(spark, tables), duck(tables), profiling.NULLS_BY_ROW_SQL)
+
+
+def test_describe_categorical_matches_sql(spark, tables):
+    assert_same_rows(profiling.describe_categorical(spark, tables), duck(tables), profiling.DESCRIBE_CATEGORICAL_SQL)
+
+
+def test_target_correlations_match_sql(spark, tables):
+    assert_same_rows(analysis.target_correlations(spark, tables), duck(tables), analysis.TARGET_CORRELATIONS_SQL, places=8)
