@@ -10,6 +10,9 @@
   (or a tombstone when the parcel left the extract) under ``batch=<id>``. Reading a table keeps,
   per parcel, the rows of its newest batch. A replayed batch writes a fresh attempt of the same
   batch id, and readers take only the newest committed attempt, so replays never duplicate.
+  Every ``compact_every`` batches the current rows are also written as ``snapshot=<id>``; readers
+  start from the newest committed snapshot and read only the batches after it, so the cost of
+  a micro-batch does not grow with the length of the stream.
 
 The deduplication state grows with the number of distinct sale ids; on a cluster the RocksDB
 state store keeps it off the JVM heap.
@@ -63,25 +66,36 @@ def start_ingest(spark: SparkSession, source: str, sales_path: str, quarantine_p
     return [q1, q2]
 
 
-def read_change_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of each key's newest batch, from the newest committed attempt of every batch."""
+def _newest_attempts(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    """``(id, folder)`` of the newest committed attempt under each ``<prefix><id>`` folder."""
     fs, root = _hadoop_fs(spark, path)
-    folders = []
-    if fs.exists(root):
-        for batch in fs.listStatus(root):
-            name = batch.getPath().getName()
-            if not (batch.isDirectory() and name.startswith("batch=")):
-                continue
-            best, stamp = None, -1
-            for attempt in fs.listStatus(batch.getPath()):
-                marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt.getPath(), SUCCESS_MARKER)
-                if attempt.isDirectory() and fs.exists(marker):
-                    t = fs.getFileStatus(marker).getModificationTime()
-                    if t > stamp:
-                        best, stamp = attempt.getPath().toString(), t
-            if best:
-                folders.append((int(name.split("=", 1)[1]), best))
+    found = []
+    if not fs.exists(root):
+        return found
+    for entry in fs.listStatus(root):
+        name = entry.getPath().getName()
+        if not (entry.isDirectory() and name.startswith(prefix)):
+            continue
+        best, stamp = None, -1
+        for attempt in fs.listStatus(entry.getPath()):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt.getPath(), SUCCESS_MARKER)
+            if attempt.isDirectory() and fs.exists(marker):
+                t = fs.getFileStatus(marker).getModificationTime()
+                if t > stamp:
+                    best, stamp = attempt.getPath().toString(), t
+        if best:
+            found.append((int(name[len(prefix):]), best))
+    return found
+
+
+def read_change_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest committed snapshot and the batches after it, tagged with their batch ids."""
     full = T.StructType(list(schema.fields)).add("__deleted", "boolean").add("__batch", "long")
+    snapshots = _newest_attempts(spark, path, "snapshot=")
+    base = max(snapshots) if snapshots else None
+    folders = [(b, p) for b, p in _newest_attempts(spark, path, "batch=") if base is None or b > base[0]]
+    if base is not None:
+        folders.append(base)
     if not folders:
         return spark.createDataFrame([], full)
     frames = [spark.read.schema(full).parquet(p).withColumn("__batch", F.lit(b).cast("long")) for b, p in folders]
@@ -91,6 +105,14 @@ def read_change_log(spark: SparkSession, path: str, schema) -> DataFrame:
     return out
 
 
+def compact(spark: SparkSession, path: str, schema, batch_id: int, key: str = "parcelid") -> None:
+    """Write the current rows as of ``batch_id`` as a snapshot that later reads start from."""
+    current = resolve(read_change_log(spark, path, schema), key).select(*schema.fieldNames())
+    current.withColumn("__deleted", F.lit(False)).write.mode("errorifexists").parquet(
+        new_attempt(f"{path}/snapshot={batch_id}")
+    )
+
+
 def resolve(log: DataFrame, key: str = "parcelid") -> DataFrame:
     """Current rows: per key, the rows of its newest batch, without tombstones."""
     newest = log.groupBy(key).agg(F.max("__batch").alias("__newest"))
@@ -109,6 +131,7 @@ def upsert_batch(
     latest_path: str,
     extract_path: str | None,
     tables_dir: str | None,
+    compact_every: int = 20,
 ) -> None:
     """Fold one micro-batch of valid, new sales into the latest-sales and extract logs."""
     batch = batch.select(*schemas.PARCEL_TXNS.fieldNames()).persist()
@@ -131,6 +154,10 @@ def upsert_batch(
             )
             out = rows.withColumn("__deleted", F.lit(False)).unionByName(tombstones)
             _write_batch(out, extract_path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, latest_path, schemas.PARCEL_TXNS, batch_id)
+            if extract_path and tables_dir:
+                compact(spark, extract_path, schemas.EXTRACT, batch_id)
     finally:
         batch.unpersist()
 
@@ -143,12 +170,14 @@ def start_upserts(
     extract_path: str | None = None,
     tables_dir: str | None = None,
     files_per_batch: int | None = None,
+    compact_every: int = 20,
 ):
     """Start the upsert query; it processes every file present and then stops."""
     valid = valid_sales(sale_stream(spark, source, files_per_batch))
     return (
         valid.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, latest_path, extract_path, tables_dir))
+        .foreachBatch(lambda df, bid: upsert_batch(
+            spark, df, bid, latest_path, extract_path, tables_dir, compact_every))
         .trigger(availableNow=True)
         .start()
     )
