@@ -57,6 +57,11 @@ def mean_logerror_by_bedrooms(spark: SparkSession, tables_dir: str) -> DataFrame
     return summaries.bootstrap_mean_ci(prepared(spark, tables_dir), "bedroomcnt", preset.TARGET, preset.KEY)
 
 
+def county_logerror_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of logerror per county of the prepared home sales: where the estimate errs most."""
+    return summaries.grouped_summary(prepared(spark, tables_dir), "county", preset.TARGET)
+
+
 def cluster_logerror_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.shared_histogram(train_of(clustered(spark, tables_dir)), "cluster_BedBath", preset.TARGET)
 
@@ -127,3 +132,13 @@ def _target_correlations_sql(columns=preset.NUMERIC_COLUMNS, target=preset.TARGE
 
 # |r| of each numeric prepared column with logerror, ranked from strongest.
 TARGET_CORRELATIONS_SQL = _target_correlations_sql()
+
+
+# Count, mean, sample std, extremes and linearly interpolated quartiles of logerror per county.
+COUNTY_LOGERROR_SUMMARY_SQL = (
+    f"WITH prepared_rows AS ({PREPARED_SQL})\n"
+    "SELECT county, COUNT(*) AS n, AVG(logerror) AS mean, STDDEV_SAMP(logerror) AS std, "
+    "MIN(logerror) AS min, quantile_cont(logerror, 0.25) AS q25, quantile_cont(logerror, 0.5) AS q50, "
+    "quantile_cont(logerror, 0.75) AS q75, MAX(logerror) AS max FROM prepared_rows "
+    "WHERE county IS NOT NULL AND logerror IS NOT NULL GROUP BY county"
+)

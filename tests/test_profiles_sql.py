@@ -32,3 +32,7 @@ def test_describe_categorical_matches_sql(spark, tables):
 
 def test_target_correlations_match_sql(spark, tables):
     assert_same_rows(analysis.target_correlations(spark, tables), duck(tables), analysis.TARGET_CORRELATIONS_SQL, places=8)
+
+
+def test_county_logerror_summary_matches_sql(spark, tables):
+    assert_same_rows(analysis.county_logerror_summary(spark, tables), duck(tables), analysis.COUNTY_LOGERROR_SUMMARY_SQL, places=9)
