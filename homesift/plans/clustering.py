@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homesift import preset
@@ -164,3 +164,35 @@ def anova_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.anova(rows, "cluster", preset.TARGET, by=["k"]).select(
         F.lit("geo").alias("clustering"), "k", "n", "ssb", "ssw", "f_stat", "p_value", "reject"
     )
+
+
+def profile_clusters(labelled_train: DataFrame, raw_train: DataFrame, specs=preset.CLUSTER_SPECS) -> DataFrame:
+    """Per clustering and cluster: size, mean of each numeric column in original units, and the
+    most common county (ties to the smallest name) with its share of the cluster.
+
+    Labels are unpivoted to one row per (row, clustering) and joined to the unscaled rows on the
+    row key; every mean is then one grouped aggregation over the joined rows.
+    """
+    labels = [spec[0] for spec in specs]
+    items = [F.struct(F.lit(c).alias("clustering"), F.col(c).alias("cluster")) for c in labels]
+    long = labelled_train.select(*preset.KEY, F.inline(F.array(*items))).where(F.col("cluster").isNotNull())
+    joined = long.join(raw_train.select(*preset.KEY, "county", *preset.NUMERIC_COLUMNS), preset.KEY)
+    keys = ["clustering", "cluster"]
+    means = joined.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in preset.NUMERIC_COLUMNS]
+    )
+    by_county = joined.where(F.col("county").isNotNull()).groupBy(*keys, "county").agg(F.count(F.lit(1)).alias("k"))
+    # One row per cluster and county: a bounded window.
+    order = Window.partitionBy(*keys).orderBy(F.col("k").desc(), F.col("county"))
+    top = by_county.withColumn("r", F.row_number().over(order)).where(F.col("r") == 1).select(
+        *keys, F.col("county").alias("top_county"), F.col("k").alias("top_count")
+    )
+    return means.join(top, keys, "left").select(
+        *keys, "n", *[f"mean_{c}" for c in preset.NUMERIC_COLUMNS], "top_county",
+        (F.col("top_count") / F.col("n")).alias("top_county_share"),
+    )
+
+
+def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each named cluster of the four segmentations looks like in original units."""
+    return profile_clusters(train_of(clustered(spark, tables_dir)), train_of(split(spark, tables_dir)))

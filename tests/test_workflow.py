@@ -110,3 +110,22 @@ def test_polynomial_terms_are_all_220_monomials(spark, sf01):
     sample = terms[terms.record_id.isin(encoded.index.get_level_values(0)[:25])]
     for r in sample.itertuples(index=False):
         assert r.value == _term_value(encoded.loc[(r.record_id, r.sale_id)], r.term)
+
+
+def test_cluster_profiles_recompute_from_rows(spark, sf01, split_rows):
+    labelled = clustering.add_cluster_labels(spark, sf01).toPandas()
+    train = labelled[labelled.split == "train"]
+    raw = split_rows[split_rows.split == "train"]
+    got = {(r.clustering, r.cluster): r for r in clustering.cluster_profiles(spark, sf01).collect()}
+    for label, _, k, _ in preset.CLUSTER_SPECS:
+        joined = train[[*preset.KEY, label]].merge(raw, on=preset.KEY)
+        for cluster, rows in joined.dropna(subset=[label]).groupby(label):
+            r = got[(label, cluster)]
+            assert r.n == len(rows)
+            for c in preset.NUMERIC_COLUMNS:
+                want = rows[c].mean()
+                have = getattr(r, f"mean_{c}")
+                assert (have is None and np.isnan(want)) or have == pytest.approx(want, rel=1e-9, abs=1e-12)
+            counts = rows.county.value_counts()
+            top = sorted(counts[counts == counts.max()].index)[0]
+            assert r.top_county == top and r.top_county_share == pytest.approx(counts.max() / len(rows))
