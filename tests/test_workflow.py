@@ -129,3 +129,22 @@ def test_cluster_profiles_recompute_from_rows(spark, sf01, split_rows):
             counts = rows.county.value_counts()
             top = sorted(counts[counts == counts.max()].index)[0]
             assert r.top_county == top and r.top_county_share == pytest.approx(counts.max() / len(rows))
+
+
+def test_residuals_by_cluster_recompute(spark, sf01):
+    labels = [spec[0] for spec in preset.CLUSTER_SPECS]
+    preds = modeling.model_predictions(spark, sf01).toPandas()
+    labelled = modeling.encode_cluster_labels(spark, sf01).toPandas()[[*preset.KEY, *labels]]
+    rows = preds.merge(labelled, on=preset.KEY)
+    got = {(r.model, r.split, r.clustering, r.cluster): r for r in modeling.residuals_by_cluster(spark, sf01).collect()}
+    expected = 0
+    for model, column in preset.MODEL_COLUMNS.items():
+        for label in labels:
+            for (split, cluster), part in rows.dropna(subset=[label]).groupby(["split", label]):
+                resid = part.logerror - part[column]
+                r = got[(model, split, label, cluster)]
+                assert r.n == len(part)
+                assert r.mean_residual == pytest.approx(resid.mean(), abs=1e-12)
+                assert r.rmse == pytest.approx(float(np.sqrt((resid ** 2).mean())), rel=1e-9)
+                expected += 1
+    assert len(got) == expected
