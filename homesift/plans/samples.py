@@ -71,6 +71,34 @@ def fences_for(train: DataFrame, k: float, columns=preset.OUTLIER_COLUMNS) -> di
 # Jobs -------------------------------------------------------------------------------------
 
 
+def sample_balance(split_rows_df: DataFrame, columns=preset.NUMERIC_COLUMNS) -> DataFrame:
+    """Per numeric column and sample: non-null count, mean and exact quartiles.
+
+    Moments are one grouped aggregation over the unpivoted rows; quartiles come from
+    distributed selection per sample, so no sample is gathered into one task.
+    """
+    spark = split_rows_df.sparkSession
+    samples = ["train", "validate", "test"]
+    items = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns]
+    long = split_rows_df.select("split", F.inline(F.array(*items))).where(F.col("v").isNotNull())
+    moments = long.groupBy("column", "split").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("v").alias("mean")
+    )
+    qs = Q.exact_quantiles(split_rows_df, list(columns), [0.25, 0.5, 0.75], by="split", groups=samples)
+    quart = spark.createDataFrame(
+        [(c, g, *qs[(c, g)]) for c in columns for g in samples],
+        "column string, split string, q25 double, q50 double, q75 double",
+    )
+    return moments.join(F.broadcast(quart), ["column", "split"]).select(
+        "column", "split", "n", "mean", "q25", "q50", "q75"
+    )
+
+
+def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike the three samples are: count, mean and quartiles of every numeric column."""
+    return sample_balance(split(spark, tables_dir))
+
+
 def split_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows split into train, validate and test of fixed, repeatable sizes."""
     return split(spark, tables_dir)

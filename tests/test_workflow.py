@@ -148,3 +148,14 @@ def test_residuals_by_cluster_recompute(spark, sf01):
                 assert r.rmse == pytest.approx(float(np.sqrt((resid ** 2).mean())), rel=1e-9)
                 expected += 1
     assert len(got) == expected
+
+
+def test_split_balance_recomputes(spark, sf01, split_rows):
+    got = {(r.column, r.split): r for r in samples.split_balance(spark, sf01).collect()}
+    assert len(got) == 3 * len(preset.NUMERIC_COLUMNS)
+    for c in preset.NUMERIC_COLUMNS:
+        for split, rows in split_rows.groupby("split"):
+            values = rows[c].dropna().astype(float)
+            r = got[(c, split)]
+            assert r.n == len(values) and r.mean == pytest.approx(values.mean(), rel=1e-9, abs=1e-12)
+            assert (r.q25, r.q50, r.q75) == pytest.approx(tuple(values.quantile([0.25, 0.5, 0.75])), rel=1e-12, abs=1e-12)
