@@ -22,6 +22,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when it has fewer partitions than that.
+
+    Used before steps that expand every row many times (pair unpivots, bootstrap replicates,
+    density grids): a small input read as one file would otherwise expand inside one task. An
+    input that already has enough partitions is returned as it is, with no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def latest_per_key(
     df: DataFrame, key: str, order_col: str, max_name: str | None = None
 ) -> DataFrame:

@@ -82,8 +82,7 @@ def pair_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pairwise joint distributions of the numeric columns, histograms on the diagonal."""
     rows = prepared(spark, tables_dir)
     columns = sorted(preset.NUMERIC_COLUMNS)
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    off = summaries.binned_pairs(rows, pairs, 20, names=("col_a", "col_b", "bin_a", "bin_b"))
+    off = summaries.column_pair_bins(rows, columns, 20)
     diag = summaries.column_histograms(rows, columns, 20).select(
         F.col("col").alias("col_a"), F.col("col").alias("col_b"),
         F.col("bin").alias("bin_a"), F.col("bin").alias("bin_b"), F.col("count").cast("bigint").alias("count"),
