@@ -65,7 +65,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -73,13 +73,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def latest_complete_attempt(spark: SparkSession, folder: str) -> str | None:
     """The most recently committed attempt folder under ``folder``, if any."""
-    fs, jpath = _hadoop_fs(spark, folder)
+    fs, jpath = hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return None
     best, best_time = None, -1
@@ -140,7 +140,7 @@ def code_fingerprint() -> str:
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     """Hash of the input folder's file names, sizes and modification times."""
-    fs, jpath = _hadoop_fs(spark, tables_dir)
+    fs, jpath = hadoop_fs(spark, tables_dir)
     digest = hashlib.sha1(fs.makeQualified(jpath).toString().encode())
     for status in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
         digest.update(status.getPath().getName().encode())

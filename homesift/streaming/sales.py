@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from homesift import schemas
 from homesift.plans import extract as ex
-from homesift.session import SUCCESS_MARKER, _hadoop_fs, new_attempt
+from homesift.session import SUCCESS_MARKER, hadoop_fs, new_attempt
 
 REASONS = [("logerror", "null logerror"), ("transactiondate", "null transactiondate"), ("parcelid", "null parcelid")]
 
@@ -68,7 +68,7 @@ def start_ingest(spark: SparkSession, source: str, sales_path: str, quarantine_p
 
 def _newest_attempts(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
     """``(id, folder)`` of the newest committed attempt under each ``<prefix><id>`` folder."""
-    fs, root = _hadoop_fs(spark, path)
+    fs, root = hadoop_fs(spark, path)
     found = []
     if not fs.exists(root):
         return found
