@@ -66,6 +66,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop filesystem that serves ``path`` (local, HDFS or an object store) and the path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
