@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from homesift import preset
 from homesift.operators import stats, summaries
 from homesift.plans.clustering import clustered
+from homesift.plans.extract import EXTRACT_SQL, saved_extract
 from homesift.plans.prepare import PREPARED_SQL, prepared
-from homesift.plans.samples import train_of
+from homesift.plans.samples import split, train_of
 
 TEST_PAIRS = [("bathroomcnt", "bedroomcnt"), ("sq_ft", "logerror"), ("taxval_sqft", "logerror")]
 SCATTER_PAIRS = [("bedroomcnt", "bathroomcnt"), ("bedroomcnt", "sq_ft"), ("bathroomcnt", "sq_ft")]
@@ -62,6 +63,22 @@ def county_logerror_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.grouped_summary(prepared(spark, tables_dir), "county", preset.TARGET)
 
 
+def logerror_by_sale_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of logerror per month of the sale date in the extract: does the estimate drift?"""
+    rows = saved_extract(spark, tables_dir).select(
+        F.date_format("transactiondate", "yyyy-MM").alias("sale_month"), preset.TARGET
+    )
+    return summaries.grouped_summary(rows, "sale_month", preset.TARGET)
+
+
+def county_anova(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-way ANOVA of logerror across counties on train: does location alone explain error?"""
+    train = train_of(split(spark, tables_dir))
+    return stats.anova(train, "county", preset.TARGET).select(
+        F.col("groups").alias("k"), "n", "ssb", "ssw", "f_stat", "p_value", "reject"
+    )
+
+
 def cluster_logerror_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.shared_histogram(train_of(clustered(spark, tables_dir)), "cluster_BedBath", preset.TARGET)
 
@@ -141,3 +158,14 @@ COUNTY_LOGERROR_SUMMARY_SQL = (
     "quantile_cont(logerror, 0.75) AS q75, MAX(logerror) AS max FROM prepared_rows "
     "WHERE county IS NOT NULL AND logerror IS NOT NULL GROUP BY county"
 )
+
+
+# Count, mean, sample std, extremes and linearly interpolated quartiles of logerror per sale month.
+LOGERROR_BY_SALE_MONTH_SQL = (
+    f"WITH extract_rows AS ({EXTRACT_SQL})\n"
+    "SELECT strftime(transactiondate, '%Y-%m') AS sale_month, COUNT(*) AS n, AVG(logerror) AS mean, "
+    "STDDEV_SAMP(logerror) AS std, MIN(logerror) AS min, quantile_cont(logerror, 0.25) AS q25, "
+    "quantile_cont(logerror, 0.5) AS q50, quantile_cont(logerror, 0.75) AS q75, MAX(logerror) AS max "
+    "FROM extract_rows WHERE transactiondate IS NOT NULL AND logerror IS NOT NULL "
+    "GROUP BY strftime(transactiondate, '%Y-%m')"
+)

@@ -36,3 +36,7 @@ def test_target_correlations_match_sql(spark, tables):
 
 def test_county_logerror_summary_matches_sql(spark, tables):
     assert_same_rows(analysis.county_logerror_summary(spark, tables), duck(tables), analysis.COUNTY_LOGERROR_SUMMARY_SQL, places=9)
+
+
+def test_logerror_by_sale_month_matches_sql(spark, tables):
+    assert_same_rows(analysis.logerror_by_sale_month(spark, tables), duck(tables), analysis.LOGERROR_BY_SALE_MONTH_SQL, places=9)

@@ -159,3 +159,18 @@ def test_split_balance_recomputes(spark, sf01, split_rows):
             r = got[(c, split)]
             assert r.n == len(values) and r.mean == pytest.approx(values.mean(), rel=1e-9, abs=1e-12)
             assert (r.q25, r.q50, r.q75) == pytest.approx(tuple(values.quantile([0.25, 0.5, 0.75])), rel=1e-12, abs=1e-12)
+
+
+def test_county_anova_recomputes(spark, sf01, split_rows):
+    from homesift.plans import analysis
+
+    train = split_rows[(split_rows.split == "train")].dropna(subset=["county", "logerror"])
+    groups = [g.logerror.to_numpy() for _, g in train.groupby("county")]
+    grand = train.logerror.mean()
+    ssb = sum(len(g) * (g.mean() - grand) ** 2 for g in groups)
+    ssw = sum(((g - g.mean()) ** 2).sum() for g in groups)
+    k, n = len(groups), len(train)
+    r = analysis.county_anova(spark, sf01).first()
+    assert (r.k, r.n) == (k, n)
+    assert r.f_stat == pytest.approx((ssb / (k - 1)) / (ssw / (n - k)), rel=1e-9)
+    assert 0.0 <= r.p_value <= 1.0 and r.reject == (r.p_value < 0.05)
