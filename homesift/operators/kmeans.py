@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -62,6 +62,10 @@ def nearest(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Colu
 
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
+# Largest table of per-task partials (partitions x fits, or x clusters for sums) that is
+# fetched and combined on the Spark driver instead of by a grouped aggregation.
+MAX_DIRECT_PARTIALS = 50_000
+
 
 def _mix(h: np.ndarray, salt: int) -> np.ndarray:
     """SplitMix64 finaliser of ``h ^ salt``: a fresh uniform 64-bit value per (point, salt)."""
@@ -91,11 +95,11 @@ def _seed_centers(points: DataFrame, features: list[str], fits: dict[int, int])
         active = {fid: np.array(centers[fid], dtype=float) for fid, k in fits.items() if k > draw}
 
         def best_keys(batches, active=active, draw=draw):
+            best: dict[int, tuple] = {}
             for pdf in batches:
                 x = pdf[features].to_numpy(dtype=float)
                 w = pdf["__w"].to_numpy(dtype=float)
                 h = pdf["__h"].to_numpy().astype(np.int64).view(np.uint64)
-                out = []
                 for fid, cur in active.items():
                     weight = w if cur.size == 0 else w * _sq_dist(x, cur).min(axis=1)
                     bits = _mix(h, fid * 1_000_003 + draw * 7_919 + 1) >> np.uint64(11)
@@ -103,17 +107,24 @@ def _seed_centers(points: DataFrame, features: list[str], fits: dict[int, int])
                     with np.errstate(divide="ignore"):
                         key = np.where(weight > 0, -np.log(u) / weight, np.inf)
                     i = int(np.argmin(key))
-                    if np.isfinite(key[i]):
-                        out.append((fid, float(key[i]), *map(float, x[i])))
-                yield pd.DataFrame(out, columns=["fid", "key", *features])
-
-        picks = (
-            points.mapInPandas(best_keys, _draw_schema(features))
-            .groupBy("fid")
-            .agg(F.min_by(F.struct(*[F.col(c) for c in features]), F.col("key")).alias("p"))
-            .collect()
-        )
-        chosen = {r.fid: [float(r.p[c]) for c in features] for r in picks}
+                    if np.isfinite(key[i]) and (fid not in best or key[i] < best[fid][1]):
+                        best[fid] = (fid, float(key[i]), *map(float, x[i]))
+            yield pd.DataFrame(list(best.values()), columns=["fid", "key", *features])
+
+        candidates = points.mapInPandas(best_keys, _draw_schema(features))
+        if points.rdd.getNumPartitions() * len(active) <= MAX_DIRECT_PARTIALS:
+            chosen: dict[int, list[float]] = {}
+            keys: dict[int, float] = {}
+            for r in candidates.collect():
+                if r.fid not in keys or r.key < keys[r.fid]:
+                    keys[r.fid], chosen[r.fid] = r.key, [float(r[c]) for c in features]
+        else:
+            picks = (
+                candidates.groupBy("fid")
+                .agg(F.min_by(F.struct(*[F.col(c) for c in features]), F.col("key")).alias("p"))
+                .collect()
+            )
+            chosen = {r.fid: [float(r.p[c]) for c in features] for r in picks}
         for fid in active:
             # Fewer distinct points than k: repeat a centre; the extra cluster stays empty.
             centers[fid].append(chosen[fid] if fid in chosen else list(centers[fid][0]))
@@ -121,29 +132,48 @@ def _seed_centers(points: DataFrame, features: list[str], fits: dict[int, int])
 
 
 def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[list[float]]]) -> list:
-    """Per-(fit, cluster) weight, coordinate sums and the fit's cost, in one job."""
+    """Per-(fit, cluster) weight, coordinate sums and the fit's cost, in one job.
+
+    Each task folds all of its batches into one partial row per (fit, cluster). When the
+    partials are provably few (partitions x fits x clusters), they are fetched and added on
+    the Spark driver, which saves a shuffle stage per round; otherwise a grouped aggregation
+    combines them.
+    """
     arrays = {fid: np.array(c, dtype=float) for fid, c in centers.items()}
     dims = len(features)
+    columns = ["fid", "c", "w", "cost", *[f"s{j}" for j in range(dims)]]
 
     def partial(batches):
+        acc = {fid: (np.zeros(len(cur)), np.zeros((dims, len(cur))), 0.0) for fid, cur in arrays.items()}
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
             w = pdf["__w"].to_numpy(dtype=float)
-            out = []
             for fid, cur in arrays.items():
                 d = _sq_dist(x, cur)
                 a = d.argmin(axis=1)
                 k = len(cur)
-                wsum = np.bincount(a, weights=w, minlength=k)
-                sums = [np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(dims)]
-                cost = float((d.min(axis=1) * w).sum())
-                for c in range(k):
-                    out.append((fid, c, float(wsum[c]), cost if c == 0 else 0.0, *[float(s[c]) for s in sums]))
-            yield pd.DataFrame(out, columns=["fid", "c", "w", "cost", *[f"s{j}" for j in range(dims)]])
-
+                wsum, sums, cost = acc[fid]
+                wsum = wsum + np.bincount(a, weights=w, minlength=k)
+                sums = sums + np.array([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(dims)])
+                acc[fid] = (wsum, sums, cost + float((d.min(axis=1) * w).sum()))
+        out = []
+        for fid, (wsum, sums, cost) in acc.items():
+            for c in range(len(wsum)):
+                out.append((fid, c, float(wsum[c]), cost if c == 0 else 0.0, *[float(v) for v in sums[:, c]]))
+        yield pd.DataFrame(out, columns=columns)
+
+    partials = points.mapInPandas(partial, _sum_schema(features))
+    size = points.rdd.getNumPartitions() * sum(len(c) for c in centers.values())
+    if size <= MAX_DIRECT_PARTIALS:
+        totals: dict[tuple[int, int], list[float]] = {}
+        for r in partials.collect():
+            row = totals.setdefault((r.fid, r.c), [0.0] * (2 + dims))
+            for i, v in enumerate(r[2:]):
+                row[i] += v
+        return [Row(fid=fid, c=c, w=v[0], cost=v[1], **{f"s{j}": v[2 + j] for j in range(dims)})
+                for (fid, c), v in sorted(totals.items())]
     return (
-        points.mapInPandas(partial, _sum_schema(features))
-        .groupBy("fid", "c")
+        partials.groupBy("fid", "c")
         .agg(F.sum("w").alias("w"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)])
         .collect()
     )
