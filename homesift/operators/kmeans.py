@@ -4,8 +4,9 @@ Rows that share a point are first merged into one weighted point (``groupBy`` wi
 combine): same objective, same fit, and heavily repeated inputs such as room counts shrink to
 a few hundred points. Every start of every k being fitted is then advanced together: one Spark
 job per Lloyd round runs ``mapInPandas`` over the cached points, where each Arrow batch computes
-with NumPy the nearest centre of every fit and emits per-``(fit, cluster)`` partial sums; a
-grouped aggregation combines them. A sweep over six values of k with ten starts is one job
+with NumPy the nearest centre of every fit and each task emits one partial-sum row per
+``(fit, cluster)``. A partial table proven small (partitions x fits x clusters) is added on the
+Spark driver; a larger one is combined by a grouped aggregation. A sweep over six values of k with ten starts is one job
 per round instead of sixty separate fits, and the centre values travel with the task closure,
 so no code is regenerated between rounds. Starts are seeded by k-means++, also batched: each
 draw takes the point with the smallest exponential key ``-ln(u) / (w d^2)`` per fit, with
