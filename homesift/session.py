@@ -65,6 +65,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that saved tables go under: the one configured in ``spark.checkpoint.dir``.
+
+    Spark adds a random name per application to its own checkpoint folder. Saved tables sit
+    beside it, so a later session with the same setting finds them. Without the setting, the
+    session's own checkpoint folder serves, and its tables last as long as that session.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop filesystem that serves ``path`` (local, HDFS or an object store) and the path."""
     jvm = spark.sparkContext._jvm
@@ -140,18 +151,21 @@ def code_fingerprint() -> str:
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """Hash of the input folder's file names, sizes and modification times."""
+    """Hash of the names, sizes and modification times of all files below the input folder."""
     fs, jpath = hadoop_fs(spark, tables_dir)
+    files = []
+    found = fs.listFiles(jpath, True)
+    while found.hasNext():
+        status = found.next()
+        files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     digest = hashlib.sha1(fs.makeQualified(jpath).toString().encode())
-    for status in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
-        digest.update(status.getPath().getName().encode())
-        digest.update(str(status.getLen()).encode())
-        digest.update(str(status.getModificationTime()).encode())
+    for line in sorted(files):
+        digest.update(line.encode())
     return digest.hexdigest()[:16]
 
 
 def stage_folder(spark: SparkSession, tables_dir: str, stage: str) -> str:
     """Shared folder of one workflow stage built from one input folder by this code."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
+    root = shared_folder(spark)
     key = f"{input_fingerprint(spark, tables_dir)}-{code_fingerprint()}"
     return f"{root}/homesift-stages/{stage}/{key}"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from homesift import schemas
-from homesift.session import ensure_checkpoint_dir, new_attempt, save_once, stage_folder
+from homesift.session import new_attempt, save_once, shared_folder, stage_folder
 
 CSV_OPTIONS = {
     "header": "true",
@@ -55,7 +55,7 @@ def csv_roundtrip(df: DataFrame, folder: str) -> DataFrame:
 def cache_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Shared folder of a saved table keyed by the input location only, not its content."""
     fs_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/homesift-cache/{name}/{fs_key}"
+    return f"{shared_folder(spark)}/homesift-cache/{name}/{fs_key}"
 
 
 def cached_extract(
