@@ -19,7 +19,7 @@ no group grows with the frequency of a passage. Chunks and shares grow in number
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import compress
 
 import numpy as np
@@ -29,11 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.llm.common import read_table
+from homesift.llm.packets import ANSWERS, PACKETS, chunked, deal, packets
 from homesift.llm.word_hashes import Words, hash_words, mix, text_buffers, window_sums
 
 PASSAGE_WORDS = 20
 BLOCK_WORDS = PASSAGE_WORDS // 2
-CHUNK_BYTES = 8 << 20
 
 # Short hashes keep 30 bits beside the share's own; the low two bits carry flags.
 REPEATED, ANCHOR = np.uint32(1), np.uint32(2)
@@ -67,56 +67,35 @@ class _Chunk:
         return mix(window_sums(self.words.hashes, PASSAGE_WORDS) ^ np.uint64(1))
 
 
-def _deal(hashes: np.ndarray, n_shares: int) -> Iterator[tuple[int, slice]]:
-    """Runs of sorted hashes by share; shares are equal ranges of the hash space."""
-    width = (1 << 64) // n_shares + 1
-    bounds = np.array([min(i * width, (1 << 64) - 1) for i in range(1, n_shares)], np.uint64)
-    cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
-    for share in range(n_shares):
-        if cuts[share] < cuts[share + 1]:
-            yield share, slice(cuts[share], cuts[share + 1])
-
-
 def _short(hashes: np.ndarray) -> np.ndarray:
     """30 further bits of each hash, in the upper bits of a 32-bit number."""
     return (mix(hashes) >> np.uint64(32)).astype(np.uint32) & ~(REPEATED | ANCHOR)
 
 
-PACKETS = "chunk int, share int, hashes binary, places binary"
-ANSWERS = "chunk int, share int, answer binary"
-
-
-def _packets(rows: list[tuple], schema: list[str], binary_from: int = 2) -> pa.Table:
-    columns = list(zip(*rows, strict=True)) or [[] for _ in schema]
-    kinds = [pa.int32() if i < binary_from else pa.binary() for i in range(len(schema))]
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=schema)
-
-
 def _send_blocks(n_shares: int) -> Callable[[pa.Table], pa.Table]:
     def send(rows: pa.Table) -> pa.Table:
         chunk = rows["chunk"][0].as_py()
         hashes, flags = _Chunk(rows).block_hashes()
         packed = _short(hashes) | flags.astype(np.uint32)
-        return _packets([(chunk, share, packed[run].tobytes(), b"") for share, run in _deal(hashes, n_shares)],
-                        ["chunk", "share", "hashes", "places"])
+        return packets(PACKETS, [(chunk, share, packed[run].tobytes(), b"") for share, run in deal(hashes, n_shares)])
 
     return send
 
 
-def _find_repeated(packets: pa.Table) -> pa.Table:
+def _find_repeated(sent_rows: pa.Table) -> pa.Table:
     """Per packet, two bits per hash: repeated anywhere, and an anchor anywhere."""
-    parts = [np.frombuffer(b.as_buffer(), np.uint32) for b in packets["hashes"]]
+    parts = [np.frombuffer(b.as_buffer(), np.uint32) for b in sent_rows["hashes"]]
     sent = np.concatenate(parts)
     keys, index, counts = np.unique(sent >> np.uint32(2), return_inverse=True, return_counts=True)
     repeated, anchor = counts > 1, np.zeros(len(keys), bool)
     repeated[index[(sent & REPEATED) > 0]] = True
     anchor[index[(sent & ANCHOR) > 0]] = True
     rows, start = [], 0
-    for chunk, share, part in zip(packets["chunk"].to_pylist(), packets["share"].to_pylist(), parts, strict=True):
+    for chunk, share, part in zip(sent_rows["chunk"].to_pylist(), sent_rows["share"].to_pylist(), parts, strict=True):
         own = index[start:start + len(part)]
         start += len(part)
         rows.append((chunk, share, np.packbits(np.stack([repeated[own], anchor[own]])).tobytes()))
-    return _packets(rows, ["chunk", "share", "answer"])
+    return packets(ANSWERS, rows)
 
 
 def _candidates(chunk: _Chunk, answers: pa.Table, n_shares: int) -> np.ndarray:
@@ -124,7 +103,7 @@ def _candidates(chunk: _Chunk, answers: pa.Table, n_shares: int) -> np.ndarray:
     hashes, _ = chunk.block_hashes()
     repeated, anchor = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
     by_share = dict(zip(answers["share"].to_pylist(), answers["answer"], strict=True))
-    for share, run in _deal(hashes, n_shares):
+    for share, run in deal(hashes, n_shares):
         n = run.stop - run.start
         bits = np.unpackbits(np.frombuffer(by_share[share].as_buffer(), np.uint8), count=2 * n)
         repeated[run], anchor[run] = bits[:n], bits[n:]
@@ -140,33 +119,32 @@ def _candidates(chunk: _Chunk, answers: pa.Table, n_shares: int) -> np.ndarray:
 
 def _send_passages(n_shares: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def send(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        names = ["chunk", "share", "hashes", "places"]
         if not rows.num_rows:
-            return _packets([], names)
+            return packets(PACKETS, [])
         number, chunk = rows["chunk"][0].as_py(), _Chunk(rows)
         starts = _candidates(chunk, answers, n_shares)
         text = np.searchsorted(chunk.words.ends, starts, side="right")
         hashes, first = np.unique(chunk.passages()[starts], return_index=True)
         ids = chunk.ids[text[first]]
-        return _packets([(number, share, hashes[run].tobytes(), ids[run].tobytes())
-                         for share, run in _deal(hashes, n_shares)], names)
+        return packets(PACKETS, [(number, share, hashes[run].tobytes(), ids[run].tobytes())
+                                 for share, run in deal(hashes, n_shares)])
 
     return send
 
 
-def _find_later(packets: pa.Table) -> pa.Table:
+def _find_later(sent_rows: pa.Table) -> pa.Table:
     """Per packet, the hashes of which another chunk holds a text with a smaller id."""
-    parts = [np.frombuffer(b.as_buffer(), np.uint64) for b in packets["hashes"]]
-    places = [np.frombuffer(b.as_buffer(), np.int64) for b in packets["places"]]
+    parts = [np.frombuffer(b.as_buffer(), np.uint64) for b in sent_rows["hashes"]]
+    places = [np.frombuffer(b.as_buffer(), np.int64) for b in sent_rows["places"]]
     keys, index = np.unique(np.concatenate(parts), return_inverse=True)
     first = np.full(len(keys), np.iinfo(np.int64).max)
     np.minimum.at(first, index, np.concatenate(places))
     rows, start = [], 0
-    for chunk, share, part, ids in zip(packets["chunk"].to_pylist(), packets["share"].to_pylist(), parts, places, strict=True):
+    for chunk, share, part, ids in zip(sent_rows["chunk"].to_pylist(), sent_rows["share"].to_pylist(), parts, places, strict=True):
         own = index[start:start + len(part)]
         start += len(part)
         rows.append((chunk, share, part[ids > first[own]].tobytes()))
-    return _packets(rows, ["chunk", "share", "answer"])
+    return packets(ANSWERS, rows)
 
 
 def _cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -206,12 +184,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     A null text counts as empty and gives an empty text. Of rows with equal ids, the one whose
     text sorts first counts as the earlier, so an exact repeated row loses its passages.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_chunks = max(size // CHUNK_BYTES, 4 * spark.sparkContext.defaultParallelism)
-    chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(n_chunks)).cast("int")).groupBy("chunk")
-
+    chunks, n_chunks = chunked(docs, doc_id, text)
     blocks = chunks.applyInArrow(_send_blocks(n_chunks), PACKETS)
     repeated = blocks.groupBy("share").applyInArrow(_find_repeated, ANSWERS)
     passages = chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(_send_passages(n_chunks), PACKETS)
