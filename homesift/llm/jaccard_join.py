@@ -5,8 +5,8 @@ its transpose. The product is taken block by block and only where an entry can b
 
 * Documents with equal sets are one row of the matrix; their class is linked by definition.
 * Two linked documents of sizes a and b share at least 0.9 / 1.9 * (a + b) shingles, so they share
-  one among the rarest tenth of each. Only these columns are multiplied, and a pair whose count
-  over them cannot reach the bound is discarded before its full overlap is counted.
+  one among the rarest tenth of each. Only these columns are multiplied, and a pair that meets too
+  late in either set to reach the bound is discarded before its full overlap is counted.
 * In a column, each document first meets only the most central one. Groups of thousands of near
   copies collapse this way into one component, and only pairs across components remain to be
   multiplied out.
@@ -34,7 +34,7 @@ SHINGLE_WORDS = 3
 SIMILAR_PERCENT = 90
 
 SETS = ("id long, n long, print_a long, print_b long, central double, "
-        "columns array<long>, shingles binary")
+        "columns array<long>, places array<int>, shingles binary")
 
 
 def _min_shared(a: Column, b: Column, percent: int) -> Column:
@@ -101,18 +101,18 @@ def _describe(n_shares: int, size: int, percent: int):
             own = sets[i]
             n = len(own)
             prints = (int(own.sum().astype(np.int64)), int(mix(own ^ np.uint64(size)).sum().astype(np.int64)))
-            row = [ids[i], n, *prints, None, None, None]
+            row = [ids[i], n, *prints, None, None, None, None]
             if n and (n, *prints) not in seen:
                 seen[n, *prints] = True
                 own_level = level[np.searchsorted(hashes, own)]
                 rarest = np.lexsort((own, own_level))[:n - -(-percent * n // 100) + 1]
-                shared = own[rarest][own_level[rarest] > 0]
+                shared = np.flatnonzero(own_level[rarest])
                 if len(shared):
-                    row[4:] = [float(own_level.mean()), shared.astype(np.int64), own.tobytes()]
+                    row[4:] = [float(own_level.mean()), own[rarest[shared]].astype(np.int64), shared, own.tobytes()]
             out.append(row)
-        kinds = [pa.int64()] * 4 + [pa.float64(), pa.list_(pa.int64()), pa.binary()]
+        kinds = [pa.int64()] * 4 + [pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
         columns = list(zip(*out, strict=True)) or [[] for _ in kinds]
-        names = ["id", "n", "print_a", "print_b", "central", "columns", "shingles"]
+        names = ["id", "n", "print_a", "print_b", "central", "columns", "places", "shingles"]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     return describe
@@ -139,15 +139,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("shared") >= percent * (F.col("n_u") + F.col("n_v") - F.col("shared"))).select("u", "v")
 
 
-def _possible(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs with their shared rare columns counted, without those that cannot reach the bound.
+def _can_link(percent: int) -> Column:
+    """Whether a pair that meets in a column could be linked, if this is its first common column.
 
-    The smaller end of the two column ranges cuts off at most ``n - columns`` further shingles, so
-    the full overlap is at most the count plus that rest.
+    Columns are in one order for all documents, so nothing before its place in either set is
+    shared: the overlap is at most what each set has from there on.
     """
-    counted = pairs.groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared"), F.first("n_u").alias("n_u"), F.first("n_v").alias("n_v"))
-    rest = F.ceil(percent * F.greatest("n_u", "n_v") / 100) - 1
-    return counted.where(F.col("shared") + rest >= _min_shared(F.col("n_u"), F.col("n_v"), percent))
+    most = F.least(F.col("n_u") - F.col("place_u"), F.col("n_v") - F.col("place_v"))
+    return most >= _min_shared(F.col("n_u"), F.col("n_v"), percent)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -170,36 +169,35 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = described.where("n > 0 AND id IS NOT NULL").groupBy(*prints).agg(F.min("id").alias("class"))
     members = described.select("id", *prints).join(classes, prints, "left")
     sets = described.where("shingles IS NOT NULL").join(classes, prints).where("id = class").dropDuplicates(["id"])
-    sets = saved(sets.select("id", "n", "central", "columns", "shingles"), "class-sets")
+    sets = saved(sets.select("id", "n", "central", "columns", "places", "shingles"), "class-sets")
 
     # Each document against the most central one of each of its columns.
-    entries = sets.select(F.explode("columns").alias("column"), "id", "n", "central")
+    entries = sets.select("id", "n", "central", F.explode(F.arrays_zip("columns", "places")).alias("e")).select(
+        F.col("e.columns").alias("column"), "id", "n", F.col("e.places").alias("place"), "central")
+    u = entries.select("column", F.col("id").alias("u"), F.col("n").alias("n_u"), F.col("place").alias("place_u"))
     centre = entries.groupBy("column").agg(
-        F.max(F.struct("central", "id", "n")).alias("top"), F.count(F.lit(1)).alias("entries")).where("entries > 1")
-    close = F.least("n_u", "n_v") * 100 >= percent * F.greatest("n_u", "n_v")
-    to_centre = entries.join(centre, "column").select(
-        F.col("id").alias("u"), F.col("top.id").alias("v"), F.col("n").alias("n_u"), F.col("top.n").alias("n_v")).where(
-        (F.col("u") != F.col("v")) & close)
-    best = _possible(to_centre, percent).groupBy("u").agg(F.max(F.struct("shared", "v")).alias("best"))
+        F.max(F.struct("central", "id", "n", "place")).alias("top"), F.count(F.lit(1)).alias("entries")).where("entries > 1")
+    centre = centre.select("column", F.col("top.id").alias("v"), F.col("top.n").alias("n_v"), F.col("top.place").alias("place_v"))
+    met = u.join(centre, "column").where((F.col("u") != F.col("v")) & _can_link(percent)).groupBy("u", "v").agg(
+        F.count(F.lit(1)).alias("columns"))
+    best = met.groupBy("u").agg(F.max(F.struct("columns", "v")).alias("best"))
     first_links = saved(_links(best.select("u", F.col("best.v").alias("v")), sets, percent), "links")
 
     # What is left: pairs in a column across components, all others against the largest one.
     placed = entries.join(connected_components(first_links), entries["id"] == F.col("node"), "left").select(
-        "column", "id", "n", F.coalesce("component", "id").alias("part"))
+        "column", "id", "n", "place", F.coalesce("component", "id").alias("part"))
     parts = placed.groupBy("column", "part").agg(F.count(F.lit(1)).alias("size"))
     largest = parts.groupBy("column").agg(F.max(F.struct("size", "part"))["part"].alias("main"),
                                           F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
-    open_columns = placed.join(largest, "column")
-    u = open_columns.where("part <> main").select("column", F.col("id").alias("u"), F.col("n").alias("n_u"), F.col("part").alias("part_u"))
-    v = open_columns.select("column", F.col("id").alias("v"), F.col("n").alias("n_v"), F.col("part").alias("part_v"), "main")
-    across = u.join(v, "column").where(
-        ((F.col("part_v") == F.col("main")) | (F.col("part_u") < F.col("part_v"))) & (F.col("part_u") != F.col("part_v")) & close)
-    more_links = _links(_possible(across.select(
-        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"),
-        F.when(F.col("u") < F.col("v"), F.col("n_u")).otherwise(F.col("n_v")).alias("n_u"),
-        F.when(F.col("u") < F.col("v"), F.col("n_v")).otherwise(F.col("n_u")).alias("n_v")), percent), sets, percent)
-
-    same_id = members.where("class <> id").select(F.col("id").alias("u"), F.col("class").alias("v"))
+    left = placed.join(largest, "column")
+    u, v = (left.select("column", "main", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "place", "part")])
+            for side in ("u", "v"))
+    across = u.where("part_u <> main").join(v.drop("main"), "column").where(
+        ((F.col("part_v") == F.col("main")) | (F.col("part_u") < F.col("part_v")))
+        & (F.col("part_u") != F.col("part_v")) & _can_link(percent))
+    more_links = _links(across.select(F.least("id_u", "id_v").alias("u"), F.greatest("id_u", "id_v").alias("v")).distinct(),
+                        sets, percent)
+
     repeated = members.groupBy("id").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     class_links = first_links.unionAll(more_links).unionAll(repeated.select(F.col("low").alias("u"), F.col("high").alias("v")))
     found = connected_components(class_links)
