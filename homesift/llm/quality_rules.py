@@ -155,9 +155,9 @@ def certified_cutoffs(
             F.sum(F.col(f"{r.name}_{i}") * F.col("good")).alias("good_rejected"),
             F.sum(F.col(f"{r.name}_{i}") * (1 - F.col("good"))).alias("bad_rejected"),
         ) for r, i, cut, _ in rejections]).alias("tests"))
-    tests = per_stratum.select("stratum", "n_good", "n_bad",
-                               F.count(F.lit(1)).over(Window.partitionBy()).alias("n_strata"),
-                               F.explode("tests").alias("t")).select("*", "t.*").drop("t")
+    n_strata = per_stratum.agg(F.count(F.lit(1)).alias("n_strata"))
+    tests = per_stratum.select("stratum", "n_good", "n_bad", F.explode("tests").alias("t")).select(
+        "stratum", "n_good", "n_bad", "t.*").crossJoin(F.broadcast(n_strata))
     share = F.lit(risk / len(rules))
     k, n = F.col("good_rejected"), F.col("n_good")
     # P(Binomial(n, share) <= k) is the regularized beta I_{1 - share}(n - k, k + 1).
