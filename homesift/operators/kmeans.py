@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -63,10 +63,6 @@ def nearest(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Colu
 
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
-# Largest table of per-task partials (partitions x fits, or x clusters for sums) that is
-# fetched and combined on the Spark driver instead of by a grouped aggregation.
-MAX_DIRECT_PARTIALS = 50_000
-
 
 def _mix(h: np.ndarray, salt: int) -> np.ndarray:
     """SplitMix64 finaliser of ``h ^ salt``: a fresh uniform 64-bit value per (point, salt)."""
@@ -113,19 +109,12 @@ def _seed_centers(points: DataFrame, features: list[str], fits: dict[int, int])
             yield pd.DataFrame(list(best.values()), columns=["fid", "key", *features])
 
         candidates = points.mapInPandas(best_keys, _draw_schema(features))
-        if points.rdd.getNumPartitions() * len(active) <= MAX_DIRECT_PARTIALS:
-            chosen: dict[int, list[float]] = {}
-            keys: dict[int, float] = {}
-            for r in candidates.collect():
-                if r.fid not in keys or r.key < keys[r.fid]:
-                    keys[r.fid], chosen[r.fid] = r.key, [float(r[c]) for c in features]
-        else:
-            picks = (
-                candidates.groupBy("fid")
-                .agg(F.min_by(F.struct(*[F.col(c) for c in features]), F.col("key")).alias("p"))
-                .collect()
-            )
-            chosen = {r.fid: [float(r.p[c]) for c in features] for r in picks}
+        picks = (
+            candidates.groupBy("fid")
+            .agg(F.min_by(F.struct(*[F.col(c) for c in features]), F.col("key")).alias("p"))
+            .collect()
+        )
+        chosen = {r.fid: [float(r.p[c]) for c in features] for r in picks}
         for fid in active:
             # Fewer distinct points than k: repeat a centre; the extra cluster stays empty.
             centers[fid].append(chosen[fid] if fid in chosen else list(centers[fid][0]))
@@ -135,10 +124,8 @@ def _seed_centers(points: DataFrame, features: list[str], fits: dict[int, int])
 def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[list[float]]]) -> list:
     """Per-(fit, cluster) weight, coordinate sums and the fit's cost, in one job.
 
-    Each task folds all of its batches into one partial row per (fit, cluster). When the
-    partials are provably few (partitions x fits x clusters), they are fetched and added on
-    the Spark driver, which saves a shuffle stage per round; otherwise a grouped aggregation
-    combines them.
+    Each task folds all of its batches into one partial row per (fit, cluster), and a grouped
+    aggregation combines them.
     """
     arrays = {fid: np.array(c, dtype=float) for fid, c in centers.items()}
     dims = len(features)
@@ -164,15 +151,6 @@ def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[
         yield pd.DataFrame(out, columns=columns)
 
     partials = points.mapInPandas(partial, _sum_schema(features))
-    size = points.rdd.getNumPartitions() * sum(len(c) for c in centers.values())
-    if size <= MAX_DIRECT_PARTIALS:
-        totals: dict[tuple[int, int], list[float]] = {}
-        for r in partials.collect():
-            row = totals.setdefault((r.fid, r.c), [0.0] * (2 + dims))
-            for i, v in enumerate(r[2:]):
-                row[i] += v
-        return [Row(fid=fid, c=c, w=v[0], cost=v[1], **{f"s{j}": v[2 + j] for j in range(dims)})
-                for (fid, c), v in sorted(totals.items())]
     return (
         partials.groupBy("fid", "c")
         .agg(F.sum("w").alias("w"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)])

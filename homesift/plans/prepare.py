@@ -88,12 +88,12 @@ def prepared(spark: SparkSession, tables_dir: str, refresh: bool = False) -> Dat
 
 def tidy_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structural cleaning of the raw extract."""
-    return tidy(extract.acquire_extract(spark, tables_dir))
+    return tidy(extract.saved_extract(spark, tables_dir))
 
 
 def derive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recoded and derived columns of the cleaned extract."""
-    return derive(tidy(extract.acquire_extract(spark, tables_dir)))
+    return derive(tidy(extract.saved_extract(spark, tables_dir)))
 
 
 def prepare_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

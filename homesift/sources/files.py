@@ -24,20 +24,22 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "nullValue": "",
-    "emptyValue": '""',
 }
+# Nulls are written as nothing and empty text as two quotes. On reading, a field with nothing in
+# it takes the null value, which must differ from the empty text that two quotes stand for.
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header and no index; fails rather than overwrite an existing folder."""
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a declared schema; multi-line quoted fields are allowed."""
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**READ_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)

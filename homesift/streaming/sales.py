@@ -12,7 +12,7 @@
   batch id, and readers take only the newest committed attempt, so replays never duplicate.
   Every ``compact_every`` batches the current rows are also written as ``snapshot=<id>``; readers
   start from the newest committed snapshot and read only the batches after it, so the cost of
-  a micro-batch does not grow with the length of the stream.
+  a micro-batch grows with the number of parcels, not with the length of the stream.
 
 The deduplication state grows with the number of distinct sale ids; on a cluster the RocksDB
 state store keeps it off the JVM heap.
@@ -88,12 +88,17 @@ def _newest_attempts(spark: SparkSession, path: str, prefix: str) -> list[tuple[
     return found
 
 
-def read_change_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest committed snapshot and the batches after it, tagged with their batch ids."""
+def read_change_log(spark: SparkSession, path: str, schema, batch_id: int | None = None, own: bool = False) -> DataFrame:
+    """The newest committed snapshot and the batches after it, tagged with their batch ids.
+
+    With a ``batch_id``, the log as that batch found it: only earlier snapshots and batches count,
+    and its own rows if ``own``. A replayed batch thus never builds on what it wrote before.
+    """
     full = T.StructType(list(schema.fields)).add("__deleted", "boolean").add("__batch", "long")
-    snapshots = _newest_attempts(spark, path, "snapshot=")
+    snapshots = [s for s in _newest_attempts(spark, path, "snapshot=") if batch_id is None or s[0] < batch_id]
     base = max(snapshots) if snapshots else None
-    folders = [(b, p) for b, p in _newest_attempts(spark, path, "batch=") if base is None or b > base[0]]
+    folders = [(b, p) for b, p in _newest_attempts(spark, path, "batch=") if (base is None or b > base[0])
+               and (batch_id is None or b < batch_id or (own and b == batch_id))]
     if base is not None:
         folders.append(base)
     if not folders:
@@ -107,7 +112,7 @@ def read_change_log(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def compact(spark: SparkSession, path: str, schema, batch_id: int, key: str = "parcelid") -> None:
     """Write the current rows as of ``batch_id`` as a snapshot that later reads start from."""
-    current = resolve(read_change_log(spark, path, schema), key).select(*schema.fieldNames())
+    current = resolve(read_change_log(spark, path, schema, batch_id, own=True), key).select(*schema.fieldNames())
     current.withColumn("__deleted", F.lit(False)).write.mode("errorifexists").parquet(
         new_attempt(f"{path}/snapshot={batch_id}")
     )
@@ -137,7 +142,7 @@ def upsert_batch(
     batch = batch.select(*schemas.PARCEL_TXNS.fieldNames()).persist()
     try:
         touched = batch.select("parcelid").distinct()
-        current = resolve(read_change_log(spark, latest_path, schemas.PARCEL_TXNS))
+        current = resolve(read_change_log(spark, latest_path, schemas.PARCEL_TXNS, batch_id))
         candidates = current.join(touched, "parcelid", "left_semi").unionByName(batch)
         latest = ex.latest_sales(candidates).select(*schemas.PARCEL_TXNS.fieldNames())
         _write_batch(latest.withColumn("__deleted", F.lit(False)), latest_path, batch_id)

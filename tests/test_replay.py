@@ -1,0 +1,38 @@
+"""Replayed stream batches and the CSV round trip, on small made-up rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from homesift import schemas
+from homesift.session import shared_folder
+from homesift.sources import files
+from homesift.streaming import sales
+
+
+def _sales(spark, rows):
+    stamp = dt.datetime(2017, 6, 1)
+    return spark.createDataFrame(
+        [(i, parcel, 0.1, dt.date(2017, 1, day), stamp) for i, parcel, day in rows],
+        "id long, parcelid long, logerror double, transactiondate date, loaded_at timestamp",
+    ).select(*schemas.PARCEL_TXNS.fieldNames())
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    """Batches are replayed after their write and, every second one, after a snapshot."""
+    path = f"{shared_folder(spark)}/replay-{uuid.uuid4().hex}"
+    batches = [[(1, 10, 3), (2, 11, 3)], [(3, 10, 5), (4, 10, 5)], [(5, 11, 1), (6, 12, 9)], [(7, 12, 9)]]
+    expected = [{1, 2}, {2, 3, 4}, {2, 3, 4, 6}, {2, 3, 4, 6, 7}]
+    for number, (rows, ids) in enumerate(zip(batches, expected, strict=True)):
+        for _ in range(2):
+            sales.upsert_batch(spark, _sales(spark, rows), number, path, None, None, compact_every=2)
+            got = [r["id"] for r in sales.read_latest(spark, path).collect()]
+            assert len(got) == len(ids) and set(got) == ids
+
+
+def test_csv_returns_every_text_unchanged(spark):
+    texts = [None, "", '""', 'say "hi", twice', "a,b", "naïve café", "two\nlines", "  outer spaces  ", "null", "\\N", "\\"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, body string")
+    back = files.csv_roundtrip(df, f"{shared_folder(spark)}/csv-{uuid.uuid4().hex}")
+    assert dict(map(tuple, back.collect())) == dict(enumerate(texts))
