@@ -5,18 +5,19 @@ combine): same objective, same fit, and heavily repeated inputs such as room cou
 a few hundred points. Every start of every k being fitted is then advanced together: one Spark
 job per Lloyd round runs ``mapInPandas`` over the cached points, where each Arrow batch computes
 with NumPy the nearest centre of every fit and each task emits one partial-sum row per
-``(fit, cluster)``. A partial table proven small (partitions x fits x clusters) is added on the
-Spark driver; a larger one is combined by a grouped aggregation. A sweep over six values of k with ten starts is one job
-per round instead of sixty separate fits, and the centre values travel with the task closure,
-so no code is regenerated between rounds. Starts are seeded by k-means++, also batched: each
-draw takes the point with the smallest exponential key ``-ln(u) / (w d^2)`` per fit, with
-``u`` derived from a seeded hash of the point so the draw does not depend on partitioning. Fits
-stop when no centre moves, so each centroid is the mean of the points nearest it. Only centres
-and per-cluster sums reach the Spark driver.
+``(fit, cluster)``, which a grouped aggregation combines. A sweep over six values of k with ten
+starts is one job per round instead of sixty separate fits, and the centre values travel with the
+task closure, so no code is regenerated between rounds.
+
+Starts are sought on a weighted summary of bounded size, drawn by seeded hashes of the points so
+that it does not depend on partitioning. k-means++ starts are improved there by moving single
+centres, and are then fitted to all points until no centre moves, so each centroid is the mean of
+the points nearest it. Only the summary, centres and per-cluster sums reach the Spark driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Points in the summary on which starts are sought. The fit itself always reads every point.
+SUMMARY_POINTS = 1000
+#: Moves of one or two centres elsewhere that each start tries on the summary.
+SWAPS = 200
+
 
 @dataclass
 class KMeansFit:
@@ -61,78 +67,129 @@ def nearest(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Colu
     return F.when(complete, (F.array_position(d, F.array_min(d)) - F.lit(1)).cast("int"))
 
 
-_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _mix(h: np.ndarray, salt: int) -> np.ndarray:
-    """SplitMix64 finaliser of ``h ^ salt``: a fresh uniform 64-bit value per (point, salt)."""
-    with np.errstate(over="ignore"):
-        z = (h ^ np.uint64(salt & 0xFFFFFFFFFFFFFFFF)) + np.uint64(0x9E3779B97F4A7C15)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
-
-
 def _sq_dist(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    # Feature by feature: several times as fast as one sum over a short last axis.
+    out = np.zeros((len(x), len(centers)))
+    for j in range(x.shape[1]):
+        out += (x[:, j, None] - centers[None, :, j]) ** 2
+    return out
 
 
-def _draw_schema(features: Sequence[str]) -> str:
-    return "fid int, key double, " + ", ".join(f"`{c}` double" for c in features)
+def _sum_schema(features: Sequence[str]) -> str:
+    sums = [f"s{i} double" for i in range(len(features))]
+    return ", ".join(["fid int, c int, w double, cost double, far double", *sums, *[f"p{i} double" for i in range(len(features))]])
 
 
-def _sum_schema(features: Sequence[str]) -> str:
-    return "fid int, c int, w double, cost double, " + ", ".join(f"s{i} double" for i in range(len(features)))
-
-
-def _seed_centers(points: DataFrame, features: list[str], fits: dict[int, int]) -> dict[int, list[list[float]]]:
-    """k-means++ starting centres for every fit (fit id -> k), one job per draw."""
-    centers: dict[int, list[list[float]]] = {fid: [] for fid in fits}
-    for draw in range(max(fits.values())):
-        active = {fid: np.array(centers[fid], dtype=float) for fid, k in fits.items() if k > draw}
-
-        def best_keys(batches, active=active, draw=draw):
-            best: dict[int, tuple] = {}
-            for pdf in batches:
-                x = pdf[features].to_numpy(dtype=float)
-                w = pdf["__w"].to_numpy(dtype=float)
-                h = pdf["__h"].to_numpy().astype(np.int64).view(np.uint64)
-                for fid, cur in active.items():
-                    weight = w if cur.size == 0 else w * _sq_dist(x, cur).min(axis=1)
-                    bits = _mix(h, fid * 1_000_003 + draw * 7_919 + 1) >> np.uint64(11)
-                    u = bits.astype(float) * 2.0 ** -53 + 2.0 ** -54
-                    with np.errstate(divide="ignore"):
-                        key = np.where(weight > 0, -np.log(u) / weight, np.inf)
-                    i = int(np.argmin(key))
-                    if np.isfinite(key[i]) and (fid not in best or key[i] < best[fid][1]):
-                        best[fid] = (fid, float(key[i]), *map(float, x[i]))
-            yield pd.DataFrame(list(best.values()), columns=["fid", "key", *features])
-
-        candidates = points.mapInPandas(best_keys, _draw_schema(features))
-        picks = (
-            candidates.groupBy("fid")
-            .agg(F.min_by(F.struct(*[F.col(c) for c in features]), F.col("key")).alias("p"))
-            .collect()
-        )
-        chosen = {r.fid: [float(r.p[c]) for c in features] for r in picks}
-        for fid in active:
+def summarise(points: DataFrame, features: list[str], size: int = SUMMARY_POINTS) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` weighted points that stand for all of them when starts are sought.
+
+    Points are drawn without replacement, half by their rows and half by their squared distance
+    from the mean, so that far groups are kept. Weights are divided by the chance of being drawn.
+    """
+    w = F.col("__w")
+    row = points.agg(
+        F.sum(w).alias("w"),
+        *[F.sum(w * F.col(c)).alias(f"s{i}") for i, c in enumerate(features)],
+        *[F.sum(w * F.col(c) * F.col(c)).alias(f"q{i}") for i, c in enumerate(features)],
+    ).first()
+    if row.w is None:
+        raise ValueError(f"no row has all of {features}")
+    mean = [row[f"s{i}"] / row.w for i in range(len(features))]
+    spread = sum(max(row[f"q{i}"] - row.w * m * m, 0.0) for i, m in enumerate(mean))
+    share = w / F.lit(row.w)
+    if spread > 0:
+        far = sum(((F.col(c) - F.lit(m)) * (F.col(c) - F.lit(m)) for c, m in zip(features, mean)), F.lit(0.0))
+        share = (share + w * far / F.lit(spread)) / 2
+    u = F.shiftrightunsigned("__h", 11).cast("double") * F.lit(2.0 ** -53) + F.lit(2.0 ** -54)
+    drawn = (
+        points.select(*features, "__w", share.alias("__share"), (-F.log(u) / share).alias("__key"))
+        .orderBy("__key", *features).limit(size + 1).toPandas()
+    )
+    # The first key left out is the bar that the others passed; with every point drawn there is none.
+    bar = float(drawn["__key"].iloc[size]) if len(drawn) > size else math.inf
+    drawn = drawn.head(size)
+    chance = -np.expm1(-drawn["__share"].to_numpy(dtype=float) * bar)
+    return drawn[features].to_numpy(dtype=float), drawn["__w"].to_numpy(dtype=float) / chance
+
+
+def _spread_start(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ centres; each is the best of several draws by the cost that it leaves."""
+    first = rng.choice(len(x), p=w / w.sum())
+    centers, nearest_sq = [x[first]], ((x - x[first]) ** 2).sum(axis=1)
+    while len(centers) < k:
+        cost = w * nearest_sq
+        if cost.sum() <= 0:
             # Fewer distinct points than k: repeat a centre; the extra cluster stays empty.
-            centers[fid].append(chosen[fid] if fid in chosen else list(centers[fid][0]))
-    return centers
+            centers.append(centers[0])
+            continue
+        draws = rng.choice(len(x), size=2 + int(math.log(k)), p=cost / cost.sum())
+        left = np.minimum(nearest_sq, _sq_dist(x[draws], x))
+        best = int((left @ w).argmin())
+        centers.append(x[draws[best]])
+        nearest_sq = left[best]
+    return np.array(centers)
+
+
+def _settle(x: np.ndarray, w: np.ndarray, centers: np.ndarray, max_iter: int) -> tuple[float, np.ndarray]:
+    """Lloyd rounds on the summary; the cost and the centres."""
+    wx, last = w[:, None] * x, None
+    for _ in range(max_iter):
+        member = _sq_dist(x, centers).argmin(axis=1)
+        if last is not None and (member == last).all():
+            break
+        last = member
+        mass = np.bincount(member, weights=w, minlength=len(centers))
+        sums = np.stack([np.bincount(member, weights=wx[:, j], minlength=len(centers)) for j in range(x.shape[1])], axis=1)
+        centers = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-300)[:, None], centers)
+    return float(_sq_dist(x, centers).min(axis=1) @ w), centers
+
+
+def _improve(x: np.ndarray, w: np.ndarray, centers: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Leave poor optima: move one or two centres to points drawn by their cost, and keep what is cheaper."""
+    cost, centers = _settle(x, w, centers, 100)
+    for swap in range(SWAPS):
+        other = centers.copy()
+        for _ in range(1 + swap % 2):
+            weight = w * _sq_dist(x, other).min(axis=1)
+            if weight.sum() <= 0:
+                break
+            other[rng.integers(len(centers))] = x[rng.choice(len(x), p=weight / weight.sum())]
+        less, other = _settle(x, w, other, 20)
+        if less < cost:
+            cost, centers = less, other
+    return _settle(x, w, centers, 100)[1]
+
+
+def _seed_centers(points: DataFrame, features: list[str], ks: Sequence[int], starts: int, seed: int) -> list[tuple[int, list]]:
+    """``(k, centres)`` of ``starts`` starts for each k, improved on the summary by one task per start."""
+    x, w = summarise(points, features)
+    wanted = [k for k in ks for _ in range(starts)]
+
+    def search(batches):
+        for pdf in batches:
+            found = []
+            for fid in pdf["id"]:
+                rng = np.random.default_rng([seed, fid])
+                found.append(_improve(x, w, _spread_start(x, w, wanted[fid], rng), rng).tolist())
+            yield pd.DataFrame({"fid": pdf["id"], "centers": found})
+
+    spark = points.sparkSession
+    rows = spark.range(0, len(wanted), 1, len(wanted)).mapInPandas(search, "fid long, centers array<array<double>>").collect()
+    return [(wanted[r.fid], [list(c) for c in r.centers]) for r in sorted(rows, key=lambda r: r.fid)]
 
 
 def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[list[float]]]) -> list:
-    """Per-(fit, cluster) weight, coordinate sums and the fit's cost, in one job.
+    """Per-(fit, cluster) weight, coordinate sums, the fit's cost and its farthest point, in one job.
 
     Each task folds all of its batches into one partial row per (fit, cluster), and a grouped
     aggregation combines them.
     """
     arrays = {fid: np.array(c, dtype=float) for fid, c in centers.items()}
     dims = len(features)
-    columns = ["fid", "c", "w", "cost", *[f"s{j}" for j in range(dims)]]
+    columns = ["fid", "c", "w", "cost", "far", *[f"s{j}" for j in range(dims)], *[f"p{j}" for j in range(dims)]]
 
     def partial(batches):
-        acc = {fid: (np.zeros(len(cur)), np.zeros((dims, len(cur))), 0.0) for fid, cur in arrays.items()}
+        acc = {fid: (np.zeros(len(cur)), np.zeros((dims, len(cur))), 0.0, (-1.0, [0.0] * dims)) for fid, cur in arrays.items()}
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
             w = pdf["__w"].to_numpy(dtype=float)
@@ -140,26 +197,37 @@ def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[
                 d = _sq_dist(x, cur)
                 a = d.argmin(axis=1)
                 k = len(cur)
-                wsum, sums, cost = acc[fid]
+                wsum, sums, cost, far = acc[fid]
+                least = d.min(axis=1)
                 wsum = wsum + np.bincount(a, weights=w, minlength=k)
                 sums = sums + np.array([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(dims)])
-                acc[fid] = (wsum, sums, cost + float((d.min(axis=1) * w).sum()))
+                if len(x):
+                    i = int(least.argmax())
+                    far = max(far, (float(least[i]), x[i].tolist()))
+                acc[fid] = (wsum, sums, cost + float((least * w).sum()), far)
         out = []
-        for fid, (wsum, sums, cost) in acc.items():
+        for fid, (wsum, sums, cost, (dist, point)) in acc.items():
             for c in range(len(wsum)):
-                out.append((fid, c, float(wsum[c]), cost if c == 0 else 0.0, *[float(v) for v in sums[:, c]]))
+                out.append((fid, c, float(wsum[c]), cost if c == 0 else 0.0, dist, *[float(v) for v in sums[:, c]], *point))
         yield pd.DataFrame(out, columns=columns)
 
     partials = points.mapInPandas(partial, _sum_schema(features))
     return (
         partials.groupBy("fid", "c")
-        .agg(F.sum("w").alias("w"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)])
+        .agg(
+            F.sum("w").alias("w"), F.sum("cost").alias("cost"),
+            F.max(F.struct("far", *[f"p{j}" for j in range(dims)])).alias("farthest"),
+            *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)],
+        )
         .collect()
     )
 
 
 def _lloyd(points: DataFrame, features: list[str], centers: dict[int, list[list[float]]], max_iter: int, tol: float):
-    """Lloyd rounds until no centre of any fit moves; returns centres and each fit's cost."""
+    """Lloyd rounds until no centre of any fit moves; returns centres and each fit's cost.
+
+    A cluster that lost all members takes the point farthest from its centre, one cluster a round.
+    """
     active = set(centers)
     costs: dict[int, float] = {}
     for _ in range(max_iter + 1):
@@ -167,11 +235,15 @@ def _lloyd(points: DataFrame, features: list[str], centers: dict[int, list[list[
             break
         rows = _round_sums(points, features, {fid: centers[fid] for fid in active})
         moved = {fid: [list(c) for c in centers[fid]] for fid in active}
-        for r in rows:
+        refilled = set()
+        for r in sorted(rows, key=lambda r: (r.fid, r.c)):
             if r.c == 0:
                 costs[r.fid] = float(r.cost)
             if r.w > 0:
                 moved[r.fid][r.c] = [r[f"s{j}"] / r.w for j in range(len(features))]
+            elif r.farthest.far > 0 and r.fid not in refilled:
+                moved[r.fid][r.c] = list(r.farthest[1:])
+                refilled.add(r.fid)
         for fid in list(active):
             shift = max(
                 (abs(a - b) for old, new in zip(centers[fid], moved[fid]) for a, b in zip(old, new)), default=0.0
@@ -205,11 +277,9 @@ def fit_kmeans_many(
     features = list(features)
     points = weighted_points(df, features, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = {}
-        for k in ks:
-            for start in range(starts):
-                fits[len(fits)] = k
-        centers = _seed_centers(points, features, fits)
+        found = _seed_centers(points, features, ks, starts, seed)
+        fits = {fid: k for fid, (k, _) in enumerate(found)}
+        centers = {fid: start for fid, (_, start) in enumerate(found)}
         centers, costs = _lloyd(points, features, centers, max_iter, tol)
         best: dict[int, KMeansFit] = {}
         for fid, k in fits.items():

@@ -4,9 +4,8 @@ Spark's exact ``percentile`` merges every distinct value of a group in a single
 rank is found instead by narrowing: each pass cuts the current value range of every pending
 rank into equal-width buckets and aggregates one ``(count, min, max)`` row per non-empty
 bucket, combined map-side, so no task ever holds more than the bucket table. The bucket that
-holds the rank becomes the next range, which shrinks at least ``buckets``-fold per pass; once
-the range is a single value or holds few rows, those rows are fetched and the rank is read off.
-Only bucket tables and the final small slices reach the Spark driver.
+holds the rank becomes the next range, which shrinks at least ``buckets``-fold per pass, until it
+is a single value. Only bucket tables reach the Spark driver, never rows.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
-FETCH_ROWS = 20_000
 
 
 @dataclass
@@ -70,7 +68,6 @@ def order_statistics(
     targets: Mapping[str, Iterable[int]],
     stats: Mapping[str, tuple[int, float, float]] | None = None,
     buckets: int = BUCKETS,
-    fetch_rows: int = FETCH_ROWS,
 ) -> dict[tuple[str, int], OrderStatistic]:
     """Exact values at the requested 0-based ranks of each series of ``(series, v)`` rows."""
     spark = long_df.sparkSession
@@ -106,7 +103,6 @@ def order_statistics(
         ):
             hist[r.rid].append((r.b, r.n, r.lo, r.hi))
 
-        to_fetch: dict[tuple[str, int], list] = {}
         for target, state in list(pending.items()):
             series, rank = target
             lo, hi, below = state
@@ -118,34 +114,10 @@ def order_statistics(
                         del pending[target]
                     else:
                         state[:] = [b_lo, b_hi, seen]
-                        if count <= fetch_rows:
-                            to_fetch[target] = state
                     break
                 seen += count
             else:
                 raise RuntimeError(f"rank {rank} of {series!r} not found; input changed between passes")
-
-        if to_fetch:
-            slices = sorted({(s, st[0], st[1]) for (s, _), st in to_fetch.items()})
-            slice_id = {rng: i for i, rng in enumerate(slices)}
-            slice_df = F.broadcast(spark.createDataFrame(
-                [(i, s, float(lo), float(hi)) for (s, lo, hi), i in slice_id.items()],
-                "rid int, series string, lo double, hi double",
-            ))
-            values = defaultdict(list)
-            for r in (
-                long_df.join(slice_df, on="series")
-                .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                .select("rid", "v").collect()
-            ):
-                values[r.rid].append(r.v)
-            for target, (lo, hi, below) in to_fetch.items():
-                ordered = sorted(values[slice_id[(target[0], lo, hi)]])
-                value = ordered[target[1] - below]
-                first = next(i for i, v in enumerate(ordered) if v == value)
-                ties = sum(1 for v in ordered if v == value)
-                result[target] = OrderStatistic(value, below + first, ties)
-                del pending[target]
     return result
 
 

@@ -3,7 +3,7 @@
 Each row gets a pseudo-random position ``u`` in [0, 1) from a seeded 64-bit hash of its key,
 so membership depends only on the key and the seed: the same under any partitioning, input
 order or rerun. The test sample is the ``ceil(test_share * n)`` rows with the smallest
-``(u, key)``; validate is the next ``ceil(validate_share * rest)``. The two cut values are
+positions; validate is the next ``ceil(validate_share * rest)``. The two cut values are
 found by distributed selection (aggregation passes over bucket counts), and the rows are then
 labelled by comparing ``u`` with them in a single projection.
 """
@@ -12,15 +12,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homesift.operators.quantiles import order_statistics
 
-MAX_TIES = 100_000
-
 
 def split_sizes(n: int, test_share: float = 0.2, validate_share: float = 0.3) -> tuple[int, int, int]:
     """(train, validate, test) sizes: held-out sizes round up, train takes the rest."""
@@ -35,10 +32,6 @@ def hash_position(key: Sequence[str], seed: int) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") * F.lit(2.0 ** -53)
 
 
-def _key_match(key: Sequence[str], values: Sequence) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in zip(key, values)])
-
-
 def three_way_split(
     df: DataFrame,
     key: Sequence[str],
@@ -47,7 +40,10 @@ def three_way_split(
     validate_share: float = 0.3,
     split_col: str = "split",
 ) -> DataFrame:
-    """Add ``split`` ('train', 'validate' or 'test') with exact sizes; keys must be unique."""
+    """Add ``split`` ('train', 'validate' or 'test') with exact sizes; keys must be unique.
+
+    Rows equal in key always share a sample, so repeated keys can shift the sizes.
+    """
     key = list(key)
     positioned = df.withColumn("__u", hash_position(key, seed))
     long_df = positioned.select(F.lit("u").alias("series"), F.col("__u").alias("v"))
@@ -58,33 +54,20 @@ def three_way_split(
         return df.withColumn(split_col, F.lit(None).cast("string"))
     stats = order_statistics(long_df, {"u": set(cuts)})
 
-    def label(rank: Column | int):
-        if isinstance(rank, int):
-            return "test" if rank < n_test else ("validate" if rank < n_test + n_val else "train")
-        return (F.when(rank < F.lit(n_test), F.lit("test"))
-                .when(rank < F.lit(n_test + n_val), F.lit("validate"))
-                .otherwise(F.lit("train")))
-
-    # Positions shared by several keys (hash collisions) at a cut are ordered by key.
-    tie_rank: Column | None = None
-    for stat in {(s.value, s.below, s.ties) for s in stats.values() if s.ties > 1}:
-        value, below, ties = stat
-        if ties > MAX_TIES:
-            raise RuntimeError("too many equal split positions; keys are not unique")
-        tied = positioned.where(F.col("__u") == F.lit(value)).select(*key).orderBy(*key).collect()
-        for i, row in enumerate(tied):
-            cond = (F.col("__u") == F.lit(value)) & _key_match(key, list(row))
-            tie_rank = (F.when(cond, F.lit(below + i)) if tie_rank is None
-                        else tie_rank.when(cond, F.lit(below + i)))
-
-    by_rank = {rank: stats[("u", rank)] for rank in cuts}
-    u = F.col("__u")
-    plain = None
-    if n_test > 0:
-        plain = F.when(u <= F.lit(by_rank[n_test - 1].value), F.lit("test"))
+    def up_to(rank: int) -> Column:
+        """Whether a row is among the first ``rank + 1``."""
+        cut = stats[("u", rank)]
+        if cut.below + cut.ties == rank + 1:
+            return F.col("__u") <= F.lit(cut.value)
+        # Several keys share the position at the cut: a second hash orders them.
+        second = hash_position(key, seed + 1)
+        tied = positioned.where(F.col("__u") == F.lit(cut.value)).select(F.lit("u").alias("series"), second.alias("v"))
+        inner = order_statistics(tied, {"u": [rank - cut.below]})[("u", rank - cut.below)]
+        return (F.col("__u") < F.lit(cut.value)) | ((F.col("__u") == F.lit(cut.value)) & (second <= F.lit(inner.value)))
+
+    split = F.lit("train")
     if n_val > 0:
-        cond = u <= F.lit(by_rank[n_test + n_val - 1].value)
-        plain = F.when(cond, F.lit("validate")) if plain is None else plain.when(cond, F.lit("validate"))
-    plain = plain.otherwise(F.lit("train"))
-    labelled = plain if tie_rank is None else F.when(tie_rank.isNotNull(), label(tie_rank)).otherwise(plain)
-    return positioned.withColumn(split_col, labelled).drop("__u")
+        split = F.when(up_to(n_test + n_val - 1), F.lit("validate")).otherwise(split)
+    if n_test > 0:
+        split = F.when(up_to(n_test - 1), F.lit("test")).otherwise(split)
+    return positioned.withColumn(split_col, split).drop("__u")

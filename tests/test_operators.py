@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from homesift.operators import kmeans as km
 from homesift.operators import quantiles as qt
@@ -189,3 +190,55 @@ def test_split_sizes_are_exact_disjoint_and_repeatable(spark):
     counts = {s: sum(1 for v in a.values() if v == s) for s in ("train", "validate", "test")}
     assert counts == {"train": train, "validate": val, "test": test}
     assert (train, val, test) == (692, 297, 248)
+
+
+def test_split_orders_equal_positions_by_a_second_hash(spark, monkeypatch):
+    """With only four positions, the exact sizes rest on the second hash."""
+    fine = sampling.hash_position
+
+    def coarse(key, seed):
+        return F.floor(fine(key, seed) * 4) / 4 if seed == 77 else fine(key, seed)
+
+    monkeypatch.setattr(sampling, "hash_position", coarse)
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    sizes = {r.split: r["count"] for r in sampling.three_way_split(df, ["k"], seed=77).groupBy("split").count().collect()}
+    assert (sizes["train"], sizes["validate"], sizes["test"]) == sampling.split_sizes(1000)
+
+
+def test_cells_reject_features_that_are_not_indicators(spark):
+    df = spark.createDataFrame([(0.0, 1.0), (2.0, 1.0)], "a double, y double")
+    with pytest.raises(Exception, match="not a 0/1 indicator"):
+        reg.cell_stats(df, ["a"], "y")
+
+
+def test_an_emptied_cluster_takes_the_farthest_point(spark):
+    rows = [(float(v),) for v in (0, 1, 2, 10, 11, 12, 50)]
+    points = km.weighted_points(spark.createDataFrame(rows, "a double"), ["a"])
+    # No point is nearest to the third centre.
+    centers, costs = km._lloyd(points, ["a"], {0: [[1.0], [11.0], [900.0]]}, 50, 1e-9)
+    assert sorted(c[0] for c in centers[0]) == [1.0, 11.0, 50.0]
+    assert costs[0] == pytest.approx(4.0)
+
+
+def test_fits_come_within_one_percent_of_a_long_search(spark):
+    """Repeated room counts have many poor optima: compare with 1,500 plain starts in NumPy."""
+    rng = np.random.default_rng(8)
+    baths = np.clip(np.round(rng.gamma(5, 0.45, 4000) * 2) / 2, 0, 9)
+    beds = np.clip(np.round(baths * 0.6 + rng.normal(1.8, 0.9, 4000)), 0, 10)
+    df = spark.createDataFrame(list(zip(baths.tolist(), beds.tolist())), "a double, b double")
+    fits = km.fit_kmeans_many(df, ["a", "b"], [3, 6, 9])
+    x, w = np.unique(np.stack([baths, beds], axis=1), axis=0, return_counts=True)
+    for k, fit in fits.items():
+        best = np.inf
+        for _ in range(1500):
+            centers = x[rng.choice(len(x), k, replace=False, p=w / w.sum())]
+            for _ in range(40):
+                member = _brute_assign(x, centers)[0]
+                moved = np.array([np.average(x[member == c], axis=0, weights=w[member == c])
+                                  if (member == c).any() else centers[c] for c in range(k)])
+                if np.array_equal(moved, centers):
+                    break
+                centers = moved
+            best = min(best, float(_brute_assign(x, centers)[1] @ w))
+        assert fit.cost <= best * 1.01
+        assert len(set(_brute_assign(x, np.array(fit.centers))[0])) == k
