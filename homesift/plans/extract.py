@@ -97,5 +97,19 @@ def saved_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATEST_SALES_SQL = _sql("latest_sales.sql")
-ENRICHED_PARCELS_SQL = _sql("enriched_parcels.sql")
-EXTRACT_SQL = _sql("extract.sql")
+
+# Every property record with its code descriptions (null for a null or unknown code).
+ENRICHED_PARCELS_SQL = "\n".join([
+    f"SELECT parcels.*, {', '.join(schemas.DESCRIPTION_COLUMNS)} FROM parcels",
+    *[f"LEFT JOIN {name} ON {name}.{code} = parcels.{code}" for name, (code, _) in schemas.LOOKUPS.items()],
+])
+
+# The cutoff comes after the choice of the latest sale: a later sale leaves its parcel out.
+EXTRACT_SQL = f"""
+SELECT {', '.join(schemas.EXTRACT_COLUMNS)}
+FROM ({ENRICHED_PARCELS_SQL}) AS homes
+JOIN (SELECT parcelid, id AS sale_id, logerror, transactiondate FROM ({LATEST_SALES_SQL}) AS latest) AS sales
+USING (parcelid)
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  AND propertylandusedesc = '{preset.SINGLE_FAMILY}' AND transactiondate <= DATE '{preset.SALE_CUTOFF}'
+"""
