@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift import preset
-from homesift.operators import clean, features, profile
+from homesift.operators import clean, features, profile, stats
 from homesift.operators import quantiles as Q
 from homesift.operators.sampling import three_way_split
 from homesift.plans.prepare import PREPARED_SQL, prepared
@@ -147,3 +147,17 @@ def _sql(name: str) -> str:
 
 
 TABLE_SHAPE_SQL = f"WITH prepared_rows AS ({PREPARED_SQL}),\n" + _sql("table_shape.sql").split("WITH ", 1)[1]
+
+
+def joint_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Homes whose bedrooms, bathrooms, area and value per square foot are implausible together.
+
+    Distances are taken from the train rows. The bar is the 99.9% point of the chi-squared
+    distribution with 4 degrees of freedom; rows without a distance are no outliers.
+    """
+    rows = split(spark, tables_dir)
+    columns = ["bedroomcnt", "bathroomcnt", "sq_ft", "taxval_sqft"]
+    distance = stats.joint_distance(rows.where(F.col("split") == "train"), columns)
+    return rows.select(*preset.KEY, "split", distance.alias("distance")).withColumn(
+        "outlier", F.coalesce(F.col("distance") * F.col("distance") > F.lit(18.4668), F.lit(False))
+    )

@@ -242,3 +242,20 @@ def test_fits_come_within_one_percent_of_a_long_search(spark):
             best = min(best, float(_brute_assign(x, centers)[1] @ w))
         assert fit.cost <= best * 1.01
         assert len(set(_brute_assign(x, np.array(fit.centers))[0])) == k
+
+
+def test_joint_distance_matches_numpy_in_any_unit(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(200, 3)) @ np.array([[1.0, 0.5, 0.0], [0.0, 1.0, 0.3], [0.0, 0.0, 1.0]])
+    df = spark.createDataFrame([*map(tuple, x.tolist()), (None, 1.0, 2.0)], "a double, b double, c double")
+    got = [r.d for r in df.select(stats.joint_distance(df, ["a", "b", "c"]).alias("d")).collect()]
+    centred = x - x.mean(axis=0)
+    want = np.sqrt(np.einsum("ij,jk,ik->i", centred, np.linalg.inv(np.cov(x.T)), centred))
+    assert np.allclose(got[:-1], want, rtol=1e-9) and got[-1] is None
+    assert sum(d * d for d in got[:-1]) == pytest.approx(3 * 199)
+    feet = df.withColumn("b", F.col("b") * 1e6)
+    assert np.allclose([r.d for r in feet.select(stats.joint_distance(feet, ["a", "b", "c"]).alias("d")).collect()][:-1], want)
+    # A column that follows from another leaves no inverse.
+    twice = df.withColumn("c", F.col("a") * 2)
+    assert twice.where(stats.joint_distance(twice, ["a", "b", "c"]).isNotNull()).count() == 0
+    assert df.where("a > 1e9").select(stats.joint_distance(df.where("a > 1e9"), ["a", "b"])).count() == 0
