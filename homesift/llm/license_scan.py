@@ -10,6 +10,8 @@ although the rules for the GPL match inside it.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+DETECTIONS = "array<struct<first:int,end:int,priority:int,label:string>>"
+# Control characters never stand in a word, so they can mark where a match starts and ends.
+MATCH_START, MATCH_END = "\x01", "\x02"
+
 # Phrases that are always reported, wherever their words stand in a row.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -115,33 +121,42 @@ def signature_rules() -> list[Rule]:
 
 
 # A text without any of these words can match no rule.
-KEYWORDS = (r"(?i)licen[sc]e|\b(?:a?gpl|lgpl|gfdl|mpl|epl|eupl|cddl|odbl|cecill|wtfpl|cc0|bsd|mulan|apache)|\bcc[^0-9a-z]+by"
+KEYWORDS = (r"(?i)licen[sc]e|(?<![0-9a-z])(?:a?gpl|lgpl|gfdl|mpl|epl|eupl|cddl|odbl|cecill|wtfpl|cc0|bsd|mulan|apache|cc[^0-9a-z]+by)"
             r"|creative[^0-9a-z]+commons|rights[^0-9a-z]+reserved|public[^0-9a-z]+domain"
             r"|hereby[^0-9a-z]+granted|source[^0-9a-z]+and[^0-9a-z]+binary")
 
 
 def _matches(words_text: Column, rules: list[Rule]) -> Column:
-    """Detections of every rule in a text of single-spaced words, as (first word, end, priority, label)."""
-    def located(rule: Rule) -> Column:
-        # The text is split at the matches; the words before each part give the place.
-        parts = F.split(words_text, rf"(?<= ){rule.pattern}(?= )")
-        found = F.regexp_extract_all(words_text, F.lit(rf"(?<= ){rule.pattern}(?= )"), F.lit(0))
-        def n_words(text: Column) -> Column:
-            return F.size(F.filter(F.split(text, " "), lambda w: w != ""))
-        places = F.transform(found, lambda match, i: F.struct(
-            (F.aggregate(F.slice(parts, 1, i + 1), F.lit(0), lambda n, p: n + n_words(p))
-             + F.aggregate(F.slice(found, 1, i), F.lit(0), lambda n, p: n + n_words(p))).alias("first"),
-            n_words(match).alias("length")))
-        return F.transform(places, lambda p: F.struct(
-            p["first"].alias("first"), (p["first"] + p["length"]).alias("end"),
-            F.lit(rule.priority).alias("priority"), F.lit(rule.label).alias("label")))
-
-    return F.flatten(F.array(*[F.when(words_text.rlike(rf"(?<= ){r.pattern}(?= )"), located(r)).otherwise(
-        F.array().cast("array<struct<first:int,end:int,priority:int,label:string>>")) for r in rules]))
+    """Detections of every rule in a text of single-spaced words, as (first word, end, priority, label).
+
+    The rules are data, one constant array, so the plan stays small with hundreds of them. Each match
+    is put between two marks, so its first and last word are found in one walk over the words,
+    however often a rule matches.
+    """
+    table = F.from_json(F.lit(json.dumps([
+        {"label": r.label, "pattern": rf"(?<= )({r.pattern})(?= )", "priority": r.priority} for r in rules])),
+        "array<struct<label:string,pattern:string,priority:int>>")
+
+    def located(rule: Column) -> Column:
+        marked = F.regexp_replace(words_text, rule["pattern"], F.lit(f"{MATCH_START}$1{MATCH_END}"))
+        words = F.split(F.trim(marked), " ")
+
+        def places(has_mark: Callable[[Column], Column]) -> Column:
+            return F.filter(F.transform(words, lambda w, i: F.when(has_mark(w), i)), lambda i: i.isNotNull())
+
+        firsts, lasts = places(lambda w: w.startswith(MATCH_START)), places(lambda w: w.endswith(MATCH_END))
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct(
+            first.alias("first"), (last + 1).alias("end"), rule["priority"].alias("priority"), rule["label"].alias("label")))
+
+    return F.flatten(F.transform(F.filter(table, lambda r: F.rlike(words_text, r["pattern"])), located))
 
 
 def _suppressed(found: Column) -> Column:
-    """The detections that no other one overrules."""
+    """The detections that no other one overrules.
+
+    Only overlapping detections can overrule each other. In order of their first word they fall into
+    runs that do not touch, and each run is settled on its own.
+    """
     def beaten(own: Column, other: Column) -> Column:
         overlaps = (other["first"] < own["end"]) & (own["first"] < other["end"])
         inside = (other["first"] <= own["first"]) & (own["end"] <= other["end"])
@@ -149,7 +164,19 @@ def _suppressed(found: Column) -> Column:
         return (overlaps & (other["priority"] > own["priority"])) | (
             inside & longer & (other["priority"] >= own["priority"]))
 
-    return F.filter(found, lambda own: ~F.exists(found, lambda other: beaten(own, other)))
+    def settled(run: Column) -> Column:
+        return F.filter(run, lambda own: ~F.exists(run, lambda other: beaten(own, other)))
+
+    def add(state: Column, own: Column) -> Column:
+        apart = own["first"] >= state["end"]
+        return F.struct(
+            F.when(apart, F.concat(state["done"], settled(state["run"]))).otherwise(state["done"]).alias("done"),
+            F.when(apart, F.array(own)).otherwise(F.concat(state["run"], F.array(own))).alias("run"),
+            F.greatest(state["end"], own["end"]).alias("end"))
+
+    none = F.array().cast(DETECTIONS)
+    return F.aggregate(F.sort_array(found), F.struct(none.alias("done"), none.alias("run"), F.lit(0).alias("end")), add,
+                       lambda state: F.concat(state["done"], settled(state["run"])))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None = None) -> tuple[DataFrame, str]:
@@ -160,34 +187,20 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     counts as empty. Texts without a license word get empty arrays without any further work.
     """
     out = free_name(docs.columns, "licenses")
-    plain, words, found = (free_name([*docs.columns, out], n) for n in ("plain_words", "word_list", "found"))
+    plain, named, found = (free_name([*docs.columns, out], n) for n in ("plain_words", "named", "found"))
     body = F.coalesce(F.col(text), F.lit(""))
     step = docs.withColumn(plain, F.when(body.rlike(KEYWORDS), F.concat(
         F.lit(" "), F.trim(F.regexp_replace(F.translate(body, UPPER, LOWER), NOT_WORD, " ")), F.lit(" "))))
-    step = step.withColumn(words, F.split(F.trim(F.col(plain)), " "))
-    step = step.withColumn(found, F.when(F.col(plain).isNotNull(), _matches(F.col(plain), rules or signature_rules())))
-    w = F.col(words)
-
-    def phrase_places(phrase: str, label: str) -> Column:
-        parts = phrase.split()
-        def stands(word: Column, i: Column) -> Column:
-            same = word == parts[0]
-            for j, part in enumerate(parts[1:], 1):
-                same = same & F.coalesce(F.get(w, i + j) == part, F.lit(False))
-            return same
-        here = F.transform(w, lambda word, i: F.when(stands(word, i), i))
-        return F.when(F.col(plain).contains(f" {phrase} "), F.transform(
-            F.filter(here, lambda i: i.isNotNull()), lambda i: F.struct(i.alias("first"), F.lit(label).alias("label")))
-        ).otherwise(F.array().cast("array<struct<first:int,label:string>>"))
-
-    empty = F.array().cast("array<struct<first:int,label:string>>")
-    phrases = F.flatten(F.array(*[phrase_places(p, label) for p, label in PHRASES.items()]))
+    gated = F.col(plain).isNotNull()
+    step = step.withColumns({
+        named: F.when(gated, _matches(F.col(plain), [Rule(label, phrase, 0) for phrase, label in PHRASES.items()])),
+        found: F.when(gated, _matches(F.col(plain), rules or signature_rules()))})
+    none = F.array().cast(DETECTIONS)
     return step.withColumn(out, F.struct(
         F.regexp_count(body, F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(F.col(plain).isNotNull(), phrases).otherwise(empty).alias("phrases"),
-        F.coalesce(_suppressed(F.col(found)), F.array().cast(
-            "array<struct<first:int,end:int,priority:int,label:string>>")).alias("detections"),
-    )).drop(plain, words, found), out
+        F.transform(F.coalesce(F.col(named), none), lambda p: F.struct(p["first"], p["label"])).alias("phrases"),
+        F.coalesce(_suppressed(F.col(found)), none).alias("detections"),
+    )).drop(plain, named, found), out
 
 
 def _score(licenses: Column) -> Column:

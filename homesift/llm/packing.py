@@ -35,6 +35,9 @@ CACHED_CHUNKS = 300_000
 # The split pattern that the vocabulary was made with.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Written out in a text, this is read as one token, as the vocabulary defines it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 
 class Tokenizer:
     """Text to little-endian 32-bit token ids.
@@ -47,7 +50,7 @@ class Tokenizer:
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+            "ranks", pat_str=SPLIT_PATTERN, special_tokens=SPECIAL_TOKENS,
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
         self.cache: dict[str, bytes] = {}
 
@@ -55,6 +58,8 @@ class Tokenizer:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
+        if any(token in text for token in SPECIAL_TOKENS):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         chunks = text.split(" ")
         if any(not c or c[0].isspace() or c[-1].isspace() for c in chunks):
             return self._encode(text)

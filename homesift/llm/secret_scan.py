@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesift.llm.common import free_name, read_table
+from homesift.llm.common import free_name, read_table, saved
 
 # kind, pattern, group whose length counts, fewest characters
 PATTERNS = [
@@ -58,7 +58,8 @@ class Automaton:
     """A probabilistic automaton learned from strings by merging prefix-tree states.
 
     ``count`` is how often a state was reached, ``stop`` how often a string ended there, ``next``
-    its transitions as symbol -> [state, count].
+    its transitions as symbol -> [state, count]. The tree is ``DEPTH`` symbols deep; merged states
+    form loops, so longer strings are scored to their end.
     """
 
     def __init__(self, strings: list[str]):
@@ -75,7 +76,7 @@ class Automaton:
                 step[1] += 1
                 state = step[0]
             self.count[state] += 1
-            self.stop[state] += 1
+            self.stop[state] += len(string) <= DEPTH
         self._merge_states()
 
     def _differ(self, hits_a: int, n_a: int, hits_b: int, n_b: int) -> bool:
@@ -137,12 +138,12 @@ class Automaton:
     def log_likelihood(self, string: str) -> float:
         """Mean log probability per symbol; unseen steps get a small share of their state."""
         state, total = 0, 0.0
-        for char in string[:DEPTH]:
+        for char in string:
             step = self.next[state].get(_class(char))
             seen = self.count[state] + 1
             total += math.log((step[1] if step else 0.02) / seen)
             state = step[0] if step else state
-        return total / min(len(string), DEPTH)
+        return total / len(string)
 
 
 class Formats:
@@ -161,7 +162,7 @@ class Formats:
         """How much better, per character, the best format explains the string than ordinary text."""
         if not self.automata:
             return -math.inf
-        classes = [_class(c) for c in string[:DEPTH]]
+        classes = [_class(c) for c in string]
         plain = sum(math.log((self.pairs[a, b] + 0.1) / (self.firsts[a] + 1.5))
                     for a, b in zip(classes, classes[1:], strict=False)) / max(len(classes) - 1, 1)
         return max(a.log_likelihood(string) for a in self.automata) - plain
@@ -207,7 +208,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kinds.append(KINDS[rank])
                 strings.append(value)
             if spans:
-                ordinary = [w for w in text.split(" ")[:200] if len(w) >= 8 and w.isalpha() and w.isascii()]
+                ordinary = sorted({w for w in text.split(" ") if len(w) >= 8 and w.isalpha() and w.isascii()})
                 kinds += ["ordinary"] * len(ordinary)
                 strings += ordinary
         yield pa.record_batch([pa.array(kinds, pa.string()), pa.array(strings, pa.string())], names=["kind", "value"])
@@ -218,7 +219,7 @@ def learn_formats(texts: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIND)
 
     The examples are those with the smallest hash, so they are a repeatable sample of all texts.
     """
-    found = texts.mapInArrow(_examples, "kind string, value string").distinct()
+    found = saved(texts.mapInArrow(_examples, "kind string, value string").distinct(), "credential-examples")
     kinds = [*KINDS, "ordinary"]
     sample = None
     for kind in kinds:

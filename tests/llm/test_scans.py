@@ -54,6 +54,23 @@ def test_secrets_and_their_places(spark):
     assert got[63] == got[64] == []
 
 
+def test_secrets_are_found_by_an_inferred_format_alone(spark):
+    """Keys of a made-up service, labelled where a key word stands before them, found bare elsewhere."""
+    rnd = random.Random(8)
+
+    def key() -> str:
+        return "kx-" + "-".join("".join(rnd.choice("QRSTUVWX") for _ in range(4)) + str(rnd.randrange(1000, 9999)) for _ in range(3))
+
+    bare = key()
+    texts = [f"wonderful mountains password: {key()} everywhere tomorrow" for _ in range(80)]
+    texts += [f"é wonderful {bare} mountains", "understanding-of-chapter-12 wonderfulmountains", "1234567890123456789"]
+    found, name = secret_scan.scan_secrets(frame(spark, texts))
+    got = {r["doc_id"]: [tuple(s) for s in r[name]] for r in found.collect()}
+    assert all([kind for kind, *_ in got[i]] == ["assign"] for i in range(80))
+    assert got[80] == [("format", 12, 12 + len(bare))]
+    assert got[81] == got[82] == []
+
+
 def test_an_automaton_generalises_its_examples():
     rnd = random.Random(1)
     examples = ["".join(rnd.choice("0123456789abcdef") for _ in range(32)) for _ in range(400)]
@@ -76,6 +93,17 @@ def test_licenses_by_priority_and_containment(spark):
     assert [r["n_words"] for r in rows] == [9, 7, 2, 0, 0, 8]
 
 
+def test_licenses_in_a_text_that_names_thousands(spark):
+    """Every mention counts, and signs that are no part of a word separate words."""
+    texts = ["mit license, gpl v2.0 or " * 4000, "_cc_by_", "xcc by", "gpl\u2014v2"]
+    scanned, name = license_scan.scan_licenses(frame(spark, texts))
+    rows = [r[name] for r in scanned.orderBy("doc_id").collect()]
+    assert [p["first"] for p in rows[0]["phrases"]] == list(range(0, 4000 * 6, 6))
+    labels = [(d["first"], d["label"]) for d in rows[0]["detections"]]
+    assert labels == [(6 * i + k, label) for i in range(4000) for k, label in ((0, "mit"), (2, "gpl-2.0"))]
+    assert [[p["label"] for p in r["phrases"]] for r in rows[1:]] == [["cc-by"], [], []]
+
+
 def test_items_are_found_with_changed_words(spark):
     rnd = random.Random(2)
     item = [f"w{rnd.randrange(10**6)}" for _ in range(40)]
@@ -159,7 +187,7 @@ def test_packing_keeps_every_token_once_and_wastes_little(spark):
     tokenizers = pytest.importorskip("tokenizers")
     rnd = random.Random(6)
     texts = [" ".join(rnd.choice(["the", "sea,", "naïve", "x\n\ny", "don't", "", "12345", "🙂"]) for _ in range(rnd.randrange(900)))
-             for _ in range(150)] + [None, "", " ", "a  b"]
+             for _ in range(150)] + [None, "", " ", "a  b", "x <|endoftext|> y<|endoftext|>"]
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack_documents(frame(spark, texts).repartition(4), packing.rank_file()).toPandas()
     for i, text in enumerate(texts):
