@@ -11,6 +11,7 @@ although the rules for the GPL match inside it.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -39,11 +40,21 @@ PHRASES = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A label, the pattern of its name in lower-case words, and its priority (higher wins)."""
+    """A label, the pattern of its name in lower-case words, and its priority (higher wins).
+
+    Every match holds one of the ``keywords``; a text without them is not matched at all.
+    """
 
     label: str
     pattern: str
     priority: int
+    keywords: tuple[str, ...]
+
+
+def _keywords(name: str) -> tuple[str, ...]:
+    """The longest fixed part of each alternative of a name; groups, classes and optional signs are not fixed."""
+    fixed = re.sub(r"\([^()]*\)[?*]?|\[[^]]*\]|.\?", "\0", name)
+    return tuple(max(alternative.split("\0"), key=len) for alternative in fixed.split("|"))
 
 
 # Versioned families: label, how the name reads, and the versions in use. Versions are optional
@@ -105,18 +116,19 @@ def _version_words(version: str) -> str:
 
 def signature_rules() -> list[Rule]:
     """All rules, the general name of each family before its versions."""
-    rules = [Rule(label, pattern, priority) for label, pattern, priority in _SINGLE]
+    rules = [Rule(label, pattern, priority, _keywords(pattern)) for label, pattern, priority in _SINGLE]
     for label, name, versions, priority in _FAMILIES:
-        rules.append(Rule(label, rf"(?:{name})", priority))
-        rules += [Rule(f"{label}-{v}", rf"(?:{name}){_VERSION_LEAD} ?{_version_words(v)}", priority + 5)
+        rules.append(Rule(label, rf"(?:{name})", priority, _keywords(name)))
+        rules += [Rule(f"{label}-{v}", rf"(?:{name}){_VERSION_LEAD} ?{_version_words(v)}", priority + 5, _keywords(name))
                   for v in versions]
     for terms in _CC_KINDS:
         label = "cc-" + "-".join(terms)
         short, long = " ".join(terms), " ".join(_CC_TERMS[t] for t in terms)
+        keywords = _keywords(f"cc {short}|creative commons {long}")
         name = rf"(?:cc {short}|creative commons {long})"
-        rules.append(Rule(label, name, 30 + 5 * len(terms)))
+        rules.append(Rule(label, name, 30 + 5 * len(terms), keywords))
         rules += [Rule(f"{label}-{v}", rf"{name}{_VERSION_LEAD}(?: international| unported)? ?{_version_words(v)}",
-                       32 + 5 * len(terms)) for v in _CC_VERSIONS]
+                       32 + 5 * len(terms), keywords) for v in _CC_VERSIONS]
     return rules
 
 
@@ -134,8 +146,8 @@ def _matches(words_text: Column, rules: list[Rule]) -> Column:
     however often a rule matches.
     """
     table = F.from_json(F.lit(json.dumps([
-        {"label": r.label, "pattern": rf"(?<= )({r.pattern})(?= )", "priority": r.priority} for r in rules])),
-        "array<struct<label:string,pattern:string,priority:int>>")
+        {"label": r.label, "pattern": rf"(?<= )({r.pattern})(?= )", "priority": r.priority, "keywords": r.keywords}
+        for r in rules])), "array<struct<label:string,pattern:string,priority:int,keywords:array<string>>>")
 
     def located(rule: Column) -> Column:
         marked = F.regexp_replace(words_text, rule["pattern"], F.lit(f"{MATCH_START}$1{MATCH_END}"))
@@ -148,7 +160,8 @@ def _matches(words_text: Column, rules: list[Rule]) -> Column:
         return F.zip_with(firsts, lasts, lambda first, last: F.struct(
             first.alias("first"), (last + 1).alias("end"), rule["priority"].alias("priority"), rule["label"].alias("label")))
 
-    return F.flatten(F.transform(F.filter(table, lambda r: F.rlike(words_text, r["pattern"])), located))
+    possible = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(words_text, k)))
+    return F.flatten(F.transform(F.filter(possible, lambda r: F.rlike(words_text, r["pattern"])), located))
 
 
 def _suppressed(found: Column) -> Column:
@@ -193,7 +206,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
         F.lit(" "), F.trim(F.regexp_replace(F.translate(body, UPPER, LOWER), NOT_WORD, " ")), F.lit(" "))))
     gated = F.col(plain).isNotNull()
     step = step.withColumns({
-        named: F.when(gated, _matches(F.col(plain), [Rule(label, phrase, 0) for phrase, label in PHRASES.items()])),
+        named: F.when(gated, _matches(F.col(plain), [Rule(label, phrase, 0, (phrase,)) for phrase, label in PHRASES.items()])),
         found: F.when(gated, _matches(F.col(plain), rules or signature_rules()))})
     none = F.array().cast(DETECTIONS)
     return step.withColumn(out, F.struct(

@@ -93,6 +93,20 @@ def test_licenses_by_priority_and_containment(spark):
     assert [r["n_words"] for r in rows] == [9, 7, 2, 0, 0, 8]
 
 
+def test_every_license_name_holds_a_keyword_of_its_rule():
+    """Random strings that fit a rule's pattern must pass the rule's keyword test."""
+    hypothesis = pytest.importorskip("hypothesis")
+
+    @hypothesis.settings(max_examples=600, deadline=None, database=None)
+    @hypothesis.given(hypothesis.strategies.data())
+    def check(data):
+        rule = data.draw(hypothesis.strategies.sampled_from(license_scan.signature_rules()))
+        name = data.draw(hypothesis.strategies.from_regex(rule.pattern, fullmatch=True))
+        assert any(k in name for k in rule.keywords) and all(len(k) >= 3 for k in rule.keywords)
+
+    check()
+
+
 def test_licenses_in_a_text_that_names_thousands(spark):
     """Every mention counts, and signs that are no part of a word separate words."""
     texts = ["mit license, gpl v2.0 or " * 4000, "_cc_by_", "xcc by", "gpl\u2014v2"]
