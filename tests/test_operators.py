@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from homesift.operators import kmeans as km
 from homesift.operators import quantiles as qt
 from homesift.operators import regression as reg
-from homesift.operators import sampling, stats
+from homesift.operators import clean, sampling, stats
 
 
 def _np_quantile(values, p):
@@ -259,3 +259,13 @@ def test_joint_distance_matches_numpy_in_any_unit(spark):
     twice = df.withColumn("c", F.col("a") * 2)
     assert twice.where(stats.joint_distance(twice, ["a", "b", "c"]).isNotNull()).count() == 0
     assert df.where("a > 1e9").select(stats.joint_distance(df.where("a > 1e9"), ["a", "b"])).count() == 0
+
+
+def test_missing_thresholds_round_half_to_even_and_count_columns_after_rows(spark):
+    """Both thresholds are round(2.5) = 2; column c reaches it only with a row that is dropped first."""
+    rows = [(1, 1, None, None, None), (2, None, None, None, 1), (None, None, 1, None, None),
+            (4, 4, 1, None, None), (None,) * 5]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
+    kept = clean.missing_thresholds(df, 0.5, 0.5)
+    assert kept.columns == ["a", "b"]
+    assert sorted(map(tuple, kept.collect())) == [(1, 1), (2, None), (4, 4)]
