@@ -1,31 +1,40 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Each rule compares one rate of a text (symbols per letter, repeated words, ...) with a cutoff.
-A cutoff is used only if the labelled good documents prove, by an exact binomial bound, that the
-rule rejects at most a small share of good documents in that stratum (by default, language).
-Everything runs as DataFrame expressions.
-
-Testing: for a stratum with n good documents of which the cutoff rejects k, the hypothesis "the
-rule rejects a share of alpha or more" has the p-value P(Binomial(n, alpha) <= k). The cutoffs of
-a rule are tested from the loosest to the tightest and testing stops at the first failure, which
-needs no further correction; across rules and strata the level is divided (Bonferroni). The
-allowed share is divided among the rules too, so the bound holds for their union.
+Cutoffs are used only if the labelled good documents prove, by an exact binomial bound, that all
+rules together reject at most a small share of the good documents in that stratum (by default,
+language). Texts are measured and judged by DataFrame expressions; the driver only sees how many
+labelled texts fall between the same cutoffs.
+
+Testing: the rules are tightened one cutoff at a time, in one order for all strata, and each setting
+of all the rules rejects what the one before it rejects. For a stratum with n good documents of which
+a setting rejects k, the hypothesis "it rejects a share of alpha or more" has the p-value
+P(Binomial(n, alpha) <= k). Testing stops at the first failure, which needs no further correction.
+The order is learned from texts that are not tested: the bad ones, and half of the good ones where a
+stratum has plenty. Across strata the level is divided, and a stratum that passes every setting leaves
+its part to the others (Holm). Strata with too few good documents for that are tested as one.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from homesift.functions.special import regularized_beta
 from homesift.llm.common import free_name, read_table, saved, text_or_empty, words_of
 from homesift.operators.relational import broadcast_if_small
 
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+# Stands for "no cutoff of the rule rejects the text".
+NO_CUTOFF = 1 << 20
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_lines"]
 
@@ -122,6 +131,44 @@ def _rate(counts: Column, rule: Rule) -> Column:
     return F.when(whole > 0, counts[rule.part] / whole).otherwise(F.lit(0.0))
 
 
+def texts_needed(risk: float, level: float) -> int:
+    """Good texts that certify a setting at ``level`` if it rejects none of them."""
+    return math.ceil(math.log(level) / math.log1p(-risk))
+
+
+def _binomial_tail(n: int, k: int, risk: float) -> float:
+    """P(Binomial(n, risk) <= k), or 1 where k is no less than expected and nothing can be proved."""
+    if k >= n * risk:
+        return 1.0
+    i = np.arange(1, k + 1)
+    steps = np.log((n - i + 1) / i) + math.log(risk) - math.log1p(-risk)
+    return float(np.exp(n * math.log1p(-risk) + np.concatenate([[0.0], np.cumsum(steps)])).sum())
+
+
+def _tightening_order(first: np.ndarray, bad: np.ndarray, good: np.ndarray) -> list[tuple[int, int]]:
+    """(rule, cutoff) in the order in which the cutoffs come into force.
+
+    ``first`` holds the loosest cutoff of each rule that rejects a kind of text, ``bad`` and ``good``
+    how many texts of the kind there are. Next comes always the cutoff that rejects the most
+    further bad texts for each further good one; it ends when the good would outweigh the bad.
+    """
+    order: list[tuple[int, int]] = []
+    left = np.ones(len(first), bool)
+    while (left & (bad > 0)).any():
+        choices = []
+        for rule, cutoff in enumerate(first[left & (bad > 0)].min(axis=0)):
+            new = left & (first[:, rule] <= cutoff)
+            gain, loss = bad[new].sum() / bad.sum(), good[new].sum() / max(good.sum(), 1)
+            if cutoff < NO_CUTOFF and gain > loss:
+                choices.append((gain / (loss + 1 / (good.sum() + 1)), rule, int(cutoff)))
+        if not choices:
+            break
+        _, rule, cutoff = max(choices, key=lambda choice: choice[0])
+        order.append((rule, cutoff))
+        left &= first[:, rule] > cutoff
+    return order
+
+
 def certified_cutoffs(
     labelled: DataFrame,
     counts: str,
@@ -136,41 +183,74 @@ def certified_cutoffs(
 
     ``labelled`` holds every labelled row with its counts, a 0/1 ``good`` flag and a
     ``fingerprint`` of its text: copies are not independent evidence, so each text counts once.
-    Rows with a null label are left out; a null stratum is a stratum of its own. A stratum with
-    too few good documents gets no rows, and so rejects nothing. Among the certified cutoffs of
-    a rule, the one with the widest gap between rejected bad and rejected good documents is
-    taken, and of equals the loosest.
+    Rows with a null label are left out, and so are texts that fail the base rules, which no cutoff
+    can change; a null stratum is a stratum of its own. Among the certified settings, the one with
+    the widest gap between rejected bad and rejected good documents is taken, and of equals the
+    loosest. Where strata are tested as one, the bound holds for all of them together, and a
+    stratum takes no setting that rejects more than the allowed share of its own good documents.
+    If they have too few good documents even together, they get no rows, and so reject nothing.
     """
     c = F.col(f"`{counts}`")
-    rejections = [(r, i, cut, _rate(c, r) > cut) for r in rules for i, cut in enumerate(r.cutoffs)]
-    once = (labelled.where(F.col(good).isNotNull())
-            .groupBy(F.col(stratum).alias("stratum"), F.col(fingerprint).alias("copy"))
-            .agg(F.min(good).alias("good"),
-                 *[F.max(hit.cast("int")).alias(f"{r.name}_{i}") for r, i, _, hit in rejections]))
-    per_stratum = once.groupBy("stratum").agg(
-        F.sum("good").alias("n_good"),
-        F.sum(1 - F.col("good")).alias("n_bad"),
-        F.array(*[F.struct(
-            F.lit(r.name).alias("rule"), F.lit(i).alias("step"), F.lit(cut).alias("cutoff"),
-            F.sum(F.col(f"{r.name}_{i}") * F.col("good")).alias("good_rejected"),
-            F.sum(F.col(f"{r.name}_{i}") * (1 - F.col("good"))).alias("bad_rejected"),
-        ) for r, i, cut, _ in rejections]).alias("tests"))
-    n_strata = per_stratum.agg(F.count(F.lit(1)).alias("n_strata"))
-    tests = per_stratum.select("stratum", "n_good", "n_bad", F.explode("tests").alias("t")).select(
-        "stratum", "n_good", "n_bad", "t.*").crossJoin(F.broadcast(n_strata))
-    share = F.lit(risk / len(rules))
-    k, n = F.col("good_rejected"), F.col("n_good")
-    # P(Binomial(n, share) <= k) is the regularized beta I_{1 - share}(n - k, k + 1).
-    p_value = F.when(k >= n, F.lit(1.0)).otherwise(regularized_beta(1 - share, n - k, k + 1))
-    passes = p_value <= F.lit(error / len(rules)) / F.col("n_strata")
-    in_order = Window.partitionBy("stratum", "rule").orderBy("step")
-    gap = (F.col("bad_rejected") / F.greatest(F.col("n_bad"), F.lit(1))
-           - k / F.greatest(n, F.lit(1)))
-    best = Window.partitionBy("stratum", "rule").orderBy(F.col("gap").desc(), "step")
-    return (tests.withColumn("certified", F.min(passes.cast("int")).over(in_order) == 1)
-            .where("certified AND bad_rejected > 0")
-            .withColumn("gap", gap).withColumn("place", F.row_number().over(best))
-            .where("place = 1").select("stratum", "rule", "cutoff"))
+    names = [f"first_{i}" for i in range(len(rules))]
+    # Cutoffs run from loose to tight, so the first that rejects a text follows those that do not.
+    firsts = [sum(((_rate(c, r) <= cut).cast("int") for cut in r.cutoffs), F.lit(0)) for r in rules]
+    kinds = (labelled.where(F.col(good).isNotNull() & ~base_failed(c))
+             .groupBy(F.col(stratum).alias("stratum"), F.col(fingerprint).alias("copy"))
+             .agg(F.min(good).alias("good"), *[F.min(first).alias(n) for first, n in zip(firsts, names, strict=True)])
+             .groupBy("stratum", "good", (F.xxhash64("copy") % 2 == 0).alias("spare"), *names)
+             .agg(F.count(F.lit(1)).alias("n")).collect())
+    found = _certify(kinds, names, risk, error, rules) if kinds else []
+    schema = StructType([StructField("stratum", labelled.schema[stratum].dataType),
+                         StructField("rule", StringType()), StructField("cutoff", DoubleType())])
+    columns = [pa.array([row[i] for row in found], to_arrow_type(f.dataType)) for i, f in enumerate(schema)]
+    return labelled.sparkSession.createDataFrame(pa.table(columns, names=schema.names), schema)
+
+
+def _certify(kinds: list, names: list[str], risk: float, error: float, rules: tuple[Rule, ...]) -> list[tuple]:
+    """(stratum, rule, cutoff) from the number of labelled texts of each kind."""
+    strata = sorted({k["stratum"] for k in kinds}, key=lambda s: (s is None, s))
+    of = np.array([strata.index(k["stratum"]) for k in kinds])
+    n, is_good, spare = (np.array([k[f] for k in kinds]) for f in ("n", "good", "spare"))
+    first = np.array([[k[f] if k[f] < len(r.cutoffs) else NO_CUTOFF for f, r in zip(names, rules, strict=True)] for k in kinds])
+    good, bad = n * (is_good == 1), n * (is_good == 0)
+    needed = texts_needed(risk, error / len(strata))
+    plenty = np.bincount(of, good * ~spare, len(strata)) >= needed
+    tested = good * ~(spare & plenty[of])
+    order = _tightening_order(first, bad, good - tested)
+    # The step of the order at which a text is first rejected; len(order) if none rejects it.
+    step = np.full(len(kinds), len(order))
+    for i, (rule, cutoff) in reversed(list(enumerate(order))):
+        step[first[:, rule] <= cutoff] = i
+
+    def rejected(texts: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(step, texts, len(order) + 1))[:len(order)]
+
+    small = np.bincount(of, tested, len(strata)) < needed
+    groups = [[s] for s in range(len(strata)) if not small[s]] + ([list(np.flatnonzero(small))] if small.any() else [])
+    p_values = []
+    for group in groups:
+        texts = tested * np.isin(of, group)
+        p_values.append([_binomial_tail(int(texts.sum()), int(k), risk) for k in rejected(texts)])
+    open_groups = len(groups)
+    while open_groups:
+        level = error / open_groups
+        still_open = sum(any(p > level for p in ps) for ps in p_values)
+        if still_open == open_groups:
+            break
+        open_groups = still_open
+    found = []
+    for group, ps in zip(groups, p_values, strict=True):
+        passed = next((i for i, p in enumerate(ps) if p > level), len(ps))
+        inside = np.isin(of, group)
+        gap = rejected(bad * inside) / max((bad * inside).sum(), 1) - rejected(good * inside) / max((good * inside).sum(), 1)
+        for s in group:
+            own = good * (of == s)
+            usable = [i for i in range(passed) if rejected(own)[i] <= risk * own.sum() and gap[i] > 0]
+            if usable:
+                best = max(usable, key=lambda i: (gap[i], -i))
+                cutoffs = dict(order[:best + 1])
+                found += [(strata[s], rules[r].name, rules[r].cutoffs[i]) for r, i in sorted(cutoffs.items())]
+    return found
 
 
 def judge(measured: DataFrame, counts: str, cutoffs: DataFrame, stratum: str,

@@ -40,6 +40,21 @@ def test_cutoffs_are_certified_only_with_enough_good_documents(spark):
     assert tail <= 0.05 / len(quality_rules.RULES) / 2 < (1 - 0.01 / 4) ** 20
 
 
+def test_small_strata_get_cutoffs_for_all_rules_together(spark):
+    """500 good documents certify a setting at 1%; 150 do so only together with another stratum's 350."""
+    sizes = {"a": 500, "b": 500, "c": 350, "d": 150}
+    rows = [(s, int(i < n), i, 12 * (i >= n and i % 2), 50 * (i >= n and 1 - i % 2)) for s, n in sizes.items() for i in range(n + 40)]
+    counts = F.struct(*[F.lit(100).cast("long").alias(c) if c in ("n_words", "word_chars", "n_lines") else
+                        F.col({"n_symbols": "symbols", "n_dup_lines": "lines"}.get(c, "zero")).cast("long").alias(c)
+                        for c in quality_rules.COUNTS])
+    labelled = (spark.createDataFrame(rows, "stratum string, good int, copy long, symbols int, lines int")
+                .withColumn("zero", F.lit(0)).withColumn("counts", counts))
+    found = quality_rules.certified_cutoffs(labelled, "counts", "good", "stratum", "copy").collect()
+    assert sorted((r["stratum"], r["rule"], r["cutoff"]) for r in found) == [
+        (s, rule, cutoff) for s in sizes for rule, cutoff in (("repeated_lines", 0.3), ("symbols", 0.1))]
+    assert quality_rules.texts_needed(0.01, 0.05 / 4) == 437
+
+
 def test_secrets_and_their_places(spark):
     """All credentials here are made up for the test."""
     rnd = random.Random(5)
