@@ -2,11 +2,12 @@
 
 A page is parsed into its blocks of text. Parts that are never article text (menus, headers,
 footers, sidebars, forms, scripts, styles, adverts, notices, comments) go by their tag or by the
-names in their class, id or role. What remains of a site's template shows in its repetition: every
-element subtree outside the article is hashed, the hashes are counted per host over all pages, and
-subtrees that recur on many pages of the host are deleted. If a page marks its article, only the
-text inside counts, and the article's own subtrees are never deleted for being repeated, since
-sites do print the same article twice.
+names in their class, id or role. What remains of a site's template shows in its repetition: element
+subtrees are hashed, the hashes are counted per host, and subtrees that recur on many pages of the
+host are deleted. Pages with the same text count as one, since sites do print the same article
+twice. If a page marks its article, only the text inside counts; neither the article nor an element
+around it is ever deleted as a whole, and headings, list items and table cells inside it only go
+with the larger part that they belong to.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesift.llm.common import free_name, read_table, saved
+from homesift.llm.common import read_table, saved
+from homesift.operators.relational import broadcast_if_small
 
 MIN_TEMPLATE_PAGES = 5
 MIN_TEMPLATE_SHARE = 0.3
@@ -27,6 +29,11 @@ MIN_TEMPLATE_SHARE = 0.3
 RAW_TAGS = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "canvas"}
 DROPPED_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", *RAW_TAGS}
 ARTICLE_TAGS = {"article", "main"}
+# Inside an article these say nothing on their own: many articles have a heading "Summary" or a cell "0".
+PART_TAGS = {
+    "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "summary", "tbody", "td", "tfoot", "th",
+    "thead", "tr",
+}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCK_TAGS = {
     "address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset",
@@ -48,10 +55,11 @@ BLOCKS = "array<struct<text:string,inside:boolean,subtrees:array<long>>>"
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "first_block", "shape")
+    __slots__ = ("tag", "dropped", "article", "holds_article", "first_block", "shape")
 
     def __init__(self, tag: str, dropped: bool, article: bool, first_block: int):
         self.tag, self.dropped, self.article, self.first_block = tag, dropped, article, first_block
+        self.holds_article = tag in ARTICLE_TAGS
         self.shape = [tag]
 
 
@@ -79,7 +87,9 @@ def page_blocks(source: str) -> list[tuple[str, bool, list[int]]]:
         element = stack.pop()
         stack[-1].shape.append("(" + " ".join(element.shape) + ")" if len(element.shape) < 50 else str(
             _stable_hash(" ".join(element.shape))))
-        if element.tag in BLOCK_TAGS and not element.article and len(blocks) > element.first_block:
+        stack[-1].holds_article |= element.holds_article
+        whole = element.tag in BLOCK_TAGS and not (element.article and element.tag in PART_TAGS)
+        if whole and not element.holds_article and len(blocks) > element.first_block:
             value = _stable_hash(" ".join(element.shape))
             for _, _, subtrees in blocks[element.first_block:]:
                 subtrees.append(value)
@@ -152,16 +162,17 @@ def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", sou
                    .mapInArrow(_parse, f"page {pages.schema[page_id].dataType.simpleString()}, url string, blocks {BLOCKS}"),
                    "page-blocks")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))
-    parsed = parsed.withColumn("host", host).withColumn("row", F.xxhash64("page", "url", "blocks"))
-    subtrees = parsed.select("host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
-    pages_of_host = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    recurring = (subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-                 .where(F.col("n") >= MIN_TEMPLATE_PAGES).join(pages_of_host, "host")
-                 .where(F.col("n") >= MIN_TEMPLATE_SHARE * F.col("pages")))
-    template = (parsed.select("host", "row", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
-                .join(recurring, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("template")))
+    parsed = parsed.withColumn("host", host)
+    content = F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("content")
+    subtrees = parsed.select("host", content, F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
+    texts_of_host = parsed.select("host", content).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    template = broadcast_if_small(saved(
+        subtrees.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= MIN_TEMPLATE_PAGES).join(texts_of_host, "host")
+        .where(F.col("n") >= MIN_TEMPLATE_SHARE * F.col("texts"))
+        .groupBy("host").agg(F.collect_list("subtree").alias("template")), "page-templates"))
     kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], F.coalesce("template", F.array().cast("array<long>"))))
-    return parsed.join(template, "row", "left").select(
+    return parsed.join(template, "host", "left").select(
         "page", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
 
 

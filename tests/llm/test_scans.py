@@ -174,6 +174,18 @@ def test_main_text_of_pages(spark):
     assert [got[10 + i] for i in range(8)] == [f"Own text {i}" for i in range(8)]
 
 
+def test_copied_articles_stay_and_repeated_parts_inside_articles_go(spark):
+    """Host a prints one made-up article six times; host b repeats a plain paragraph in every article."""
+    copy = "<body><div><article><div><h1>Tides</h1><p>The sea rises.</p></div></article></div></body>"
+    plain = "<body><div><h1>Tides</h1><p>The sea rises.</p></div></body>"
+    own = "<main><h2>Summary</h2><p>Report {}</p><div><h3>Who we are</h3><p>A made-up office.</p></div></main>"
+    rows = [(i, f"http://a.example/{i}", copy) for i in range(6)] + [(10 + i, f"http://b.example/{i}", own.format(i)) for i in range(6)]
+    rows += [(20 + i, f"http://c.example/{i}", plain) for i in range(6)]
+    got = {r["page"]: r["text"] for r in html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in (*range(6), *range(20, 26))] == ["Tides\nThe sea rises."] * 12
+    assert [got[10 + i] for i in range(6)] == [f"Summary\nReport {i}" for i in range(6)]
+
+
 def test_the_classifier_learns_from_a_part_of_the_text(spark):
     """Half of the made-up documents hold one shouted passage; only held-out ones are judged."""
     rnd = random.Random(4)
