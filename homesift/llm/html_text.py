@@ -40,25 +40,35 @@ BLOCK_TAGS = {
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html", "li",
     "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
-# Names in class, id or role that mark parts which are not article text.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|sponsor(?:ed)?|promos?|nav(?:bar|igation)?|menus?"
-    r"|breadcrumbs?|side-?bars?|footers?|site-?headers?|page-?headers?|cookies?|consent|notices?|gdpr|popups?|modals?"
+# Names in class, id or role that mark parts which are not article text. A name must consist of these
+# words, alone or with words for a place or shape: "sidebar-left" is a sidebar, "with-sidebar" is not.
+DROPPED_WORD = (
+    r"(?:ads?|adverts?|advertisements?|advertising|banners?|sponsor(?:ed)?|promos?|nav(?:bar|igation)?|menus?"
+    r"|breadcrumbs?|side[_-]?bars?|footers?|(?:site|page)[_-]?headers?|cookies?|consent|notices?|gdpr|popups?|modals?"
     r"|newsletters?|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|disqus|respond"
-    r"|repl(?:y|ies)|complementary|contentinfo|dialog|alert)(?=$|[\s_-])", re.IGNORECASE)
+    r"|repl(?:y|ies)|complementary|contentinfo|dialog|alert)")
+PLACE_WORD = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|content|form|global|icons?|inner|items?|left|links?|list"
+    r"|main|media|mobile|outer|page|panel|posts?|primary|right|secondary|section|site|slot|stories|top|unit|widget"
+    r"|wrap(?:per)?|[0-9]+)")
+DROPPED_NAME = re.compile(
+    rf"(?<!\S)(?:{PLACE_WORD}[_-]+)*{DROPPED_WORD}(?:[_-]+(?:{DROPPED_WORD}|{PLACE_WORD}))*(?!\S)", re.IGNORECASE)
+# The id of these is a link target made from their text.
+LINK_TARGET_TAGS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?][^>]*(?:>|$)", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
 
 BLOCKS = "array<struct<text:string,inside:boolean,subtrees:array<long>>>"
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "holds_article", "first_block", "shape")
+    __slots__ = ("tag", "dropped", "article", "holds_article", "first_block", "dropped_at", "shape")
 
-    def __init__(self, tag: str, dropped: bool, article: bool, first_block: int):
+    def __init__(self, tag: str, dropped: bool, article: bool, first_block: int, dropped_at: int | None = None):
         self.tag, self.dropped, self.article, self.first_block = tag, dropped, article, first_block
+        self.dropped_at = dropped_at
         self.holds_article = tag in ARTICLE_TAGS
         self.shape = [tag]
 
@@ -70,8 +80,24 @@ def _stable_hash(value: str) -> int:
 
 
 def page_blocks(source: str) -> list[tuple[str, bool, list[int]]]:
-    """(text, whether inside the article, hashes of the subtrees around it) of each text block."""
+    """(text, whether inside the article, hashes of the subtrees around it) of each text block.
+
+    An element that holds the marked article is kept whatever its tag or name. That shows only
+    after it was opened, so such a page is parsed again with these elements kept.
+    """
+    blocks, around = _blocks(source, frozenset())
+    if around and not any(inside for _, inside, _ in blocks):
+        blocks, _ = _blocks(source, around)
+    return blocks
+
+
+def _blocks(source: str, kept: frozenset[int]) -> tuple[list[tuple[str, bool, list[int]]], frozenset[int]]:
+    """The text blocks, and the places of the dropped elements around the article: <main>, or else the first <article>.
+
+    Elements at the places in ``kept`` are not dropped.
+    """
     blocks: list[tuple[str, bool, list[int]]] = []
+    around: dict[str, frozenset[int]] = {}
     stack = [_Element("", False, False, 0)]
     words: list[str] = []
 
@@ -129,16 +155,20 @@ def page_blocks(source: str) -> list[tuple[str, bool, list[int]]]:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, place)
             place = end.end() if end else n
             continue
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(match[3])) if match[3] else ""
-        dropped = stack[-1].dropped or (tag in DROPPED_TAGS and not (tag == "header" and stack[-1].article)) or (
-            tag not in ("html", "body", "article", "main") and bool(names and DROPPED_NAMES.search(names)))
+        names = " ".join(a or b or c for kind, a, b, c in NAMES.findall(match[3]) if not (
+            kind.lower() == "id" and tag in LINK_TARGET_TAGS)) if match[3] else ""
+        drops = start not in kept and ((tag in DROPPED_TAGS and not (tag == "header" and stack[-1].article)) or (
+            tag not in ("html", "body", "article", "main") and bool(names and DROPPED_NAME.search(names))))
+        dropped = stack[-1].dropped or drops
+        if tag in ARTICLE_TAGS and dropped and tag not in around:
+            around[tag] = frozenset(e.dropped_at for e in stack if e.dropped_at is not None)
         if match[3].rstrip().endswith("/") and tag not in BLOCK_TAGS:
             continue
-        stack.append(_Element(tag, dropped, stack[-1].article or tag in ARTICLE_TAGS, len(blocks)))
+        stack.append(_Element(tag, dropped, stack[-1].article or tag in ARTICLE_TAGS, len(blocks), start if drops else None))
     end_block()
     while len(stack) > 1:
         close()
-    return blocks
+    return blocks, around.get("main") or around.get("article") or frozenset()
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

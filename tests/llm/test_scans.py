@@ -186,6 +186,16 @@ def test_copied_articles_stay_and_repeated_parts_inside_articles_go(spark):
     assert [got[10 + i] for i in range(6)] == [f"Summary\nReport {i}" for i in range(6)]
 
 
+def test_only_whole_names_drop_a_part_and_never_the_article():
+    def texts(source: str) -> list[str]:
+        return [text for text, _, _ in html_text.page_blocks(source)]
+
+    assert texts("<div class='content with-sidebar'><p>a</p><div class='sidebar-left x'>b</div></div>") == ["a"]
+    assert texts("<section id='related-work'><h2 id=search>a</h2><p>b</p></section><div id='comments'>c</div>") == ["a", "b"]
+    assert texts("<form><div class='sidebar'><nav>n</nav><main><p>a</p><aside>b</aside></main></div></form>") == ["a"]
+    assert texts("<article>a</article><div class='comments'><article>b</article></div>") == ["a"]
+
+
 def test_the_classifier_learns_from_a_part_of_the_text(spark):
     """Half of the made-up documents hold one shouted passage; only held-out ones are judged."""
     rnd = random.Random(4)
