@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homesift.llm.common import free_name, read_table
@@ -22,6 +22,8 @@ from homesift.llm.word_hashes import slices, text_buffers, window_sums
 PASSAGE_WORDS = 64
 HASHED = 64
 TRAINING_TEXTS = 6_000
+TRAINING_BYTES = 64 << 20
+LONGEST_TRAINING_TEXT = 4 << 20
 HIDDEN = 16
 EPOCHS = 60
 SEED = 7
@@ -55,17 +57,20 @@ def encode_passages(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         size = np.maximum(np.bincount(passage, minlength=n), 1)[:, None]
         features = np.zeros((n, N_FEATURES), np.float32)
 
-        # Characters are shared out evenly over the passages of their text.
-        body = data[offsets[first]:offsets[last]]
-        text_of_byte = np.repeat(np.arange(last - first), np.diff(offsets[first:last + 1]))
-        classes = np.bincount(text_of_byte * N_CLASSES + _CLASS_OF[body], minlength=(last - first) * N_CLASSES)
-        classes = classes.reshape(-1, N_CLASSES)
-        total = np.maximum(classes.sum(axis=1, keepdims=True), 1)
-        features[:, :N_CLASSES] = (classes / total)[text_of - first]
-        features[:, N_CLASSES] = (total[:, 0] / np.maximum(counts, 1))[text_of - first].clip(0, 40) / 10
+        # A passage reaches from its first word to that of the next one; the first and last also hold the text's margins.
+        low, high = offsets[first], offsets[last]
+        begins = np.append(offsets[first:last][text_of - first] - low, high - low)
+        later = np.flatnonzero(np.arange(n) > begin[text_of - first])
+        begins[later] = words.starts[(words.ends - counts)[text_of[later] - first] + (later - begin[text_of[later] - first]) * PASSAGE_WORDS]
+        lengths = np.diff(begins)
+        passage_of_byte = np.repeat(np.arange(n), lengths)
+        classes = np.bincount(passage_of_byte * N_CLASSES + _CLASS_OF[data[low:high]], minlength=n * N_CLASSES)
+        features[:, :N_CLASSES] = classes.reshape(n, N_CLASSES) / np.maximum(lengths, 1)[:, None]
+        features[:, N_CLASSES] = (lengths / size[:, 0]).clip(0, 40) / 10
 
         if len(passage):
-            pairs = window_sums(words.hashes, 2)
+            # The last word of a passage stands alone.
+            pairs = np.where(np.diff(passage, append=-1) == 0, window_sums(words.hashes, 2), words.hashes)
             for column, values in ((1, words.hashes), (2, pairs)):
                 keys = _distinct_per_passage(passage, values)
                 features[:, N_CLASSES + column] = 1 - np.bincount(keys, minlength=n) / size[:, 0]
@@ -153,35 +158,40 @@ class AttentionModel:
         }
 
 
-def train(labelled: DataFrame, text: str = "text", good: str = "good", sample: int = TRAINING_TEXTS) -> AttentionModel:
+def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", good: str = "good",
+          sample: int = TRAINING_TEXTS, sample_bytes: int = TRAINING_BYTES, longest: int = LONGEST_TRAINING_TEXT) -> AttentionModel:
     """Fit on at most ``sample`` labelled texts, half of each label where there are enough.
 
-    The sample is the labelled texts with the smallest hashes, each distinct text once, so it is
-    the same on every run. Texts are encoded in Spark; only their passages reach the driver, and of
-    a long text 32 passages spread over its whole length. With no labels at all, every score is 0.5.
+    ``labels`` has the columns ``doc_id`` and ``good`` (0 or 1); rows with a null in either are ignored,
+    and of several labels of an id or a text the lowest counts. The sample is the labelled texts with
+    the smallest hashes, each distinct text once, so it is the same on every run. It is chosen from ids,
+    hashes and sizes alone; only the chosen texts are then encoded, with all their passages, and only
+    those encodings reach the driver. To bound them, a sample ends at ``sample_bytes`` and leaves out
+    texts of over ``longest`` bytes. With no labels at all, every score is 0.5.
     """
     model = AttentionModel()
-    rows = labelled.where(F.col(good).isNotNull()).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(good).cast("int").alias("good")).withColumn("copy", F.xxhash64("text"))
-    once = rows.groupBy("copy").agg(F.min("good").alias("good"))
-    chosen = None
-    for label in (0, 1):
-        part = once.where(F.col("good") == label).orderBy("copy").limit(sample // 2)
-        chosen = part if chosen is None else chosen.unionAll(part)
-    texts = rows.drop("good").join(F.broadcast(chosen), "copy").dropDuplicates(["copy"])
+    own = F.coalesce(F.col(text), F.lit(""))
+    texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(own).alias("copy"), own.alias("text"))
+    known = labels.dropna(subset=[doc_id, good]).groupBy(F.col(doc_id).alias("id")).agg(F.min(good).cast("int").alias("good"))
+    once = (texts.select("id", "copy", F.octet_length("text").alias("size")).where(F.col("size") <= longest).join(known, "id")
+            .groupBy("copy").agg(F.min("good").alias("good"), F.min("id").alias("id"), F.max("size").alias("size")))
+    before = Window.partitionBy("good").orderBy("copy").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Each label has at most half the sample left here, so the window sorts a few thousand short rows.
+    halves = [once.where(F.col("good") == label).orderBy("copy").limit(sample // 2) for label in (0, 1)]
+    chosen = halves[0].unionAll(halves[1]).withColumn("sum", F.sum("size").over(before)).where(F.col("sum") <= sample_bytes // 2)
+    picked = texts.join(F.broadcast(chosen.select("id", "copy", "good")), ["id", "copy"]).select("copy", "good", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch["good"].to_numpy()
             for features, text_of in encode_passages(batch["text"]):
-                cuts = np.flatnonzero(np.diff(text_of)) + 1
-                parts = [p[np.linspace(0, len(p) - 1, min(len(p), 32)).astype(int)] for p in np.split(features, cuts)]
-                numbers = text_of[np.concatenate([[0], cuts])] if len(text_of) else []
-                yield pa.record_batch([pa.array([int(labels[i]) for i in numbers], pa.int32()),
-                                       pa.array([p.tobytes() for p in parts], pa.binary())], names=["good", "passages"])
-
-    found = sorted((r["good"], bytes(r["passages"])) for r in texts.select("text", "good").mapInArrow(
-        encode, "good int, passages binary").toLocalIterator())
+                cuts = np.flatnonzero(np.diff(text_of, prepend=-1))
+                rows = batch.select(["copy", "good"]).take(pa.array(text_of[cuts]))
+                yield rows.append_column("passages", pa.array([p.tobytes() for p in np.split(features, cuts[1:])], pa.binary()))
+
+    # A repeated row gives its text again; one is enough.
+    encoded = {r["copy"]: (r["good"], bytes(r["passages"])) for r in picked.mapInArrow(
+        encode, "copy long, good int, passages binary").toLocalIterator()}
+    found = [encoded[copy] for copy in sorted(encoded)]
     if not found:
         model.weights["score"] = np.zeros(HIDDEN)
         return model
@@ -206,7 +216,8 @@ def score_texts(docs: DataFrame, model: AttentionModel, text: str = "text") -> t
             first = text_of[0]
             n = text_of[-1] - first + 1
             scores[first:first + n] = shared.value.predict(features, text_of - first, n)
-        return pd.Series(scores)
+        # Matrix products differ in the last digits with a text's place in its batch.
+        return pd.Series(scores.round(9))
 
     return docs.withColumn(place, F.coalesce(F.col(text), F.lit(""))).withColumn(out, scored(F.col(place))).drop(place), out
 
@@ -219,8 +230,8 @@ def held_out(doc_id: Column) -> Column:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, and whether it was held out from training."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    model = train(docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    model = train(docs.where(~held_out(F.col("doc_id"))), labels)
     scored, score = score_texts(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col(score).alias("score"),
                          (F.col(score) >= 0.5).cast("int").alias("predicted"))

@@ -56,10 +56,14 @@ class _Powers:
 
 @dataclass
 class Words:
-    """Word hashes of several texts in a row; text ``i`` has words ``ends[i - 1]`` to ``ends[i]``."""
+    """Word hashes of several texts in a row; text ``i`` has words ``ends[i - 1]`` to ``ends[i]``.
+
+    ``starts`` has the byte at which each word starts, where the words come from one slice.
+    """
 
     hashes: np.ndarray
     ends: np.ndarray
+    starts: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -86,7 +90,7 @@ def _hash_bytes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, space:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[:-1], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
-    return Words(hashes, np.searchsorted(begin, offsets[1:], side="left"))
+    return Words(hashes, np.searchsorted(begin, offsets[1:], side="left"), begin)
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -208,13 +208,39 @@ def test_the_classifier_learns_from_a_part_of_the_text(spark):
 
     rows = [(i, text(i % 2 == 0), i % 2) for i in range(300)] + [(300, None, None), (301, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, good int")
-    model = quality_classifier.train(docs.where("doc_id < 200"))
+    model = quality_classifier.train(docs.where("doc_id < 200").unionAll(docs.where("doc_id < 20")), docs.select("doc_id", "good"))
     scored, name = quality_classifier.score_texts(docs, model)
     score = {r["doc_id"]: r[name] for r in scored.collect()}
     assert np.mean([(score[i] >= 0.5) == (i % 2 == 1) for i in range(200, 300)]) >= 0.95
     assert score[300] == score[301] and 0 <= score[300] <= 1
 
 
+def test_a_passage_is_encoded_by_its_own_words_alone():
+    rnd = random.Random(3)
+    words = [rnd.choice(["sea ", "é|#$ ", "TREE\n\n", "x ", "1234, "]) for _ in range(64 * 3 + 5)]
+    passages = ["".join(words[at:at + 64]) for at in range(0, len(words), 64)]
+    texts = pa.array(["some words", "".join(words), None, " ", passages[2]])
+    (features, text_of), = quality_classifier.encode_passages(texts)
+    assert text_of.tolist() == [0, 1, 1, 1, 1, 2, 3, 4]
+    alone = np.concatenate([f for f, _ in quality_classifier.encode_passages(pa.array(passages))])
+    np.testing.assert_array_equal(features[1:5], alone)
+    np.testing.assert_array_equal(features[7], alone[2])
+
+
+def test_training_uses_no_more_than_its_bounds(spark, monkeypatch):
+    """Each made-up text has its own number of passages, so the fitted ones can be told from their sizes."""
+    rows = [(i, "w " * (64 * (i + 1)), i % 2) for i in range(12)]
+    docs, seen = spark.createDataFrame(rows, "doc_id long, text string, good int"), []
+    monkeypatch.setattr(quality_classifier.AttentionModel, "fit", lambda self, features, bag, good: seen.append((np.bincount(bag).tolist(), len(good))))
+    labels = docs.select("doc_id", "good").unionAll(spark.createDataFrame([(None, 1), (3, None)], "doc_id long, good int"))
+    quality_classifier.train(docs, labels)
+    quality_classifier.train(docs, labels, sample=4)
+    quality_classifier.train(docs, labels, longest=128 * 5)
+    quality_classifier.train(docs, labels, sample_bytes=128 * 20)
+    assert sorted(seen[0][0]) == list(range(1, 13)) and seen[1][1] == 4
+    assert sorted(seen[2][0]) == [1, 2, 3, 4, 5] and sum(seen[3][0]) <= 20
+
+
 def test_slopes_of_the_attention_model_match_differences():
     rnd = np.random.default_rng(0)
     model = quality_classifier.AttentionModel()
