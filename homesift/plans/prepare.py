@@ -83,6 +83,12 @@ def prepared(spark: SparkSession, tables_dir: str, refresh: bool = False) -> Dat
     return save_once(spark, folder, lambda: prepare(extract.saved_extract(spark, tables_dir)), refresh)
 
 
+def dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared rows with the ``transactiondate`` of their sale, which the cleaning drops."""
+    dates = extract.saved_extract(spark, tables_dir).select("sale_id", "transactiondate").distinct()
+    return prepared(spark, tables_dir).join(dates, "sale_id")
+
+
 # Jobs -------------------------------------------------------------------------------------
 
 
