@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,7 +68,7 @@ def nearest(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Colu
     return F.when(complete, (F.array_position(d, F.array_min(d)) - F.lit(1)).cast("int"))
 
 
-def _sq_dist(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def sq_dist(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     # Feature by feature: several times as fast as one sum over a short last axis.
     out = np.zeros((len(x), len(centers)))
     for j in range(x.shape[1]):
@@ -123,7 +124,7 @@ def _spread_start(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator
             centers.append(centers[0])
             continue
         draws = rng.choice(len(x), size=2 + int(math.log(k)), p=cost / cost.sum())
-        left = np.minimum(nearest_sq, _sq_dist(x[draws], x))
+        left = np.minimum(nearest_sq, sq_dist(x[draws], x))
         best = int((left @ w).argmin())
         centers.append(x[draws[best]])
         nearest_sq = left[best]
@@ -134,14 +135,14 @@ def _settle(x: np.ndarray, w: np.ndarray, centers: np.ndarray, max_iter: int) ->
     """Lloyd rounds on the summary; the cost and the centres."""
     wx, last = w[:, None] * x, None
     for _ in range(max_iter):
-        member = _sq_dist(x, centers).argmin(axis=1)
+        member = sq_dist(x, centers).argmin(axis=1)
         if last is not None and (member == last).all():
             break
         last = member
         mass = np.bincount(member, weights=w, minlength=len(centers))
         sums = np.stack([np.bincount(member, weights=wx[:, j], minlength=len(centers)) for j in range(x.shape[1])], axis=1)
         centers = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-300)[:, None], centers)
-    return float(_sq_dist(x, centers).min(axis=1) @ w), centers
+    return float(sq_dist(x, centers).min(axis=1) @ w), centers
 
 
 def _improve(x: np.ndarray, w: np.ndarray, centers: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -150,7 +151,7 @@ def _improve(x: np.ndarray, w: np.ndarray, centers: np.ndarray, rng: np.random.G
     for swap in range(SWAPS):
         other = centers.copy()
         for _ in range(1 + swap % 2):
-            weight = w * _sq_dist(x, other).min(axis=1)
+            weight = w * sq_dist(x, other).min(axis=1)
             if weight.sum() <= 0:
                 break
             other[rng.integers(len(centers))] = x[rng.choice(len(x), p=weight / weight.sum())]
@@ -160,29 +161,43 @@ def _improve(x: np.ndarray, w: np.ndarray, centers: np.ndarray, rng: np.random.G
     return _settle(x, w, centers, 100)[1]
 
 
-def _seed_centers(points: DataFrame, features: list[str], ks: Sequence[int], starts: int, seed: int) -> list[tuple[int, list]]:
-    """``(k, centres)`` of ``starts`` starts for each k, improved on the summary by one task per start."""
-    x, w = summarise(points, features)
-    wanted = [k for k in ks for _ in range(starts)]
+def _search_starts(spark, summaries: Sequence[tuple[np.ndarray, np.ndarray]], wanted: Sequence[tuple[int, int]], seed: int) -> list[tuple[int, list]]:
+    """``(place in wanted, centres)`` of starts improved on their summary, by one task per start.
 
+    ``wanted`` holds (summary, k) per start. Starts that came out at the same centres would give the same
+    fit, so each distinct one is kept once.
+    """
     def search(batches):
         for pdf in batches:
             found = []
             for fid in pdf["id"]:
-                rng = np.random.default_rng([seed, fid])
-                found.append(_improve(x, w, _spread_start(x, w, wanted[fid], rng), rng).tolist())
+                (x, w), rng = summaries[wanted[fid][0]], np.random.default_rng([seed, fid])
+                found.append(_improve(x, w, _spread_start(x, w, wanted[fid][1], rng), rng).tolist())
             yield pd.DataFrame({"fid": pdf["id"], "centers": found})
 
-    spark = points.sparkSession
     rows = spark.range(0, len(wanted), 1, len(wanted)).mapInPandas(search, "fid long, centers array<array<double>>").collect()
-    return [(wanted[r.fid], [list(c) for c in r.centers]) for r in sorted(rows, key=lambda r: r.fid)]
+    distinct = {}
+    for r in sorted(rows, key=lambda r: r.fid):
+        centers = [list(c) for c in r.centers]
+        same = (wanted[r.fid], tuple(sorted(tuple(float(f"{v:.9g}") for v in c) for c in centers)))
+        distinct.setdefault(same, (r.fid, centers))
+    return list(distinct.values())
+
+
+@dataclass(frozen=True)
+class View:
+    """The rows of shared points that a fit sees, those with ``__from`` below ``until``, and their min-max scaling."""
 
+    until: int
+    low: tuple[float, ...]
+    divisor: tuple[float, ...]
 
-def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[list[float]]]) -> list:
+
+def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[list[float]]], views: dict[int, View] | None = None) -> list:
     """Per-(fit, cluster) weight, coordinate sums, the fit's cost and its farthest point, in one job.
 
     Each task folds all of its batches into one partial row per (fit, cluster), and a grouped
-    aggregation combines them.
+    aggregation combines them. With ``views``, each fit sees its own part and scale of the points.
     """
     arrays = {fid: np.array(c, dtype=float) for fid, c in centers.items()}
     dims = len(features)
@@ -191,19 +206,24 @@ def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[
     def partial(batches):
         acc = {fid: (np.zeros(len(cur)), np.zeros((dims, len(cur))), 0.0, (-1.0, [0.0] * dims)) for fid, cur in arrays.items()}
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            w = pdf["__w"].to_numpy(dtype=float)
+            every = pdf[features].to_numpy(dtype=float), pdf["__w"].to_numpy(dtype=float)
+            seen = {None: every}
+            for view in set((views or {}).values()):
+                own = (pdf["__from"] < view.until).to_numpy()
+                seen[view] = (every[0][own] - view.low) / view.divisor, every[1][own]
             for fid, cur in arrays.items():
-                d = _sq_dist(x, cur)
+                x, w = seen[views[fid] if views else None]
+                if not len(x):
+                    continue
+                d = sq_dist(x, cur)
                 a = d.argmin(axis=1)
                 k = len(cur)
                 wsum, sums, cost, far = acc[fid]
                 least = d.min(axis=1)
                 wsum = wsum + np.bincount(a, weights=w, minlength=k)
                 sums = sums + np.array([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(dims)])
-                if len(x):
-                    i = int(least.argmax())
-                    far = max(far, (float(least[i]), x[i].tolist()))
+                i = int(least.argmax())
+                far = max(far, (float(least[i]), x[i].tolist()))
                 acc[fid] = (wsum, sums, cost + float((least * w).sum()), far)
         out = []
         for fid, (wsum, sums, cost, (dist, point)) in acc.items():
@@ -223,7 +243,8 @@ def _round_sums(points: DataFrame, features: list[str], centers: dict[int, list[
     )
 
 
-def _lloyd(points: DataFrame, features: list[str], centers: dict[int, list[list[float]]], max_iter: int, tol: float):
+def _lloyd(points: DataFrame, features: list[str], centers: dict[int, list[list[float]]], max_iter: int, tol: float,
+           views: dict[int, View] | None = None):
     """Lloyd rounds until no centre of any fit moves; returns centres and each fit's cost.
 
     A cluster that lost all members takes the point farthest from its centre, one cluster a round.
@@ -233,7 +254,7 @@ def _lloyd(points: DataFrame, features: list[str], centers: dict[int, list[list[
     for _ in range(max_iter + 1):
         if not active:
             break
-        rows = _round_sums(points, features, {fid: centers[fid] for fid in active})
+        rows = _round_sums(points, features, {fid: centers[fid] for fid in active}, views)
         moved = {fid: [list(c) for c in centers[fid]] for fid in active}
         refilled = set()
         for r in sorted(rows, key=lambda r: (r.fid, r.c)):
@@ -255,7 +276,7 @@ def _lloyd(points: DataFrame, features: list[str], centers: dict[int, list[list[
             else:
                 centers[fid] = moved[fid]
     if active:
-        for r in _round_sums(points, features, {fid: centers[fid] for fid in active}):
+        for r in _round_sums(points, features, {fid: centers[fid] for fid in active}, views):
             if r.c == 0:
                 costs[r.fid] = float(r.cost)
     return centers, costs
@@ -277,15 +298,53 @@ def fit_kmeans_many(
     features = list(features)
     points = weighted_points(df, features, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        found = _seed_centers(points, features, ks, starts, seed)
-        fits = {fid: k for fid, (k, _) in enumerate(found)}
-        centers = {fid: start for fid, (_, start) in enumerate(found)}
+        wanted = [(0, k) for k in ks for _ in range(starts)]
+        centers = dict(_search_starts(points.sparkSession, [summarise(points, features)], wanted, seed))
         centers, costs = _lloyd(points, features, centers, max_iter, tol)
-        best: dict[int, KMeansFit] = {}
-        for fid, k in fits.items():
-            if k not in best or costs[fid] < best[k].cost:
-                best[k] = KMeansFit(features, centers[fid], costs[fid])
-        return best
+        return _cheapest(features, {fid: wanted[fid][1] for fid in centers}, centers, costs)
+    finally:
+        points.unpersist()
+
+
+def _cheapest(features: list[str], purpose: dict, centers: dict, costs: dict) -> dict:
+    """The fit with the lowest cost for each value of ``purpose``."""
+    best = {}
+    for fid, key in purpose.items():
+        if key not in best or costs[fid] < best[key].cost:
+            best[key] = KMeansFit(features, centers[fid], costs[fid])
+    return best
+
+
+def fit_kmeans_until(
+    df: DataFrame,
+    features: Sequence[str],
+    k: int,
+    period: str,
+    views: Sequence[View],
+    starts: int = 10,
+    max_iter: int = 300,
+    seed: int = 77,
+    tol: float = 1e-9,
+) -> dict[int, KMeansFit]:
+    """One fit per view, each to the rows whose ``period`` (a whole number) is below its ``until``.
+
+    All fits advance together over one table of points with their weight per period, so a history
+    that grows month by month is grouped once, not once per month. Centres are in scaled units. Rows of
+    later periods have no influence on a fit, not even on its random draws.
+    """
+    features = list(features)
+    points = weighted_points(df.withColumn("__from", F.col(period)), [*features, "__from"], seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        def summary(view: View) -> tuple[np.ndarray, np.ndarray]:
+            scaled = {c: (F.col(c) - F.lit(low)) / F.lit(by) for c, low, by in zip(features, view.low, view.divisor)}
+            return summarise(points.where(F.col("__from") < view.until).withColumns(scaled), features)
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            summaries = list(pool.map(summary, views))
+        wanted = [(i, k) for i in range(len(views)) for _ in range(starts)]
+        centers = dict(_search_starts(points.sparkSession, summaries, wanted, seed))
+        centers, costs = _lloyd(points, features, centers, max_iter, tol, {fid: views[wanted[fid][0]] for fid in centers})
+        return _cheapest(features, {fid: views[wanted[fid][0]].until for fid in centers}, centers, costs)
     finally:
         points.unpersist()
 

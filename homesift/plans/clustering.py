@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homesift import preset
-from homesift.operators import kmeans as km
+from homesift.operators import fits as fit_tables
 from homesift.operators import stats
+from homesift.operators import kmeans as km
 from homesift.plans.samples import scale, split, train_of
 from homesift.session import save_once, stage_folder
 
@@ -24,15 +25,18 @@ SWEEP_KS = range(3, 9)
 ELBOW_KS = range(2, 11)
 
 
+def cluster_names(fit: km.KMeansFit, naming: str) -> list[str]:
+    """The name of each centre by the segmentation's naming rule."""
+    if naming == "size":
+        return km.size_names(fit, preset.SIZE_NAMES)
+    if naming == "index":
+        return km.size_names(fit, [str(i) for i in range(len(fit.centers))])
+    return km.compass_names(fit)
+
+
 def _fit_named(train: DataFrame, features: list[str], k: int, naming: str) -> tuple[km.KMeansFit, list[str]]:
     fit = km.fit_kmeans(train, features, k, starts=preset.KMEANS_STARTS, max_iter=preset.KMEANS_MAX_ITER)
-    if naming == "size":
-        names = km.size_names(fit, preset.SIZE_NAMES)
-    elif naming == "index":
-        names = km.size_names(fit, [str(i) for i in range(k)])
-    else:
-        names = km.compass_names(fit)
-    return fit, names
+    return fit, cluster_names(fit, naming)
 
 
 def fit_segmentations(train: DataFrame, specs=preset.CLUSTER_SPECS) -> dict[str, tuple[km.KMeansFit, list[str]]]:
@@ -46,19 +50,35 @@ def fit_segmentations(train: DataFrame, specs=preset.CLUSTER_SPECS) -> dict[str,
         return {label: future.result() for label, future in futures.items()}
 
 
-def label_samples(scaled: DataFrame, specs=preset.CLUSTER_SPECS) -> DataFrame:
+def fit_labels(scaled: DataFrame, specs=preset.CLUSTER_SPECS) -> dict[str, tuple[km.KMeansFit, list[str]]]:
+    """The named segmentations of the train rows of ``scaled``."""
     train = train_of(scaled).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = fit_segmentations(train, specs)
+        return fit_segmentations(train, specs)
     finally:
         train.unpersist()
+
+
+def add_labels(scaled: DataFrame, fits: dict[str, tuple[km.KMeansFit, list[str]]]) -> DataFrame:
+    """The name of the nearest centroid per segmentation; null where one of its inputs is null."""
     return scaled.withColumns({label: km.label_expr(fit, names) for label, (fit, names) in fits.items()})
 
 
+def label_samples(scaled: DataFrame, specs=preset.CLUSTER_SPECS) -> DataFrame:
+    return add_labels(scaled, fit_labels(scaled, specs))
+
+
+def saved_labels(spark: SparkSession, tables_dir: str) -> dict[str, tuple[km.KMeansFit, list[str]]]:
+    """The four segmentations, fitted once per input and code version and then read back."""
+    folder = stage_folder(spark, tables_dir, "segmentations")
+    build = lambda: fit_tables.segmentation_rows(spark, fit_labels(scale(split(spark, tables_dir))))
+    return fit_tables.read_segmentations(save_once(spark, folder, build))
+
+
 def clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled samples with the four cluster labels, saved once per input and code version."""
     folder = stage_folder(spark, tables_dir, "clustered")
-    return save_once(spark, folder, lambda: label_samples(scale(split(spark, tables_dir))))
+    return save_once(spark, folder, lambda: add_labels(scale(split(spark, tables_dir)), saved_labels(spark, tables_dir)))
 
 
 def centroid_table(labelled_train: DataFrame, specs=preset.CLUSTER_SPECS) -> DataFrame:
