@@ -27,8 +27,8 @@ def _sql(name: str) -> str:
         return handle.read()
 
 
-def tidy(raw: DataFrame) -> DataFrame:
-    """Structural cleaning of the extract; ``record_id`` and ``sale_id`` ride along as the key."""
+def clean_columns(raw: DataFrame) -> DataFrame:
+    """The extract with its cleaned columns, before any row is merged or dropped as incomplete."""
     keyed = raw.withColumnRenamed("id", "record_id")
     dropped_ids = [c for c in rel.id_columns(raw.columns) if c != "id"]
     df = keyed.drop(*dropped_ids)
@@ -38,9 +38,16 @@ def tidy(raw: DataFrame) -> DataFrame:
         df,
         {**{c: 0.0 for c in preset.ZERO_FILL_COLUMNS}, **{c: "0" for c in preset.ZERO_FILL_TEXT_COLUMNS}},
     )
-    df = clean.drop_sparse_columns(df, preset.MAX_NULL_SHARE, keep=preset.KEY)
-    df = clean.drop_duplicate_rows(df, preset.KEY)
-    df = clean.drop_null_rows(df, [c for c in df.columns if c not in preset.KEY])
+    return clean.drop_sparse_columns(df, preset.MAX_NULL_SHARE, keep=preset.KEY)
+
+
+def complete_rows(cleaned: DataFrame) -> DataFrame:
+    return clean.drop_null_rows(cleaned, [c for c in cleaned.columns if c not in preset.KEY])
+
+
+def tidy(raw: DataFrame) -> DataFrame:
+    """Structural cleaning of the extract; ``record_id`` and ``sale_id`` ride along as the key."""
+    df = complete_rows(clean.drop_duplicate_rows(clean_columns(raw), preset.KEY))
     return df.select(*preset.KEY, *[c for c in df.columns if c not in preset.KEY])
 
 
