@@ -1,34 +1,28 @@
-"""Streaming ingest of recorded sales and incremental upkeep of the latest sales and the extract.
+"""Recorded sales as a stream: a clean sales table, and tables that follow from it kept current.
 
 * ``start_ingest`` reads arriving sale files with the declared schema, quarantines rows that
-  miss a required value (with the first failing reason), drops re-sent ids with Structured
-  Streaming's deduplication state, and appends each sale once to a Parquet sales table. The
-  file sink and the checkpoint make the output exactly-once across stops and restarts.
-* ``start_upserts`` keeps two tables current from the same validated, deduplicated stream:
-  each parcel's sales on its latest date, and the extract rows of each parcel. Both are
-  change logs: every micro-batch writes, for the parcels it touched, their complete new rows
-  (or a tombstone when the parcel left the extract) under ``batch=<id>``. Reading a table keeps,
-  per parcel, the rows of its newest batch. A replayed batch writes a fresh attempt of the same
-  batch id, and readers take only the newest committed attempt, so replays never duplicate.
-  Every ``compact_every`` batches the current rows are also written as ``snapshot=<id>``; readers
-  start from the newest committed snapshot and read only the batches after it, so the cost of
-  a micro-batch grows with the number of parcels, not with the length of the stream.
-
-The deduplication state grows with the number of distinct sale ids; on a cluster the RocksDB
-state store keeps it off the JVM heap.
+  miss a required value (with the first failing reason) and appends each sale once to a table.
+* ``start_latest`` keeps each parcel's sales on its latest date, ``start_extract`` the home-sales extract,
+  and ``start_monitor`` monthly errors of saved predictions on new sales.
+
+What has been seen stays in Spark's own streaming state: the sales of each parcel and date, or the sums
+of each month. Every batch appends the groups that it changed to a Parquet table, with the batch's number,
+and a reader takes each group's newest row. A batch that is replayed after a stop appends the same rows again,
+which changes nothing. State grows with the number of sales, as late ones must still be told from
+repeats; on a cluster the RocksDB state store keeps it off the JVM heap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from homesift import schemas
+from homesift import preset, schemas
 from homesift.plans import extract as ex
-from homesift.session import SUCCESS_MARKER, hadoop_fs, new_attempt
 
 REASONS = [("logerror", "null logerror"), ("transactiondate", "null transactiondate"), ("parcelid", "null parcelid")]
+SALE_FIELDS = ["id", "logerror", "loaded_at"]
 
 
 def sale_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,7 +32,7 @@ def sale_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def invalid_reason():
+def invalid_reason() -> Column:
     expr = None
     for column, reason in REASONS:
         cond = F.col(column).isNull()
@@ -51,151 +45,88 @@ def valid_sales(stream: DataFrame) -> DataFrame:
     return stream.where(invalid_reason().isNull()).dropDuplicates(["id"])
 
 
-def start_ingest(spark: SparkSession, source: str, sales_path: str, quarantine_path: str, checkpoint: str):
+def start_ingest(spark: SparkSession, source: str, sales_path: str, quarantine_path: str, checkpoint: str) -> list[StreamingQuery]:
     """Start the ingest queries; they process every file present and then stop."""
     stream = sale_stream(spark, source)
     bad = stream.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
-    q1 = (
-        bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True).start(quarantine_path)
-    )
-    q2 = (
-        valid_sales(stream).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/sales")
-        .trigger(availableNow=True).start(sales_path)
-    )
-    return [q1, q2]
-
-
-def _newest_attempts(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
-    """``(id, folder)`` of the newest committed attempt under each ``<prefix><id>`` folder."""
-    fs, root = hadoop_fs(spark, path)
-    found = []
-    if not fs.exists(root):
-        return found
-    for entry in fs.listStatus(root):
-        name = entry.getPath().getName()
-        if not (entry.isDirectory() and name.startswith(prefix)):
-            continue
-        best, stamp = None, -1
-        for attempt in fs.listStatus(entry.getPath()):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt.getPath(), SUCCESS_MARKER)
-            if attempt.isDirectory() and fs.exists(marker):
-                t = fs.getFileStatus(marker).getModificationTime()
-                if t > stamp:
-                    best, stamp = attempt.getPath().toString(), t
-        if best:
-            found.append((int(name[len(prefix):]), best))
-    return found
-
-
-def read_change_log(spark: SparkSession, path: str, schema, batch_id: int | None = None, own: bool = False) -> DataFrame:
-    """The newest committed snapshot and the batches after it, tagged with their batch ids.
-
-    With a ``batch_id``, the log as that batch found it: only earlier snapshots and batches count,
-    and its own rows if ``own``. A replayed batch thus never builds on what it wrote before.
-    """
-    full = T.StructType(list(schema.fields)).add("__deleted", "boolean").add("__batch", "long")
-    snapshots = [s for s in _newest_attempts(spark, path, "snapshot=") if batch_id is None or s[0] < batch_id]
-    base = max(snapshots) if snapshots else None
-    folders = [(b, p) for b, p in _newest_attempts(spark, path, "batch=") if (base is None or b > base[0])
-               and (batch_id is None or b < batch_id or (own and b == batch_id))]
-    if base is not None:
-        folders.append(base)
-    if not folders:
-        return spark.createDataFrame([], full)
-    frames = [spark.read.schema(full).parquet(p).withColumn("__batch", F.lit(b).cast("long")) for b, p in folders]
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.unionByName(other)
-    return out
-
-
-def compact(spark: SparkSession, path: str, schema, batch_id: int, key: str = "parcelid") -> None:
-    """Write the current rows as of ``batch_id`` as a snapshot that later reads start from."""
-    current = resolve(read_change_log(spark, path, schema, batch_id, own=True), key).select(*schema.fieldNames())
-    current.withColumn("__deleted", F.lit(False)).write.mode("errorifexists").parquet(
-        new_attempt(f"{path}/snapshot={batch_id}")
-    )
-
-
-def resolve(log: DataFrame, key: str = "parcelid") -> DataFrame:
-    """Current rows: per key, the rows of its newest batch, without tombstones."""
-    newest = log.groupBy(key).agg(F.max("__batch").alias("__newest"))
-    current = log.join(newest, key).where(F.col("__batch") == F.col("__newest"))
-    return current.where(~F.col("__deleted")).drop("__deleted", "__batch", "__newest")
-
-
-def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    rows.write.mode("errorifexists").parquet(new_attempt(f"{path}/batch={batch_id}"))
-
-
-def upsert_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    latest_path: str,
-    extract_path: str | None,
-    tables_dir: str | None,
-    compact_every: int = 20,
-) -> None:
-    """Fold one micro-batch of valid, new sales into the latest-sales and extract logs."""
-    batch = batch.select(*schemas.PARCEL_TXNS.fieldNames()).persist()
-    try:
-        touched = batch.select("parcelid").distinct()
-        current = resolve(read_change_log(spark, latest_path, schemas.PARCEL_TXNS, batch_id))
-        candidates = current.join(touched, "parcelid", "left_semi").unionByName(batch)
-        latest = ex.latest_sales(candidates).select(*schemas.PARCEL_TXNS.fieldNames())
-        _write_batch(latest.withColumn("__deleted", F.lit(False)), latest_path, batch_id)
-        if extract_path and tables_dir:
-            from homesift.sources import tables
-
-            parcels = tables.read_parcels(spark, tables_dir).join(touched, "parcelid", "left_semi")
-            rows = ex.build_extract(parcels, latest, ex.lookup_specs(spark, tables_dir))
-            gone = touched.join(rows.select("parcelid").distinct(), "parcelid", "left_anti")
-            tombstones = gone.select(
-                *[F.col("parcelid") if c == "parcelid" else F.lit(None).cast(schemas.EXTRACT[c].dataType).alias(c)
-                  for c in schemas.EXTRACT_COLUMNS],
-                F.lit(True).alias("__deleted"),
-            )
-            out = rows.withColumn("__deleted", F.lit(False)).unionByName(tombstones)
-            _write_batch(out, extract_path, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(spark, latest_path, schemas.PARCEL_TXNS, batch_id)
-            if extract_path and tables_dir:
-                compact(spark, extract_path, schemas.EXTRACT, batch_id)
-    finally:
-        batch.unpersist()
-
-
-def start_upserts(
-    spark: SparkSession,
-    source: str,
-    latest_path: str,
-    checkpoint: str,
-    extract_path: str | None = None,
-    tables_dir: str | None = None,
-    files_per_batch: int | None = None,
-    compact_every: int = 20,
-):
-    """Start the upsert query; it processes every file present and then stops."""
-    valid = valid_sales(sale_stream(spark, source, files_per_batch))
-    return (
-        valid.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: upsert_batch(
-            spark, df, bid, latest_path, extract_path, tables_dir, compact_every))
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def read_latest(spark: SparkSession, latest_path: str) -> DataFrame:
-    return resolve(read_change_log(spark, latest_path, schemas.PARCEL_TXNS)).select(*schemas.PARCEL_TXNS.fieldNames())
-
-
-def read_extract(spark: SparkSession, extract_path: str) -> DataFrame:
-    return resolve(read_change_log(spark, extract_path, schemas.EXTRACT)).select(*schemas.EXTRACT_COLUMNS)
+    return [rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start(path)
+            for rows, name, path in ((bad, "quarantine", quarantine_path), (valid_sales(stream), "sales", sales_path))]
 
 
 def read_sales(spark: SparkSession, sales_path: str) -> DataFrame:
     return spark.read.schema(schemas.PARCEL_TXNS).parquet(sales_path)
 
+
+def _start(changes: DataFrame, path: str, checkpoint: str, derive=lambda rows: rows) -> StreamingQuery:
+    """Append what each batch changed to the table at ``path``; ``derive`` turns it into the rows to keep."""
+    def write(rows: DataFrame, batch: int) -> None:
+        derive(rows).withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(path)
+
+    return (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def _sales_by_date(stream: DataFrame) -> DataFrame:
+    """The distinct valid sales of each parcel and date; a repeated sale falls together with the first."""
+    return stream.where(invalid_reason().isNull()).groupBy("parcelid", "transactiondate").agg(
+        F.collect_set(F.struct(*SALE_FIELDS)).alias("sales"))
+
+
+def _latest(changes: DataFrame, value: str) -> DataFrame:
+    """Each parcel's newest ``value`` of its latest date; earlier dates never count, however late they arrive."""
+    return changes.groupBy("parcelid").agg(F.max_by(value, F.struct("transactiondate", "batch")).alias(value),
+                                           F.max("transactiondate").alias("transactiondate"))
+
+
+def start_latest(spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep each parcel's sales on its latest date; processes every file present and then stops."""
+    return _start(_sales_by_date(sale_stream(spark, source, files_per_batch)), path, checkpoint)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    return _latest(spark.read.parquet(path), "sales").select("parcelid", "transactiondate", F.inline("sales")).select(
+        *schemas.PARCEL_TXNS.fieldNames())
+
+
+def start_extract(spark: SparkSession, source: str, parcels: DataFrame, lookups: dict, path: str, checkpoint: str,
+                  files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the extract rows of each parcel; processes every file present and then stops.
+
+    A parcel whose latest sale gives no row, being after the cutoff or of no suitable home, has an empty
+    list, which takes the place of its earlier rows.
+    """
+    def homes(changed: DataFrame) -> DataFrame:
+        newest = changed.groupBy("parcelid").agg(F.max("transactiondate").alias("transactiondate"))
+        sales = changed.select("parcelid", "transactiondate", F.inline("sales"))
+        rows = ex.build_extract(parcels.join(newest.select("parcelid"), "parcelid", "left_semi"), sales, lookups)
+        kept = rows.groupBy("parcelid").agg(F.collect_list(F.struct(*schemas.EXTRACT_COLUMNS)).alias("homes"))
+        return newest.join(kept, "parcelid", "left").withColumn("homes", F.coalesce("homes", F.array()))
+
+    return _start(_sales_by_date(sale_stream(spark, source, files_per_batch)), path, checkpoint, homes)
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    return _latest(spark.read.parquet(path), "homes").select(F.inline("homes")).select(*schemas.EXTRACT_COLUMNS)
+
+
+def start_monitor(spark: SparkSession, source: str, predictions: DataFrame, baseline: float, path: str, checkpoint: str,
+                  after=preset.SALE_CUTOFF, files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep monthly sums of the errors on sales after a date; processes every file present and then stops.
+
+    ``predictions`` has one row per ``parcelid`` with its ``predicted`` value; sales without one are left out. A
+    sale counts in the month it was sold in, however late it arrives.
+    """
+    y = F.col(preset.TARGET)
+    new = valid_sales(sale_stream(spark, source, files_per_batch)).where(F.col("transactiondate") > F.lit(after))
+    sums = new.join(predictions.dropna(), "parcelid").groupBy(F.trunc("transactiondate", "month").alias("month")).agg(
+        F.count("*").alias("n"), F.sum(y).alias("total"), F.sum((y - baseline) * (y - baseline)).alias("from_baseline"),
+        F.sum((y - F.col("predicted")) * (y - F.col("predicted"))).alias("from_model"))
+    return _start(sums, path, checkpoint)
+
+
+def read_monitor(spark: SparkSession, path: str) -> DataFrame:
+    """Per month the count, mean error, and root mean squared errors of the baseline and the model."""
+    sums = F.struct("n", "total", "from_baseline", "from_model")
+    newest = spark.read.parquet(path).groupBy("month").agg(F.max_by(sums, "batch").alias("s")).select("month", "s.*")
+    return newest.select("month", "n", (F.col("total") / F.col("n")).alias("mean_logerror"),
+                         F.sqrt(F.col("from_baseline") / F.col("n")).alias("baseline_rmse"), F.sqrt(F.col("from_model") / F.col("n")).alias("ols_rmse"))
