@@ -51,11 +51,11 @@ def approx_logerror_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_logerror_by_bathrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.bootstrap_mean_ci(prepared(spark, tables_dir), "bathroomcnt", preset.TARGET, preset.KEY)
+    return summaries.bootstrap_mean_ci(prepared(spark, tables_dir), "bathroomcnt", preset.TARGET)
 
 
 def mean_logerror_by_bedrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.bootstrap_mean_ci(prepared(spark, tables_dir), "bedroomcnt", preset.TARGET, preset.KEY)
+    return summaries.bootstrap_mean_ci(prepared(spark, tables_dir), "bedroomcnt", preset.TARGET)
 
 
 def county_logerror_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
