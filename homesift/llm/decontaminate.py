@@ -12,14 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesift.llm.common import free_name, read_table
+from homesift.llm.common import free_name, read_table, words_of
 from homesift.llm.word_hashes import hash_words, mix, slices, window_sums
 
 ERROR_SHARE = 0.1
-MIN_ITEM_WORDS = 8
+# Items with fewer words stand in clean documents by chance.
+TELLING_WORDS = 8
 ITEMS_PER_PASS = 20_000
 
 FOUND = "row_key long, item_id long, n_errors long, end_word long"
@@ -36,7 +37,7 @@ class ItemIndex:
         for (item_id, _), end in zip(items, words.ends.tolist(), strict=True):
             own, n = words.hashes[begin:end], end - begin
             begin = end
-            if n < MIN_ITEM_WORDS:
+            if not n:
                 continue
             budget = int(n * ERROR_SHARE)
             length = n // (budget + 1)
@@ -96,6 +97,10 @@ def _find(index: ItemIndex, hashes: np.ndarray, ends: np.ndarray, left: np.ndarr
                     continue
                 tried.add((text, item, start))
                 item_id, n, budget, symbols = index.items[item]
+                if not budget:
+                    # The only piece is the whole item.
+                    found.setdefault((text, item_id), (0, hit + n - first))
+                    continue
                 low, high = max(first, start - budget), min(last, start + n + budget)
                 errors, end = closest_end(symbols, n, hashes[low:high].tolist())
                 if errors <= budget and (errors, low + end - first) < found.get((text, item_id), (n, 0)):
@@ -108,9 +113,10 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """One row per document and item that it contains: key, ``item_id``, ``n_errors``, ``end_word``.
 
     ``n_errors`` is the edit distance in words, ``end_word`` the number of the document's words up
-    to the end of the match. A-Z is folded to lower case. Null texts count as empty. Items of
-    fewer than eight words are too common to prove a leak and are left out. Items are taken in
-    passes of a fixed number, so that the index sent to the tasks has a fixed size.
+    to the end of the match. A-Z is folded to lower case. Null texts count as empty; an item without
+    words is in no document. Items of fewer than ten words are found where they stand unchanged. Items
+    are taken in passes of a fixed number, so that the index sent to the tasks has a fixed size. Other
+    columns are ignored, and repeated rows give repeated results.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("row_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -148,7 +154,23 @@ def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that contain no benchmark item, unchanged."""
+    """The documents that contain no benchmark item, unchanged.
+
+    An item of fewer than eight words is a leak only where it is a line of its own.
+    """
+    return without_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    def plain(text: Column) -> Column:
+        return F.array_join(words_of(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")), " ")
+
     key = free_name(docs.columns, "leaking_id")
-    leaking = find_items(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias(key)).distinct()
+    short = items.select("item_id", "text").where(F.size(words_of(F.col("text"))) < TELLING_WORDS)
+    found = find_items(docs, items.join(short, ["item_id", "text"], "left_anti"))
+    if not short.isEmpty():
+        some = find_items(docs, short).join(short.withColumnRenamed("text", "item"), "item_id").join(docs.select("doc_id", "text"), "doc_id")
+        alone = F.exists(F.split("text", "\n"), lambda line: plain(line) == plain(F.col("item")))
+        found = found.unionByName(some.where(alone).select(found.columns))
+    leaking = found.select(F.col("doc_id").alias(key)).distinct()
     return docs.join(leaking, docs["doc_id"].eqNullSafe(F.col(key)), "left_anti")

@@ -165,10 +165,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     described = saved(chunks.cogroup(counted.groupBy("chunk")).applyInArrow(
         _describe(n_chunks, size, percent), SETS), "shingle-sets")
 
-    prints = ["n", "print_a", "print_b"]
-    classes = described.where("n > 0 AND id IS NOT NULL").groupBy(*prints).agg(F.min("id").alias("class"))
-    members = described.select("id", *prints).join(classes, prints, "left")
-    sets = described.where("shingles IS NOT NULL").join(classes, prints).where("id = class").dropDuplicates(["id"])
+    # Documents with equal sets are one class, named by a hash of the set's size and fingerprints.
+    members = described.select("id", "n", F.when(F.col("n") > 0, F.xxhash64("n", "print_a", "print_b")).alias("class"))
+    sets = described.where("shingles IS NOT NULL").withColumn("id", F.xxhash64("n", "print_a", "print_b")).dropDuplicates(["id"])
     sets = saved(sets.select("id", "n", "central", "columns", "places", "shingles"), "class-sets")
 
     # Each document against the most central one of each of its columns.
@@ -198,11 +197,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     more_links = _links(across.select(F.least("id_u", "id_v").alias("u"), F.greatest("id_u", "id_v").alias("v")).distinct(),
                         sets, percent)
 
-    repeated = members.groupBy("id").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    class_links = first_links.unionAll(more_links).unionAll(repeated.select(F.col("low").alias("u"), F.col("high").alias("v")))
-    found = connected_components(class_links)
-    return members.join(found, members["class"] == found["node"], "left").select(
-        "id", F.col("n").alias("n_shingles"), F.coalesce("component", "class", "id").alias("component_id"))
+    repeated = members.where("id IS NOT NULL").groupBy("id").agg(F.min("class").alias("u"), F.max("class").alias("v")).where("u <> v")
+    found = connected_components(first_links.unionAll(more_links).unionAll(repeated.select("u", "v")))
+    classes = members.where("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("least"))
+    parts = classes.join(found, classes["class"] == found["node"], "left").select("class", "least", F.coalesce("component", "class").alias("part"))
+    least = parts.join(parts.groupBy("part").agg(F.min("least").alias("component_id")), "part").select("class", "component_id")
+    return members.join(least, "class", "left").select(
+        "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,6 +215,7 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, unchanged.
 
+    Rows with equal ids count as one document and stay or go together; rows with a null id stay.
     Five-word shingles and a similarity of 0.8 are used, which also finds copies with many edits.
     """
     found = near_duplicates(docs, size=5, percent=80)

@@ -80,6 +80,9 @@ def _tokenizer(ranks: bytes) -> Tokenizer:
     return Tokenizer(ranks)
 
 
+# A sequence's number holds the round, the task in it and a counter: 2^9 rounds, 2^26 tasks, 2^28 sequences.
+TASK_BITS, COUNTER_BITS = 26, 28
+
 PIECE = ["row_key", "start", "length", "doc_tokens", "token_ids"]
 PIECES = pa.schema([("row_key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("doc_tokens", pa.int64()), ("token_ids", pa.binary()),
@@ -142,7 +145,7 @@ def _batch(windows: list[list[tuple]], first: int, done: bool) -> pa.RecordBatch
 
 def _pack(pieces: Iterator[tuple], task: int, last: bool, flush: int = 4096) -> Iterator[pa.RecordBatch]:
     """Finished sequences as they fill up, then the open windows, marked done only when ``last``."""
-    packer, n = Packer(), task << 40
+    packer, n = Packer(), task << COUNTER_BITS
     for piece in pieces:
         packer.add(*piece)
         if len(packer.finished) >= flush:
@@ -153,10 +156,15 @@ def _pack(pieces: Iterator[tuple], task: int, last: bool, flush: int = 4096) ->
     yield _batch(packer.windows, n + len(packer.finished), last)
 
 
-def _task_number(level: int) -> int:
-    from pyspark import TaskContext
+def _task_number(level: int, partition: int | None = None) -> int:
+    """A number that no other task of any round has; the partition is that of the running task."""
+    if partition is None:
+        from pyspark import TaskContext
 
-    return level << 18 | TaskContext.get().partitionId()
+        partition = TaskContext.get().partitionId()
+    if partition >> TASK_BITS:
+        raise ValueError(f"more than {1 << TASK_BITS} tasks")
+    return level << TASK_BITS | partition
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,11 +205,11 @@ def pack_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str
     rows = docs.select(F.col(key).cast("long").alias("row_key"), F.col(text).alias("text"))
     packed = saved(rows.mapInArrow(tokenize, schema), "packed-0")
     finished, level = [packed.where("done")], 0
-    tasks = packed.select((F.col("sequence") / F.lit(1 << 40)).cast("long").alias("task")).distinct().count()
+    tasks = packed.select(F.shiftright("sequence", COUNTER_BITS).alias("task")).distinct().count()
     while level == 0 or tasks > 1:
         tasks, level = max(1, -(-tasks // MERGE_TASKS)), level + 1
         left = packed.where("NOT done").select("row_key", "start", "doc_tokens", "token_ids", "sequence")
-        dealt = left.repartition(tasks, F.shiftright("sequence", 40)).drop("sequence")
+        dealt = left.repartition(tasks, F.shiftright("sequence", COUNTER_BITS)).drop("sequence")
         packed = saved(dealt.mapInArrow(merge(level, last=tasks == 1), schema), f"packed-{level}")
         finished.append(packed.where("done"))
     out = finished[0]

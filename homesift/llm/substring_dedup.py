@@ -1,16 +1,16 @@
 """Exact removal of passages of 20 or more words that already stand elsewhere in the corpus.
 
 Every text is cut into non-overlapping reference blocks of ten words, and every rolling window of
-ten words is looked up among them. Any passage of 20 words holds one whole reference block of its
-own text, so two copies of a passage always meet at such an anchor, however they are aligned.
-Around the anchors, hits extend to the stretches in which every rolling window is repeated, and
-the 20-word windows of these stretches are compared across the corpus to find which came first.
+ten words is looked up among those of all other places. Any passage of 20 words holds one whole
+reference block of its own text, so two copies of a passage always meet at such an anchor, however they
+are aligned. Hits are extended over the 20-word windows that hold one: these are compared across the
+corpus, and as far as they repeat, all but the first occurrence go.
 
 The lookups are an exchange between chunks of whole texts and shares of the hash space:
 
 1. each chunk sends every *distinct* window hash once, packed into arrays, to the hash's share;
-2. each share answers which of them are repeated, and which of these are anchors;
-3. each chunk sends the distinct 20-word windows of its repeated stretches the same way;
+2. each share answers which of them meet a reference block of another place;
+3. each chunk sends the distinct 20-word windows around these hits the same way;
 4. each share answers which of them start earlier in another chunk.
 
 A passage that stands in a third of all texts is thus sent once per chunk, not once per place, and
@@ -37,6 +37,7 @@ BLOCK_WORDS = PASSAGE_WORDS // 2
 
 # Short hashes keep 30 bits beside the share's own; the low two bits carry flags.
 REPEATED, ANCHOR = np.uint32(1), np.uint32(2)
+FLAG = np.uint64(1)
 NULL_ID = np.iinfo(np.int64).min
 
 
@@ -63,8 +64,8 @@ class _Chunk:
         return distinct, (counts > 1) * REPEATED | anchors * ANCHOR
 
     def passages(self) -> np.ndarray:
-        """Hash of the 20-word window from each word on; only where ``left`` allows one."""
-        return mix(window_sums(self.words.hashes, PASSAGE_WORDS) ^ np.uint64(1))
+        """Hash of the 20-word window from each word on; only where ``left`` allows one. The lowest bit is free."""
+        return mix(window_sums(self.words.hashes, PASSAGE_WORDS) ^ np.uint64(1)) & ~FLAG
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
@@ -82,8 +83,8 @@ def _send_blocks(n_shares: int) -> Callable[[pa.Table], pa.Table]:
     return send
 
 
-def _find_repeated(sent_rows: pa.Table) -> pa.Table:
-    """Per packet, two bits per hash: repeated anywhere, and an anchor anywhere."""
+def _find_hits(sent_rows: pa.Table) -> pa.Table:
+    """Per packet a bit per hash: whether it is that of a reference block and stands in several places."""
     parts = [np.frombuffer(b.as_buffer(), np.uint32) for b in sent_rows["hashes"]]
     sent = np.concatenate(parts)
     keys, index, counts = np.unique(sent >> np.uint32(2), return_inverse=True, return_counts=True)
@@ -94,27 +95,22 @@ def _find_repeated(sent_rows: pa.Table) -> pa.Table:
     for chunk, share, part in zip(sent_rows["chunk"].to_pylist(), sent_rows["share"].to_pylist(), parts, strict=True):
         own = index[start:start + len(part)]
         start += len(part)
-        rows.append((chunk, share, np.packbits(np.stack([repeated[own], anchor[own]])).tobytes()))
+        rows.append((chunk, share, np.packbits((repeated & anchor)[own]).tobytes()))
     return packets(ANSWERS, rows)
 
 
 def _candidates(chunk: _Chunk, answers: pa.Table, n_shares: int) -> np.ndarray:
-    """Places whose 20-word window lies in a repeated stretch with an anchor in it."""
+    """Places whose 20-word window holds a hit."""
     hashes, _ = chunk.block_hashes()
-    repeated, anchor = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+    hit = np.zeros(len(hashes), bool)
     by_share = dict(zip(answers["share"].to_pylist(), answers["answer"], strict=True))
     for share, run in deal(hashes, n_shares):
-        n = run.stop - run.start
-        bits = np.unpackbits(np.frombuffer(by_share[share].as_buffer(), np.uint8), count=2 * n)
-        repeated[run], anchor[run] = bits[:n], bits[n:]
-    place = np.searchsorted(hashes, chunk.blocks[chunk.in_blocks])
-    hits = np.zeros((2, len(chunk.blocks) + 1), np.int64)
-    hits[0, 1:][chunk.in_blocks], hits[1, 1:][chunk.in_blocks] = repeated[place], anchor[place]
-    sums = hits.cumsum(axis=1)
+        hit[run] = np.unpackbits(np.frombuffer(by_share[share].as_buffer(), np.uint8), count=run.stop - run.start)
+    hits = np.zeros(len(chunk.blocks) + 1, np.int64)
+    hits[1:][chunk.in_blocks] = hit[np.searchsorted(hashes, chunk.blocks[chunk.in_blocks])]
+    sums = hits.cumsum()
     starts = np.flatnonzero(chunk.left >= PASSAGE_WORDS)
-    inside = PASSAGE_WORDS - BLOCK_WORDS + 1
-    n_repeated, n_anchors = sums[:, starts + inside] - sums[:, starts]
-    return starts[(n_repeated == inside) & (n_anchors > 0)]
+    return starts[sums[starts + PASSAGE_WORDS - BLOCK_WORDS + 1] > sums[starts]]
 
 
 def _send_passages(n_shares: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -124,8 +120,10 @@ def _send_passages(n_shares: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         number, chunk = rows["chunk"][0].as_py(), _Chunk(rows)
         starts = _candidates(chunk, answers, n_shares)
         text = np.searchsorted(chunk.words.ends, starts, side="right")
-        hashes, first = np.unique(chunk.passages()[starts], return_index=True)
+        hashes, first, counts = np.unique(chunk.passages()[starts], return_index=True, return_counts=True)
         ids = chunk.ids[text[first]]
+        # The flag says that the chunk holds the window more than once.
+        hashes |= (counts > 1) * FLAG
         return packets(PACKETS, [(number, share, hashes[run].tobytes(), ids[run].tobytes())
                                  for share, run in deal(hashes, n_shares)])
 
@@ -133,17 +131,18 @@ def _send_passages(n_shares: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def _find_later(sent_rows: pa.Table) -> pa.Table:
-    """Per packet, the hashes of which another chunk holds a text with a smaller id."""
+    """Per packet the repeated hashes, flagged where another chunk holds a text with a smaller id."""
     parts = [np.frombuffer(b.as_buffer(), np.uint64) for b in sent_rows["hashes"]]
     places = [np.frombuffer(b.as_buffer(), np.int64) for b in sent_rows["places"]]
-    keys, index = np.unique(np.concatenate(parts), return_inverse=True)
+    keys, index = np.unique(np.concatenate(parts) & ~FLAG, return_inverse=True)
     first = np.full(len(keys), np.iinfo(np.int64).max)
     np.minimum.at(first, index, np.concatenate(places))
     rows, start = [], 0
     for chunk, share, part, ids in zip(sent_rows["chunk"].to_pylist(), sent_rows["share"].to_pylist(), parts, places, strict=True):
         own = index[start:start + len(part)]
         start += len(part)
-        rows.append((chunk, share, part[ids > first[own]].tobytes()))
+        later, here = ids > first[own], (part & FLAG) > 0
+        rows.append((chunk, share, ((part & ~FLAG) | later * FLAG)[later | here].tobytes()))
     return packets(ANSWERS, rows)
 
 
@@ -156,9 +155,10 @@ def _cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
     starts = np.flatnonzero(chunk.left >= PASSAGE_WORDS)
     hashes = chunk.passages()[starts]
     distinct, first, index = np.unique(hashes, return_index=True, return_inverse=True)
-    elsewhere = [np.frombuffer(b.as_buffer(), np.uint64) for b in answers["answer"]] if answers.num_rows else []
-    later = np.isin(distinct, np.concatenate(elsewhere)) if elsewhere else np.zeros(len(distinct), bool)
-    flagged = starts[later[index] | (first[index] != np.arange(len(starts)))]
+    repeated = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(b.as_buffer(), np.uint64) for b in answers["answer"]]])
+    later = np.isin(distinct | FLAG, repeated)
+    here = later | np.isin(distinct, repeated)
+    flagged = starts[later[index] | (here[index] & (first[index] != np.arange(len(starts))))]
     cover = np.zeros(len(chunk.left) + 1, np.int64)
     np.add.at(cover, flagged, 1)
     np.add.at(cover, flagged + PASSAGE_WORDS, -1)
@@ -186,8 +186,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     chunks, n_chunks = chunked(docs, doc_id, text)
     blocks = chunks.applyInArrow(_send_blocks(n_chunks), PACKETS)
-    repeated = blocks.groupBy("share").applyInArrow(_find_repeated, ANSWERS)
-    passages = chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(_send_passages(n_chunks), PACKETS)
+    hits = blocks.groupBy("share").applyInArrow(_find_hits, ANSWERS)
+    passages = chunks.cogroup(hits.groupBy("chunk")).applyInArrow(_send_passages(n_chunks), PACKETS)
     later = passages.groupBy("share").applyInArrow(_find_later, ANSWERS)
     return chunks.cogroup(later.groupBy("chunk")).applyInArrow(
         _cut, "id long, n_words long, n_removed long, text string")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from homesift.llm import jaccard_join, line_windows, substring_dedup
@@ -61,6 +63,29 @@ def test_an_exact_repeated_row_loses_its_passages_once(spark):
     assert got == [0, 0, 30]
 
 
+def test_without_reference_blocks_no_passage_is_found():
+    """The answers to a made-up chunk that repeats a passage, with and without the reference blocks' mark."""
+    passage = " ".join(f"w{i}" for i in range(25))
+    rows = pa.table({"id": pa.array([1, 2], pa.int64()), "text": pa.array([passage, "x " + passage]), "chunk": pa.array([0, 0], pa.int32())})
+    sent = substring_dedup._send_blocks(2)(rows)
+    hashes = [np.frombuffer(b.as_buffer(), np.uint32) for b in sent["hashes"]]
+    unmarked = sent.set_column(2, "hashes", pa.array([(h & ~substring_dedup.ANCHOR).tobytes() for h in hashes], pa.binary()))
+    removed = []
+    for packets in (sent, unmarked):
+        windows = substring_dedup._send_passages(2)(rows, substring_dedup._find_hits(packets))
+        answers = substring_dedup._find_later(windows) if windows.num_rows else windows.rename_columns(["chunk", "share", "answer", "places"])
+        removed.append(substring_dedup._cut(rows, answers)["n_removed"].to_pylist())
+    assert removed == [[0, 25], [0, 0]]
+
+
+def test_links_of_all_texts_with_one_id_count(spark):
+    """Two texts share an id; a near copy of each must join their group."""
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(5, first), (5, second), (7, first + " new"), (3, second + " new"), (None, second), (9, "else " * 5)]
+    found = {(r["id"], r["n_shingles"]): r["component_id"] for r in jaccard_join.near_duplicates(frame(spark, rows)).collect()}
+    assert found == {(5, 58): 3, (7, 59): 3, (3, 59): 3, (None, 58): 3, (9, 1): 9}
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_groups_are_the_components_of_all_links(spark, size, percent):
     rows = made_up_texts(4)

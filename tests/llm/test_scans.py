@@ -144,6 +144,23 @@ def test_items_are_found_with_changed_words(spark):
     assert got == {(0, 9, 3), (1, 9, 0)}
 
 
+def test_short_items_are_found_unchanged_and_leak_as_lines_of_their_own(spark):
+    items = spark.createDataFrame([(1, "Who rules?"), (2, ""), (3, None), (4, "one two three four five six seven eight nine")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "they ask who  rules? often"), (2, "a\n who RULES? \nb"), (3, None), (4, "x one two three four five six seven eight nine"),
+                                  (5, "who really rules?"), (6, "")], "doc_id long, text string")
+    found = {tuple(r) for r in decontaminate.find_items(docs, items).collect()}
+    assert found == {(1, 1, 0, 4), (2, 1, 0, 3), (4, 4, 0, 10)}
+    assert {r["doc_id"] for r in decontaminate.without_leaks(docs, items).collect()} == {1, 3, 5, 6}
+
+
+def test_sequence_numbers_of_all_rounds_differ():
+    tasks = [packing._task_number(level, part) for level in range(3) for part in (0, 1, 2**18 - 1, 2**18, 10_000_000)]
+    assert len(set(tasks)) == len(tasks) and max(tasks) << packing.COUNTER_BITS < 2**63
+    with pytest.raises(ValueError, match="tasks"):
+        packing._task_number(0, 1 << packing.TASK_BITS)
+
+
 def test_bit_parallel_distance_equals_the_table():
     rnd = random.Random(3)
     for _ in range(500):
