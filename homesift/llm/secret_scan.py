@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homesift.llm.common import free_name, read_table, saved
@@ -36,7 +36,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 EXAMPLES_PER_KIND = 2_000
 MERGE_LEVEL = 0.05
 MIN_GAIN = 1.0
-DEPTH = 48
+# Bounds of the sample that formats are learned from: characters of one example, and of all of a kind.
+LONGEST_EXAMPLE = 4_096
+SAMPLE_CHARACTERS = 400_000
 
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
@@ -58,15 +60,15 @@ class Automaton:
     """A probabilistic automaton learned from strings by merging prefix-tree states.
 
     ``count`` is how often a state was reached, ``stop`` how often a string ended there, ``next``
-    its transitions as symbol -> [state, count]. The tree is ``DEPTH`` symbols deep; merged states
-    form loops, so longer strings are scored to their end.
+    its transitions as symbol -> [state, count]. Merged states form loops, so strings of any length
+    are scored to their end.
     """
 
     def __init__(self, strings: list[str]):
         self.count, self.stop, self.next = [0], [0], [{}]
         for string in strings:
             state = 0
-            for char in string[:DEPTH]:
+            for char in string:
                 self.count[state] += 1
                 step = self.next[state].setdefault(_class(char), [len(self.count), 0])
                 if step[0] == len(self.count):
@@ -76,7 +78,7 @@ class Automaton:
                 step[1] += 1
                 state = step[0]
             self.count[state] += 1
-            self.stop[state] += len(string) <= DEPTH
+            self.stop[state] += 1
         self._merge_states()
 
     def _differ(self, hits_a: int, n_a: int, hits_b: int, n_b: int) -> bool:
@@ -214,16 +216,21 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(kinds, pa.string()), pa.array(strings, pa.string())], names=["kind", "value"])
 
 
-def learn_formats(texts: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIND) -> Formats:
-    """Automata from at most ``examples_per_kind`` distinct labelled credentials of each kind.
+def learn_formats(texts: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIND, longest: int = LONGEST_EXAMPLE,
+                  characters: int = SAMPLE_CHARACTERS) -> Formats:
+    """Automata from a sample of the labelled credentials of each kind, each learned whole.
 
-    The examples are those with the smallest hash, so they are a repeatable sample of all texts.
+    The sample holds at most ``examples_per_kind`` distinct ones with ``characters`` characters in all,
+    none of over ``longest``. They are those with the smallest hash, so the sample is repeatable.
     """
     found = saved(texts.mapInArrow(_examples, "kind string, value string").distinct(), "credential-examples")
     kinds = [*KINDS, "ordinary"]
+    order = [F.xxhash64("value"), F.col("value")]
     sample = None
     for kind in kinds:
-        part = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples_per_kind)
+        part = found.where((F.col("kind") == kind) & (F.length("value") <= longest)).orderBy(*order).limit(examples_per_kind)
+        # At most ``examples_per_kind`` rows are added up here.
+        part = part.withColumn("sum", F.sum(F.length("value")).over(Window.partitionBy("kind").orderBy(*order))).where(F.col("sum") <= characters)
         sample = part if sample is None else sample.unionAll(part)
     by_kind: dict[str, list[str]] = {kind: [] for kind in kinds}
     for row in sample.collect():

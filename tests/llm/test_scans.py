@@ -96,6 +96,14 @@ def test_an_automaton_generalises_its_examples():
     assert math.isfinite(automaton.log_likelihood("x"))
 
 
+def test_formats_are_learned_to_the_end_of_their_examples():
+    """Made-up strings that are digits for 60 places and then letters."""
+    rnd = random.Random(9)
+    strings = ["".join(rnd.choices("0123456789", k=60)) + "".join(rnd.choices("ghijk", k=20)) for _ in range(400)]
+    learned = secret_scan.Automaton(strings)
+    assert learned.log_likelihood(strings[0]) > learned.log_likelihood(strings[0][:60] + "-" * 20) + 0.3
+
+
 def test_licenses_by_priority_and_containment(spark):
     texts = ["Under the GNU Lesser General Public License, v2.1.", "MIT License; CC-BY-SA 4.0", "licence? no", None, "",
              "gnu general public license gnu general public license"]
