@@ -17,7 +17,8 @@ from homesift.functions import scalar
 from homesift.operators import clean
 from homesift.operators import relational as rel
 from homesift.plans import extract
-from homesift.session import save_once, stage_folder
+from homesift.session import new_attempt, save_once, stage_folder
+from homesift.sources import files
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
@@ -96,9 +97,27 @@ def dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared(spark, tables_dir).join(dates, "sale_id")
 
 
+def prepare_file(spark: SparkSession, path: str) -> DataFrame:
+    """Prepared home sales from a CSV extract that declares no types.
+
+    The flag and the land use are compared as text, so they are text whatever their values look like.
+    """
+    raw = files.read_undeclared_csv(spark, path)
+    texts = ["taxdelinquencyflag", "propertylandusedesc"]
+    rows = prepare(raw.withColumns({c: F.col(c).cast("string") for c in texts}))
+    return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in schemas.PREPARED_FIELDS])
+
+
 # Jobs -------------------------------------------------------------------------------------
 
 
+def prepare_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared rows, built from the extract's CSV file alone."""
+    target = new_attempt(stage_folder(spark, tables_dir, "extract_csv"))
+    files.write_csv(extract.saved_extract(spark, tables_dir), target)
+    return prepare_file(spark, target)
+
+
 def tidy_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structural cleaning of the raw extract."""
     return tidy(extract.saved_extract(spark, tables_dir))

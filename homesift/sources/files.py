@@ -1,7 +1,8 @@
-"""CSV I/O with declared schemas and the saved extract that later runs are served from.
+"""CSV I/O with declared or inferred types and the saved extract that later runs are served from.
 
 CSV is written as a folder of part files with one header line each and no index column, and
-read back with the declared schema, so types never depend on inference. Whitespace trimming is
+read back with the declared schema. Files that nobody declared a schema for can be read by the types
+that all their values fit. Whitespace trimming is
 off in both directions and quotes are doubled, so text keeps its commas, quotes, accents and
 leading or trailing spaces; nulls are written as unquoted empty fields and empty strings as
 ``""``, so they stay distinct.
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homesift import schemas
@@ -47,6 +49,37 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+# What the text of a value can be read as. Numbers with leading zeros or over 18 digits are codes and stay text.
+INTEGER_TEXT = r"^(0|-?[1-9][0-9]{0,17})$"
+DECIMAL_TEXT = r"^-?(0|[1-9][0-9]*)[.][0-9]+([eE][+-]?[0-9]+)?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def inferred_types(texts: DataFrame) -> dict[str, str]:
+    """The type that every value of each text column fits: bigint, double, date or string.
+
+    One pass over all rows. A column without any value is ``void``, Spark's type of a bare null, which takes
+    the type of whatever it is combined with.
+    """
+    def kind(name: str):
+        value = F.col(f"`{name}`")
+        return (F.when(value.isNull(), None).when(value.rlike(INTEGER_TEXT), 0).when(value.rlike(DECIMAL_TEXT), 1)
+                .when(value.rlike(DATE_TEXT) & value.try_cast("date").isNotNull(), 2).otherwise(3))
+
+    columns = texts.columns
+    found = texts.agg(*[f(kind(c)).alias(f"{tag}{i}") for i, c in enumerate(columns) for tag, f in (("lo", F.min), ("hi", F.max))]).first()
+    names = {(None, None): "void", (0, 0): "bigint", (0, 1): "double", (1, 1): "double", (2, 2): "date"}
+    return {c: names.get((found[f"lo{i}"], found[f"hi{i}"]), "string") for i, c in enumerate(columns)}
+
+
+def read_undeclared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header line whose column types follow from all of its values. Text is not trimmed."""
+    texts = spark.read.options(**READ_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    types = inferred_types(texts)
+    return texts.select(*[
+        (F.lit(None) if types[c] == "void" else F.col(f"`{c}`").cast(types[c])).alias(c) for c in texts.columns])
+
+
 def csv_roundtrip(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as CSV to a fresh attempt under ``folder`` and read it back with its schema."""
     target = new_attempt(folder)
