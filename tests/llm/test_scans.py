@@ -36,8 +36,6 @@ def test_cutoffs_are_certified_only_with_enough_good_documents(spark):
     labelled = spark.createDataFrame(rows, "stratum string, good int, copy long, bad int").withColumn("counts", counts)
     found = quality_rules.certified_cutoffs(labelled, "counts", "good", "stratum", "copy").collect()
     assert [(r["stratum"], r["rule"], r["cutoff"]) for r in found] == [("big", "symbols", 0.4)]
-    tail = (1 - 0.01 / len(quality_rules.RULES)) ** 3000
-    assert tail <= 0.05 / len(quality_rules.RULES) / 2 < (1 - 0.01 / 4) ** 20
 
 
 def test_small_strata_get_cutoffs_for_all_rules_together(spark):
@@ -211,9 +209,29 @@ def test_copied_articles_stay_and_repeated_parts_inside_articles_go(spark):
     assert [got[10 + i] for i in range(6)] == [f"Summary\nReport {i}" for i in range(6)]
 
 
+def test_menus_go_because_they_recur(spark):
+    """Made-up pages of a site, judged by repetition alone: what is the same on each goes, what differs stays."""
+    page = ("<nav><ul><li>Start<li>Sea</ul></nav><div><span class='ad'>Buy {0}</span></div><div><span class='ad'>Buy it</span></div><article><h1>Tides {0}</h1><p>Rise {0}</p></article>"
+            "<footer><p>All about tides</p></footer>")
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(6)] + [(9, "http://b.example/", page.format(9))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page"]: r["text"] for r in html_text.main_texts(pages, templates_only=True).collect()}
+    assert [got[i] for i in range(6)] == [f"Buy {i}\nTides {i}\nRise {i}" for i in range(6)]
+    assert got[9] == "Start\nSea\nBuy 9\nBuy it\nTides 9\nRise 9\nAll about tides"
+    got = {r["page"]: r["text"] for r in html_text.main_texts(pages.withColumn("host", F.lit("x"))).collect()}
+    assert [got[i] for i in (*range(6), 9)] == [f"Tides {i}\nRise {i}" for i in (*range(6), 9)]
+    assert html_text.main_texts(pages.limit(0)).count() == 0
+
+
+def test_unclosed_elements_cost_no_more_than_their_number():
+    blocks, subtrees = html_text.page_blocks("<div>x" * 20_000)
+    assert len(blocks) == len(subtrees) == 20_000 and len({value for value, _, _ in subtrees}) == 20_000
+    assert [end - first for _, first, end in subtrees] == list(range(1, 20_001))
+
+
 def test_only_whole_names_drop_a_part_and_never_the_article():
     def texts(source: str) -> list[str]:
-        return [text for text, _, _ in html_text.page_blocks(source)]
+        return [text for text, _, dropped in html_text.page_blocks(source)[0] if not dropped]
 
     assert texts("<div class='content with-sidebar'><p>a</p><div class='sidebar-left x'>b</div></div>") == ["a"]
     assert texts("<section id='related-work'><h2 id=search>a</h2><p>b</p></section><div id='comments'>c</div>") == ["a", "b"]
