@@ -1,6 +1,6 @@
 """License detection by ordered signature rules, as DataFrame expressions.
 
-A few hundred regular expressions describe how licenses are named. Most texts name none, so one
+A few hundred regular expressions describe how licenses are named and what their texts typically say. Most texts name none, so one
 keyword test gates them: only texts with a license word are matched against the rules at all, in
 the plain text of their words. Detections then suppress each other: of two that overlap, the rule
 with the higher priority wins, and a detection inside a longer or equal one of at least the same
@@ -84,6 +84,22 @@ _FAMILIES = [
     ("apsl", r"apple public source licen[sc]e", ["1.0", "1.1", "1.2", "2.0"], 40),
     ("cecill", r"cecill", ["1.0", "1.1", "2.0", "2.1"], 40),
     ("rpl", r"reciprocal public licen[sc]e", ["1.1", "1.5"], 40),
+    ("cern-ohl", r"cern open hardware licen[sc]e", ["1.1", "1.2", "2.0"], 40),
+    ("ogl", r"open government licen[sc]e", ["1.0", "2.0", "3.0"], 40),
+    ("sspl", r"server side public licen[sc]e|sspl", ["1.0"], 40),
+    ("busl", r"business source licen[sc]e", ["1.0", "1.1"], 40),
+    ("elastic", r"elastic licen[sc]e", ["1.0", "2.0"], 40),
+    ("ecl", r"educational community licen[sc]e", ["1.0", "2.0"], 40),
+    ("efl", r"eiffel forum licen[sc]e", ["1.0", "2.0"], 40),
+    ("npl", r"netscape public licen[sc]e", ["1.0", "1.1"], 40),
+    ("nposl", r"non profit open software licen[sc]e", ["3.0"], 60),
+    ("sgi-b", r"sgi free software licen[sc]e b", ["1.0", "1.1", "2.0"], 40),
+    ("upl", r"universal permissive licen[sc]e", ["1.0"], 40),
+    ("openldap", r"openldap public licen[sc]e", ["1.1", "2.0", "2.7", "2.8"], 40),
+    ("cpal", r"common public attribution licen[sc]e", ["1.0"], 40),
+    ("polyform-noncommercial", r"polyform noncommercial licen[sc]e", ["1.0"], 40),
+    ("zimbra", r"zimbra public licen[sc]e", ["1.3", "1.4"], 40),
+    ("yahoo", r"yahoo public licen[sc]e", ["1.0", "1.1"], 40),
     ("mulan", r"mulan (?:permissive software licen[sc]e|psl)", ["1", "2"], 40),
 ]
 # Names without versions.
@@ -103,6 +119,62 @@ _SINGLE = [
     ("beerware", r"beerware licen[sc]e", 40), ("vim", r"vim licen[sc]e", 40),
     ("all-rights-reserved", r"all rights reserved", 20),
 ]
+# Licenses that go by one name, and their labels. Either spelling of "license" counts.
+NAMES = {
+    "aladdin free public license": "aladdin", "amazon software license": "amazon", "apple mit license": "aml",
+    "attribution assurance license": "aal", "bittorrent open source license": "bittorrent",
+    "blue oak model license": "blueoak", "bsd zero clause license": "0bsd", "bzip2 license": "bzip2",
+    "clear bsd license": "bsd-3-clause-clear", "cnri python license": "cnri-python", "commons clause license": "commons-clause",
+    "community data license agreement": "cdla", "computer associates trusted open source license": "catosl",
+    "condor public license": "condor", "confluent community license": "confluent", "cua office public license": "cua-opl",
+    "curl license": "curl", "design science license": "dsl", "detection rule license": "drl", "ecos license": "ecos",
+    "entessa public license": "entessa", "erlang public license": "erlpl", "eu datagrid software license": "eudatagrid",
+    "fair license": "fair", "frameworx open license": "frameworx", "free art license": "lal", "freetype license": "ftl",
+    "freetype project license": "ftl", "functional source license": "fsl", "german free software license": "d-fsl",
+    "gust font license": "gust-font", "hippocratic license": "hippocratic", "ibm public license": "ipl",
+    "imagemagick license": "imagemagick", "independent jpeg group license": "ijg", "info zip license": "info-zip",
+    "intel open source license": "intel", "interbase public license": "interbase", "ipa font license": "ipa",
+    "jasper license": "jasper", "json license": "json", "leptonica license": "leptonica", "libpng license": "libpng",
+    "libtiff license": "libtiff", "llama 2 community license": "llama-2", "llama 3 community license": "llama-3",
+    "lucent public license": "lpl", "miros license": "miros", "mit no attribution license": "mit-0",
+    "motosoto open source license": "motosoto", "mpich2 license": "mpich2", "multics license": "multics",
+    "naumen public license": "naumen", "ncsa open source license": "ncsa", "net snmp license": "net-snmp",
+    "nethack general public license": "ngpl", "nokia open source license": "nokia", "ntp license": "ntp",
+    "oclc research public license": "oclc", "open data commons attribution license": "odc-by",
+    "open group test suite license": "ogtsl", "open publication license": "opubl", "openrail license": "openrail",
+    "parity public license": "parity", "plexus classworlds license": "plexus", "polyform shield license": "polyform-shield",
+    "polyform small business license": "polyform-small-business", "prosperity public license": "prosperity",
+    "q public license": "qpl", "realnetworks public source license": "rpsl", "red hat ecos public license": "rhecos",
+    "redis source available license": "rsal", "responsible ai license": "rail", "ricoh source code public license": "rscpl",
+    "ruby license": "ruby", "scea shared source license": "scea", "simple public license": "simpl", "sleepycat license": "sleepycat",
+    "standard ml of new jersey license": "smlnj", "sugarcrm public license": "sugarcrm",
+    "sun industry standards source license": "sissl", "sun public license": "spl", "sybase open watcom public license": "watcom",
+    "tcl tk license": "tcl", "timescale license": "timescale", "unicode license": "unicode", "vovida software license": "vsl",
+    "w3c software and document license": "w3c", "w3c software notice and license": "w3c", "wxwindows library license": "wxwindows",
+    "x11 license": "x11", "xfree86 license": "xfree86", "xinet license": "xinet", "xnet license": "xnet", "zend license": "zend",
+}
+# Sentences that license texts and notices typically hold, and the licenses that they prove.
+SENTENCES = {
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation": "boost",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "redistributions of source code must retain the above copyright notice": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice": "bsd",
+    "all advertising materials mentioning features or use of this software must display": "bsd-4-clause",
+    "without even the implied warranty of merchantability or fitness for a particular purpose": "gnu",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held liable": "zlib",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "has waived all copyright and related or neighboring rights": "cc0",
+    "do what the fuck you want to public license": "wtfpl",
+    "this license governs use of the accompanying software": "ms-pl",
+    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "this work is licensed under a creative commons": "cc",
+    "everyone is permitted to copy and distribute verbatim copies of this license document": "gnu",
+    "you may not use this file except in compliance with the license": "apache",
+    "the software shall be used for good not evil and the above copyright notice": "json",
+}
+
 _CC_TERMS = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s?(?: works)?", "sa": "share ?alike"}
 _CC_KINDS = [("by",), ("by", "sa"), ("by", "nd"), ("by", "nc"), ("by", "nc", "sa"), ("by", "nc", "nd")]
 _CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
@@ -117,6 +189,10 @@ def _version_words(version: str) -> str:
 def signature_rules() -> list[Rule]:
     """All rules, the general name of each family before its versions."""
     rules = [Rule(label, pattern, priority, _keywords(pattern)) for label, pattern, priority in _SINGLE]
+    for names, priority in ((NAMES, 40), (SENTENCES, 25)):
+        for name, label in names.items():
+            pattern = re.sub(r"\blicense\b", "licen[sc]e", name)
+            rules.append(Rule(label, pattern, priority, _keywords(pattern)))
     for label, name, versions, priority in _FAMILIES:
         rules.append(Rule(label, rf"(?:{name})", priority, _keywords(name)))
         rules += [Rule(f"{label}-{v}", rf"(?:{name}){_VERSION_LEAD} ?{_version_words(v)}", priority + 5, _keywords(name))
@@ -133,9 +209,9 @@ def signature_rules() -> list[Rule]:
 
 
 # A text without any of these words can match no rule.
-KEYWORDS = (r"(?i)licen[sc]e|(?<![0-9a-z])(?:a?gpl|lgpl|gfdl|mpl|epl|eupl|cddl|odbl|cecill|wtfpl|cc0|bsd|mulan|apache|cc[^0-9a-z]+by)"
+KEYWORDS = (r"(?i)licen[sc]e|(?<![0-9a-z])(?:a?gpl|lgpl|gfdl|mpl|epl|eupl|cddl|odbl|cecill|wtfpl|cc0|bsd|mulan|sspl|apache|cc[^0-9a-z]+by)"
             r"|creative[^0-9a-z]+commons|rights[^0-9a-z]+reserved|public[^0-9a-z]+domain"
-            r"|hereby[^0-9a-z]+granted|source[^0-9a-z]+and[^0-9a-z]+binary")
+            r"|copyright|implied[^0-9a-z]+warranty|advertising[^0-9a-z]+materials|hereby[^0-9a-z]+granted|source[^0-9a-z]+and[^0-9a-z]+binary")
 
 
 def _matches(words_text: Column, rules: list[Rule]) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -128,6 +129,25 @@ def test_every_license_name_holds_a_keyword_of_its_rule():
     check()
 
 
+def test_each_name_and_sentence_is_told_from_a_near_miss(spark):
+    """Each license name and typical sentence is found as it stands, and not with another letter before it."""
+    known = [*license_scan.NAMES.items(), *license_scan.SENTENCES.items()]
+    texts = [f"see: {lead}{name.replace(' ', ', ', 1).capitalize()}." for name, _ in known for lead in ("", "q")]
+    scanned, out = license_scan.scan_licenses(frame(spark, texts).repartition(8))
+    found = {r["doc_id"]: [(d["first"], d["end"], d["label"]) for d in r[out]["detections"]] for r in scanned.collect()}
+    for i, (name, label) in enumerate(known):
+        whole = (1, 1 + len(name.split()), label)
+        # A version or a name inside a sentence may say more than the sentence.
+        assert whole in found[2 * i] or (name in license_scan.SENTENCES and found[2 * i]), name
+        assert whole not in found[2 * i + 1], name
+    assert len(license_scan.signature_rules()) > 300
+
+
+def test_every_rule_passes_the_common_keyword_test():
+    pattern = re.compile(license_scan.KEYWORDS.removeprefix("(?i)"), re.IGNORECASE)
+    assert [name for name in (*license_scan.NAMES, *license_scan.SENTENCES) if not pattern.search(name)] == []
+
+
 def test_licenses_in_a_text_that_names_thousands(spark):
     """Every mention counts, and signs that are no part of a word separate words."""
     texts = ["mit license, gpl v2.0 or " * 4000, "_cc_by_", "xcc by", "gpl\u2014v2"]
