@@ -34,13 +34,18 @@ def chunked(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tupl
 
 
 def deal(hashes: np.ndarray, n_shares: int) -> Iterator[tuple[int, slice]]:
-    """Runs of sorted 64-bit hashes by share; shares are equal ranges of the hash space."""
-    width = (1 << 64) // n_shares + 1
-    bounds = np.array([min(i * width, (1 << 64) - 1) for i in range(1, n_shares)], np.uint64)
-    cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
-    for share in range(n_shares):
-        if cuts[share] < cuts[share + 1]:
-            yield share, slice(cuts[share], cuts[share + 1])
+    """Runs of sorted unsigned 64-bit hashes by share; shares are equal ranges of the hash space.
+
+    Only shares that get a hash are visited, so a chunk's work and packets never outnumber its hashes,
+    however many shares a large corpus has.
+    """
+    width = min((1 << 64) // n_shares + 1, (1 << 64) - 1)
+    shares = np.minimum(hashes // np.uint64(width), np.uint64(n_shares - 1))
+    cuts = [*np.flatnonzero(shares[1:] != shares[:-1]) + 1, len(hashes)]
+    start = 0
+    for cut in cuts if len(hashes) else []:
+        yield int(shares[start]), slice(start, int(cut))
+        start = int(cut)
 
 
 def packets(schema: str, rows: list[tuple]) -> pa.Table:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from homesift.llm import jaccard_join, line_windows, substring_dedup
+from homesift.llm import jaccard_join, line_windows, packets, substring_dedup
 from homesift.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -134,3 +134,14 @@ def test_empty_tables(spark):
     assert substring_dedup.drop_repeated_passages(empty).count() == 0
     assert jaccard_join.near_duplicates(empty).count() == 0
     assert line_windows.drop_repeated_lines(empty)[0].count() == 0
+
+
+def test_hashes_are_dealt_to_equal_ranges_without_visiting_empty_ones():
+    rnd = np.random.default_rng(8)
+    hashes = np.sort(np.concatenate([rnd.integers(0, 1 << 64, 500, np.uint64), np.array([0, (1 << 64) - 1], np.uint64)]))
+    for n_shares in (1, 2, 7, 64, 1 << 31):
+        runs = list(packets.deal(hashes, n_shares))
+        width = (1 << 64) // n_shares + 1
+        assert [(share, int(h)) for share, run in runs for h in hashes[run]] == [(int(h) // width, int(h)) for h in hashes]
+        assert len({share for share, _ in runs}) == len(runs) <= min(n_shares, len(hashes))
+    assert list(packets.deal(hashes[:0], 4)) == []
