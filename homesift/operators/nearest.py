@@ -1,15 +1,15 @@
 """The nearest earlier events of each place: an exact search over blocks of neighbouring points.
 
-An event may only look back in time, so the days before it are covered by at most one stretch of 1,
-2, 4, 8 ... days each, and every point is filed under the stretches that can cover it. Within a stretch all
-points count, which leaves a plain search by distance.
-
-The points of a stretch are sorted along a space-filling curve and cut into blocks of bounded size, so
-a crowded place fills several blocks instead of one large cell. A catalogue of the blocks (their bounds and
-smallest id) is broadcast; blocks grow with the square root of the data, and so does their number. Each
-event first looks into the closest block of each stretch. That bounds the distance of its last neighbour,
-and only blocks that can beat it are read in the second step. Blocks are joined to lists of events, never
-event by event.
+An event may only look back in time. The points are therefore kept in layers: the first holds all of them, each
+further one about the earlier half of the one before. An event searches the smallest layer that holds all points
+before its day, of which at least about half then count for it.
+
+The points of a layer are sorted along a space-filling curve and cut into blocks of bounded size, so a crowded
+place fills several blocks instead of one large cell. A catalogue of the blocks (their bounds, first days and
+smallest id) is broadcast. Each event first looks into the block at its own place. That bounds the distance of its
+last neighbour, and only blocks that can beat it are read in the second step. The number of distances per event
+thus depends on the size of a block and not on that of the data. Blocks are joined to lists of events, never event
+by event.
 """
 
 from __future__ import annotations
@@ -27,9 +27,14 @@ from pyspark.sql import functions as F
 from homesift.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_M = 6_371_000.0
-LEAST_BLOCK = 256
+LEAST_BLOCK = 512
+#: Blocks grow beyond the least size once there would be more than this, which bounds the catalogue.
+MOST_BLOCKS = 1 << 18
 #: Distances computed at a time, which bounds a task's memory.
 CELLS_AT_ONCE = 1 << 21
+#: Events of one place that are compared with the whole catalogue by their common bounds.
+EVENTS_AT_ONCE = 128
+ANYWHERE = 1 << 40
 _AXES = ["x", "y", "z"]
 
 
@@ -57,16 +62,72 @@ def metres(chord: np.ndarray) -> np.ndarray:
     return np.rint(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord / 2, 1))).astype(np.int64)
 
 
+def layer_ends(days: np.ndarray, counts: np.ndarray, least: int) -> list[int]:
+    """The day that each layer's points lie before, latest first; ``days`` ascend and have ``counts`` points."""
+    ends, before = np.append(days, days[-1] + 1), np.append(0, np.cumsum(counts))
+    chosen = [len(days)]
+    while before[chosen[-1]] > least:
+        half = int(np.searchsorted(before, before[chosen[-1]] // 2, side="right")) - 1
+        if not half:
+            break
+        chosen.append(half)
+    return [int(ends[i]) for i in chosen]
+
+
 @dataclass
 class Catalogue:
-    """Bounds of all blocks, sorted by stretch; ``first`` gives the blocks of each stretch."""
+    """All blocks, by layer and place; ``layers`` gives the blocks of each layer.
+
+    ``ready`` is the day from whose morrow on a block has enough earlier points for any event.
+    """
 
     block: np.ndarray
-    n: np.ndarray
+    start: np.ndarray
     least_id: np.ndarray
+    least_day: np.ndarray
+    ready: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    first: dict[int, tuple[int, int]]
+    layers: dict[int, slice]
+
+    def home(self, layer: int, curve: np.ndarray) -> np.ndarray:
+        """The first block of the layer that reaches each position on the curve."""
+        start = self.start[self.layers[layer]]
+        place = np.searchsorted(start, curve)
+        inside = start[np.minimum(place, len(start) - 1)] == curve
+        return self.block[self.layers[layer]][np.where(inside, place, np.maximum(place - 1, 0))]
+
+    def bound(self, own: slice, at: np.ndarray, day: np.ndarray) -> np.ndarray:
+        """A distance within which each event surely has enough earlier points, from the bounds of the blocks alone."""
+        out = np.full(len(at), ANYWHERE)
+        step = max(CELLS_AT_ONCE // (own.stop - own.start), 1)
+        for first in range(0, len(at), step):
+            part = slice(first, first + step)
+            gap = np.maximum(np.abs(at[part, None] - self.low[own]), np.abs(at[part, None] - self.high[own]))
+            far = np.where(self.ready[own] < day[part, None], np.sqrt((gap**2).sum(axis=2)), np.inf).min(axis=1)
+            out[part] = np.where(np.isfinite(far), metres(np.minimum(far + 1e-12, 2)), ANYWHERE)
+        return out
+
+    def within(self, own: slice, at: np.ndarray, day: np.ndarray, far: np.ndarray, far_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(event, block) wherever the block may hold a point nearer than ``far``, or as near with a smaller id."""
+        events, blocks = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        by_reach = np.argsort(far, kind="stable")
+        for first in range(0, len(at), EVENTS_AT_ONCE):
+            some = by_reach[first:first + EVENTS_AT_ONCE]
+            gap = np.maximum(np.maximum(self.low[own] - at[some].max(axis=0), at[some].min(axis=0) - self.high[own]), 0)
+            near = own.start + np.flatnonzero(_least_metres(gap) <= far[some[-1]])
+            gap = np.maximum(np.maximum(self.low[near] - at[some, None], at[some, None] - self.high[near]), 0)
+            nearest, limit = _least_metres(gap), far[some, None]
+            reads = (nearest < limit) | ((nearest == limit) & (self.least_id[near] <= far_id[some, None]))
+            event, block = np.nonzero(reads & (self.least_day[near] < day[some, None]))
+            events.append(some[event])
+            blocks.append(self.block[near[block]])
+        return np.concatenate(events), np.concatenate(blocks)
+
+
+def _least_metres(gap: np.ndarray) -> np.ndarray:
+    # A little less than the distance, so that rounding never hides a block.
+    return metres(np.maximum(np.sqrt((gap**2).sum(axis=-1)) - 1e-12, 0))
 
 
 def _tasks(df: DataFrame) -> int:
@@ -74,149 +135,143 @@ def _tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _stretch(level: int, number) -> int:
-    return (level << 40) + number
-
-
-def _file_under_stretches(points: DataFrame, levels: int) -> DataFrame:
-    """One row per point and stretch of 2^level days that some later day's past is made of."""
-    stretches = F.array(*[F.when(F.shiftright("day", level) % 2 == 0, F.lit(_stretch(level, 0)) + F.shiftright("day", level))
-                          for level in range(levels)])
-    return points.withColumn("stretch", F.explode(F.array_compact(stretches)))
-
-
-def _stretches_before(day: np.ndarray, levels: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(events, their stretch) per level; together the stretches cover all earlier days once."""
-    for level in range(levels):
-        own = np.flatnonzero(day >> level & 1)
-        yield own, _stretch(level, (day[own] >> (level + 1)) << 1)
-
-
-def _cut_into_blocks(points: DataFrame, size: int) -> DataFrame:
+def _cut_into_blocks(points: DataFrame, size: int, k: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            stretch = batch["stretch"].to_numpy()
-            ids = batch["id"].to_numpy()
-            new = np.flatnonzero(np.diff(stretch, prepend=-1))
+            layer, ids, day = (batch[c].to_numpy() for c in ("layer", "id", "day"))
+            new = np.flatnonzero(np.diff(layer, prepend=-1))
             starts = np.concatenate([np.arange(a, b, size) for a, b in zip(new, np.append(new[1:], len(ids)), strict=True)] or [new])
             offsets = np.append(starts, len(ids)).astype(np.int32)
+            own = np.repeat(np.arange(len(starts)), np.diff(offsets))
             # Points of a block are kept by id, so that of equal distances the smaller id comes first.
-            order = np.lexsort((ids, np.repeat(np.arange(len(starts)), np.diff(offsets))))
-            columns = {"block": number + np.arange(len(starts)), "stretch": stretch[starts], "least_id": ids[order][starts]}
+            order, by_day = np.lexsort((ids, own)), day[np.lexsort((day, own))]
+            enough = np.diff(offsets) >= k
+            columns = {"block": number + np.arange(len(starts)), "layer": layer[starts], "start": batch["curve"].to_numpy()[starts],
+                       "least_id": ids[order][starts], "least_day": by_day[starts],
+                       "ready": np.where(enough, by_day[np.where(enough, starts + k - 1, 0)], ANYWHERE)}
             for axis in _AXES:
                 values = batch[axis].to_numpy()
                 columns[f"low_{axis}"] = np.minimum.reduceat(values, starts)
                 columns[f"high_{axis}"] = np.maximum.reduceat(values, starts)
-            lists = {c: pa.ListArray.from_arrays(pa.array(offsets), batch[c].take(pa.array(order))) for c in ("id", "value", *_AXES)}
+            lists = {c: pa.ListArray.from_arrays(pa.array(offsets), batch[c].take(pa.array(order))) for c in ("id", "day", "value", *_AXES)}
             number += len(starts)
             yield pa.RecordBatch.from_pydict({**columns, **lists})
 
     bounds = ", ".join(f"low_{a} double, high_{a} double" for a in _AXES)
     lists = ", ".join(f"{c} array<double>" for c in ("value", *_AXES))
-    return points.mapInArrow(cut, f"block long, stretch long, least_id long, {bounds}, id array<long>, {lists}")
+    return points.mapInArrow(
+        cut, f"block long, layer long, start long, least_id long, least_day long, ready long, {bounds}, id array<long>, day array<long>, {lists}")
 
 
 def _catalogue(blocks: DataFrame) -> Catalogue:
-    rows = blocks.select("block", "stretch", "least_id", F.size("id").alias("n"), *[f"{b}_{a}" for b in ("low", "high") for a in _AXES]).toPandas()
-    rows = rows.sort_values(["stretch", "block"])
-    stretch = rows["stretch"].to_numpy()
-    cuts = np.append(np.flatnonzero(np.diff(stretch, prepend=-1)), len(stretch))
-    return Catalogue(rows["block"].to_numpy(), rows["n"].to_numpy(), rows["least_id"].to_numpy(),
-                     rows[[f"low_{a}" for a in _AXES]].to_numpy(), rows[[f"high_{a}" for a in _AXES]].to_numpy(),
-                     {int(stretch[a]): (int(a), int(b)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)})
+    columns = ["block", "start", "least_id", "least_day", "ready"]
+    rows = blocks.select("layer", *columns, *[f"{b}_{a}" for b in ("low", "high") for a in _AXES]).toPandas().sort_values(["layer", "block"])
+    layer = rows["layer"].to_numpy()
+    cuts = np.append(np.flatnonzero(np.diff(layer, prepend=-1)), len(layer))
+    return Catalogue(*[rows[c].to_numpy() for c in columns], *[rows[[f"{b}_{a}" for a in _AXES]].to_numpy() for b in ("low", "high")],
+                     {int(layer[a]): slice(int(a), int(b)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)})
+
 
+def _lists_by_block(block: np.ndarray, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """One row per block with the lists of what ``columns`` hold for it."""
+    order = np.argsort(block, kind="stable")
+    starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    return pa.RecordBatch.from_pydict({"block": block[order][starts], **{
+        name: pa.ListArray.from_arrays(offsets, values.take(pa.array(order))) for name, values in columns.items()}})
 
-def _visits(events: DataFrame, catalogue: Catalogue, levels: int, k: int) -> DataFrame:
-    """Which blocks each event reads: one row per block with the list of events.
 
-    Without bounds in ``far`` and ``far_id`` that is the closest block of each stretch that holds ``k`` points,
-    or all blocks where none does. With them it is every block that may hold a nearer neighbour.
+def _closest(row: dict[str, np.ndarray], k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(event, point, metres) of the ``k`` nearest earlier points of a block for each event of its list, in that order.
+
+    Events with a known distance in ``far`` look no farther.
     """
+    size, n = len(row["id"]), min(k, len(row["id"]))
+    step = max(CELLS_AT_ONCE // size, 1)
+    for first in range(0, len(row["at_day"]), step):
+        part = slice(first, first + step)
+        gaps = sum((row[f"at_{a}"][part, None] - row[a]) ** 2 for a in _AXES)
+        gaps[row["day"] >= row["at_day"][part, None]] = np.inf
+        if "far" in row:
+            limit = 2 * np.sin(np.minimum((row["far"][part] + 1) / (2 * EARTH_RADIUS_M), math.pi / 2))
+        else:
+            limit = np.sqrt(np.partition(gaps, n - 1, axis=1)[:, n - 1])
+        # A metre more, as points within the same metre compete by id.
+        event, point = np.nonzero((gaps <= ((limit + 1 / EARTH_RADIUS_M) ** 2)[:, None]) & (gaps < np.inf))
+        far = metres(np.sqrt(gaps[event, point]))
+        order = np.lexsort((point, far, event))
+        event = event[order]
+        best = np.arange(len(event)) - np.searchsorted(event, event) < k
+        yield first + event[best], point[order][best], far[order][best]
+
+
+def _row(batch: pa.RecordBatch, row: int, columns: list[str]) -> dict[str, np.ndarray]:
+    return {c: batch[c][row].values.to_numpy() for c in columns}
+
+
+def _visits(events: DataFrame, blocks: DataFrame, catalogue: Catalogue, k: int) -> DataFrame:
+    """Which blocks each event must read: rows of a block with lists of events and of the distance that they look."""
     shared = events.sparkSession.sparkContext.broadcast(catalogue)
+    kind = events.schema["event"].dataType.simpleString()
+    at = [f"at_{a}" for a in _AXES]
+    places = "at_day array<long>, " + ", ".join(f"{a} array<double>" for a in at)
 
-    def wanted(at: np.ndarray, far: np.ndarray, far_id: np.ndarray, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
-        c = shared.value
-        gap = np.maximum(np.maximum(c.low[a:b] - at[:, None], at[:, None] - c.high[a:b]), 0)
-        # A little less than the distance, so that rounding never hides a block.
-        nearest = metres(np.maximum(np.sqrt((gap**2).sum(axis=2)) - 1e-12, 0))
-        bounded = far >= 0
-        reads = (nearest < far[:, None]) | ((nearest == far[:, None]) & (c.least_id[a:b] <= far_id[:, None]))
-        full = c.n[a:b] >= k
-        if full.any():
-            by_id = np.flatnonzero(full)[np.argsort(c.least_id[a:b][full], kind="stable")]
-            closest = by_id[nearest[:, by_id].argmin(axis=1)]
-            reads[~bounded] = np.arange(b - a) == closest[~bounded, None]
-        else:
-            reads[~bounded] = True
-        return np.nonzero(reads)
+    def go_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layer, curve = batch["layer"].to_numpy(), batch["curve"].to_numpy()
+            home = np.empty(len(layer), np.int64)
+            for number in np.unique(layer):
+                home[layer == number] = shared.value.home(int(number), curve[layer == number])
+            yield _lists_by_block(home, {"events": batch["event"], **{c: batch[c] for c in ("at_day", *at)}})
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.stack([batch[a].to_numpy() for a in _AXES], axis=1)
-            far, far_id = batch["far"].to_numpy(), batch["far_id"].to_numpy()
-            event, block = [], []
-            for own, stretch in _stretches_before(batch["day"].to_numpy(), levels):
-                by_stretch = np.argsort(stretch, kind="stable")
-                cuts = np.append(np.flatnonzero(np.diff(stretch[by_stretch], prepend=-1)), len(own))
-                for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-                    a, b = shared.value.first.get(int(stretch[by_stretch[i]]), (0, 0))
-                    step = max(CELLS_AT_ONCE // max(b - a, 1), 1)
-                    for first in range(i, j if b > a else i, step):
-                        some = own[by_stretch[first:min(first + step, j)]]
-                        e, c = wanted(at[some], far[some], far_id[some], a, b)
-                        event.append(some[e])
-                        block.append(shared.value.block[a + c])
-            if not event:
-                continue
-            event, block = np.concatenate(event), np.concatenate(block)
-            order = np.argsort(block, kind="stable")
-            starts = np.flatnonzero(np.diff(block[order], prepend=-1))
-            offsets = pa.array(np.append(starts, len(order)), pa.int32())
-            lists = {name: pa.ListArray.from_arrays(offsets, batch[source].take(pa.array(event[order])))
-                     for name, source in (("events", "event"), ("reach", "reach"), *((f"at_{a}", a) for a in _AXES))}
-            yield pa.RecordBatch.from_pydict({"block": block[order][starts], **lists})
+            for i in range(batch.num_rows):
+                row = _row(batch, i, ["id", "day", *_AXES, "at_day", *at])
+                day, place = row["at_day"], np.stack([row[a] for a in at], axis=1)
+                far, far_id = np.full(len(day), -1), np.full(len(day), np.iinfo(np.int64).max)
+                for event, point, distance in _closest(row, k):
+                    last = np.flatnonzero(np.arange(len(event)) - np.searchsorted(event, event) == k - 1)
+                    far[event[last]], far_id[event[last]] = distance[last], row["id"][point[last]]
+                own = shared.value.layers[batch["layer"][i].as_py()]
+                open_end = np.flatnonzero(far < 0)
+                far[open_end] = shared.value.bound(own, place[open_end], day[open_end])
+                event, block = shared.value.within(own, place, day, far, far_id)
+                if len(event):
+                    chosen = pa.array(event)
+                    yield _lists_by_block(block, {
+                        "events": batch["events"][i].values.take(chosen), **{c: pa.array(row[c][event]) for c in ("at_day", *at)},
+                        "far": pa.array(far[event])})
 
-    kind = events.schema["event"].dataType.simpleString()
     # Neighbouring events read the same blocks, so sorting them keeps the lists long and few.
-    placed = events.repartitionByRange(_tasks(events), "curve").sortWithinPartitions("curve")
-    # The squared chord of the bound; below 0 where there is none.
-    reach = F.when(F.col("far") >= 0, F.pow(2 * F.sin(F.least((F.col("far") + 1) / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2))), 2)).otherwise(-1.0)
-    return placed.select("event", "day", "far", "far_id", reach.alias("reach"), *_AXES).mapInArrow(
-        choose, f"block long, events array<{kind}>, reach array<double>, " + ", ".join(f"at_{a} array<double>" for a in _AXES))
+    placed = events.repartitionByRange(_tasks(events), "layer", "curve").sortWithinPartitions("layer", "curve")
+    home = placed.select("event", "layer", "curve", F.col("day").alias("at_day"), *[F.col(a).alias(f"at_{a}") for a in _AXES]).mapInArrow(
+        go_home, f"block long, events array<{kind}>, {places}")
+    return home.repartition(_tasks(events), "block").join(blocks.select("block", "layer", "id", "day", *_AXES), "block").mapInArrow(
+        look_around, f"block long, events array<{kind}>, {places}, far array<long>")
 
 
 def _nearest_in_blocks(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest points of each event over the blocks that it reads."""
     kind = visits.schema["events"].dataType.elementType.simpleString()
+    columns = ["id", "day", *_AXES, "at_day", *[f"at_{a}" for a in _AXES], "far"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                points = [batch[a][row].values.to_numpy() for a in _AXES]
-                ids, values = batch["id"][row].values, batch["value"][row].values
-                places = [batch[f"at_{a}"][row].values.to_numpy() for a in _AXES]
-                events, size, n = batch["events"][row].values, len(ids), min(k, len(ids))
-                step = max(CELLS_AT_ONCE // size, 1)
-                reach = batch["reach"][row].values.to_numpy()
-                for first in range(0, len(events), step):
-                    part = slice(first, first + step)
-                    gaps = sum((q[part, None] - p) ** 2 for q, p in zip(places, points, strict=True))
-                    limit = np.where(reach[part] >= 0, reach[part], np.partition(gaps, n - 1, axis=1)[:, n - 1])
-                    # A metre more, as points within the same metre compete by id.
-                    event, point = np.nonzero(gaps <= ((np.sqrt(limit) + 1 / EARTH_RADIUS_M) ** 2)[:, None])
-                    far = metres(np.sqrt(gaps[event, point]))
-                    order = np.lexsort((point, far, event))
-                    event = event[order]
-                    best = np.arange(len(event)) - np.searchsorted(event, event) < k
-                    event, point, far = event[best], pa.array(point[order][best]), far[order][best]
+            for i in range(batch.num_rows):
+                ids, values, events = batch["id"][i].values, batch["value"][i].values, batch["events"][i].values
+                for event, point, distance in _closest(_row(batch, i, columns), k):
+                    starts = np.flatnonzero(np.diff(event, prepend=-1))
+                    found = pa.StructArray.from_arrays([pa.array(distance), ids.take(pa.array(point)), values.take(pa.array(point))], ["metres", "id", "value"])
                     yield pa.RecordBatch.from_pydict({
-                        "event": events.take(pa.array(first + event)), "metres": far, "id": ids.take(point), "value": values.take(point)})
+                        "event": events.take(pa.array(event[starts])),
+                        "found": pa.ListArray.from_arrays(pa.array(np.append(starts, len(event)), pa.int32()), found)})
 
-    found = visits.repartition(_tasks(visits), "block").join(blocks.select("block", "id", "value", *_AXES), "block").mapInArrow(
-        measure, f"event {kind}, metres long, id long, value double")
+    found = visits.repartition(_tasks(visits), "block").join(blocks.select("block", "id", "day", "value", *_AXES), "block").mapInArrow(
+        measure, f"event {kind}, found array<struct<metres: long, id: long, value: double>>")
     # An event reads few blocks, each with at most k points, so the lists stay short.
-    return found.groupBy("event").agg(F.slice(F.array_sort(F.collect_list(F.struct("metres", "id", "value"))), 1, k).alias("neighbours"))
+    return found.groupBy("event").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias("neighbours"))
 
 
 def nearest_earlier(events: DataFrame, points: DataFrame, k: int = 10) -> DataFrame:
@@ -229,24 +284,24 @@ def nearest_earlier(events: DataFrame, points: DataFrame, k: int = 10) -> DataFr
     """
     needed = ["date", "latitude", "longitude"]
     events, points = events.dropna(subset=needed), points.dropna(subset=["id", *needed])
-    first, last, n = points.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date")), F.count("*")).first()
-    if not n:
+    # One row per day.
+    per_day = sorted(points.groupBy(F.unix_date("date").alias("day")).agg(F.count("*").alias("n")).collect())
+    if not per_day:
         return events.select("event", F.array(F.struct(F.lit(0).cast("long").alias("metres"), F.lit(0).cast("long").alias("id"),
                                                        F.lit(0.0).alias("value"))).alias("neighbours")).where("false")
-    # Days are counted from the first point; later events see all points, earlier ones none.
-    day = F.least(F.greatest(F.unix_date("date") - first, F.lit(0)), F.lit(last - first + 1)).cast("long").alias("day")
-    levels = int(last - first + 1).bit_length()
+    days, counts = np.array(per_day, dtype=np.int64).T
+    ends = layer_ends(days, counts, LEAST_BLOCK)
+    # Days after the last point see all points.
+    day = F.least(F.unix_date("date"), F.lit(ends[0])).cast("long").alias("day")
     where = [*_unit_vector(F.col("latitude"), F.col("longitude")), curve_position(F.col("latitude"), F.col("longitude")).alias("curve")]
     ensure_checkpoint_dir(points.sparkSession)
-    order = ["stretch", "curve", "id"]
-    filed = _file_under_stretches(points.select(F.col("id").cast("long").alias("id"), F.col("value").cast("double").alias("value"), day, *where), levels)
-    size = max(LEAST_BLOCK, math.isqrt(n * levels))
-    blocks = _cut_into_blocks(filed.repartitionByRange(*order).sortWithinPartitions(*order), size).checkpoint()
-    catalogue = _catalogue(blocks)
-    placed = events.select("event", day, *where)
-    start = placed.withColumns({"far": F.lit(-1).cast("long"), "far_id": F.lit(0).cast("long")})
-    near = _nearest_in_blocks(_visits(start, catalogue, levels, k), blocks, k)
-    last_one = F.get("neighbours", F.lit(k - 1))
-    # With fewer than k found, all blocks were read already and are read again.
-    bounds = near.select("event", F.coalesce(last_one["metres"], F.lit(1 << 40)).alias("far"), F.coalesce(last_one["id"], F.lit(0)).alias("far_id"))
-    return _nearest_in_blocks(_visits(placed.join(bounds, "event"), catalogue, levels, k), blocks, k)
+    order = ["layer", "curve", "id"]
+    holds = F.filter(F.array(*[F.struct(F.lit(i).cast("long").alias("layer"), F.lit(end).alias("end")) for i, end in enumerate(ends)]),
+                     lambda layer: layer["end"] > F.col("day"))
+    filed = points.select(F.col("id").cast("long").alias("id"), F.col("value").cast("double").alias("value"), day, *where).select("*", F.inline(holds))
+    size = max(LEAST_BLOCK, 2 * int(counts.sum()) // MOST_BLOCKS)
+    blocks = _cut_into_blocks(filed.repartitionByRange(*order).sortWithinPartitions(*order), size, k).checkpoint()
+    # The smallest layer with all points before the event's day.
+    layer = sum((F.when(F.col("day") <= end, 1).otherwise(0) for end in ends[1:]), F.lit(0)).cast("long").alias("layer")
+    placed = events.select("event", day, *where).where(F.col("day") > int(days[0])).select("*", layer)
+    return _nearest_in_blocks(_visits(placed, blocks, _catalogue(blocks), k), blocks, k)

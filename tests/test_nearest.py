@@ -56,3 +56,21 @@ def test_no_points_and_no_events(spark):
     assert nearest.nearest_earlier(events, points).collect() == []
     assert nearest.nearest_earlier(events, points.where("false")).collect() == []
     assert nearest.nearest_earlier(events.where("false"), points).collect() == []
+
+
+def test_blocks_do_not_grow_with_the_points(spark, monkeypatch):
+    """Made-up sales: four times as many points are cut into more blocks, not into larger ones."""
+    monkeypatch.setattr(nearest, "LEAST_BLOCK", 16)
+    largest = []
+    cut = nearest._cut_into_blocks
+
+    def seen(*args):
+        blocks = cut(*args)
+        largest.append(max(len(r["id"]) for r in blocks.select("id").collect()))
+        return blocks
+
+    monkeypatch.setattr(nearest, "_cut_into_blocks", seen)
+    for n in (500, 2000):
+        points = spark.createDataFrame(made_up_sales(n), "id long, date date, latitude double, longitude double, value double")
+        assert nearest.nearest_earlier(points.withColumnRenamed("id", "event"), points, 5).count() > 0
+    assert largest == [16, 16]
