@@ -269,3 +269,20 @@ def test_missing_thresholds_round_half_to_even_and_count_columns_after_rows(spar
     kept = clean.missing_thresholds(df, 0.5, 0.5)
     assert kept.columns == ["a", "b"]
     assert sorted(map(tuple, kept.collect())) == [(1, 1), (2, None), (4, 4)]
+
+
+def test_blocks_of_points_give_the_sums_of_single_points(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(0, 1, (3000, 2)), rng.normal(6, 2, (2000, 2))])
+    points = km.weighted_points(spark.createDataFrame(x.tolist(), "a double, b double"), ["a", "b"])
+    centers = np.array([[0.0, 0.0], [6.0, 6.0], [2.0, 5.0]])
+    blocks = km._blocks(points, ["a", "b"])
+    bounds = blocks.select("low0", "low1", "high0", "high1").toPandas().to_numpy()
+    # Most blocks need no look at their points.
+    assert (km._whole(bounds[:, :2], bounds[:, 2:], centers) >= 0).mean() > 0.5
+    d = ((x[:, None] - centers) ** 2).sum(axis=2)
+    rows = sorted(km._round_sums(blocks, ["a", "b"], {0: centers.tolist()}), key=lambda r: r.c)
+    assert rows[0].cost == pytest.approx(d.min(axis=1).sum())
+    for r in rows:
+        own = x[d.argmin(axis=1) == r.c]
+        assert (r.w, r.s0, r.s1) == (len(own), pytest.approx(own[:, 0].sum()), pytest.approx(own[:, 1].sum()))
