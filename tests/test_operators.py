@@ -286,3 +286,26 @@ def test_blocks_of_points_give_the_sums_of_single_points(spark):
     for r in rows:
         own = x[d.argmin(axis=1) == r.c]
         assert (r.w, r.s0, r.s1) == (len(own), pytest.approx(own[:, 0].sum()), pytest.approx(own[:, 1].sum()))
+
+
+def test_one_job_advances_a_fit_by_many_exact_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    x = rng.random((20_000, 2))
+    points = km.weighted_points(spark.createDataFrame(x.tolist(), "a double, b double"), ["a", "b"]).persist()
+    monkeypatch.setattr(km, "BORDER_POINTS", 4000)
+    passes, advance = [], km._advance
+    monkeypatch.setattr(km, "_advance", lambda *args: passes.append(advance(*args)) or passes[-1])
+    centers, costs = km._lloyd(points, ["a", "b"], {0: x[:4].tolist()}, 300, 1e-9)
+    member, least = _brute_assign(x, centers[0])
+    assert costs[0] == pytest.approx(least.sum(), rel=1e-9)
+    for c in range(4):
+        assert np.allclose(x[member == c].mean(axis=0), centers[0][c], atol=1e-7)
+    rounds, cur = 0, x[:4]
+    while rounds < 300:
+        member = _brute_assign(x, cur)[0]
+        new = np.array([x[member == c].mean(axis=0) for c in range(4)])
+        if np.allclose(new, cur, atol=1e-9):
+            break
+        cur, rounds = new, rounds + 1
+    assert len(passes) < rounds / 2
+    points.unpersist()
