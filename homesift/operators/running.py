@@ -6,19 +6,26 @@ equally many distinct values. Totals run within a bin, and each bin starts from
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BINS = 256
+#: Values that one task sorts or counts at most, about.
+TASK_VALUES = 1_000_000
 
 
-def running_totals(counts: DataFrame, series: Sequence[str], value: str, totals: Sequence[str], bins: int = BINS) -> DataFrame:
+def running_totals(counts: DataFrame, series: Sequence[str], value: str, totals: Sequence[str], bins: int = BINS,
+                   tasks: int | None = None) -> DataFrame:
     """``counts`` with each of ``totals`` summed over its series up to and including the row's value.
 
     ``counts`` has one row per series and value, neither null; it is read three times, so persist it.
+    With ``tasks``, the bins are dealt to so many tasks instead of the session's number.
     """
     series = list(series)
     cuts = counts.groupBy(*series).agg(
@@ -31,7 +38,8 @@ def running_totals(counts: DataFrame, series: Sequence[str], value: str, totals:
     starts = placed.groupBy(*series, "__bin").agg(*[F.sum(t).alias(t) for t in totals]).select(
         *series, "__bin", *[F.coalesce(F.sum(t).over(before), F.lit(0)).alias(f"__{t}") for t in totals])
     inside = Window.partitionBy(*series, "__bin").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    summed = placed.withColumns({t: F.sum(t).over(inside) for t in totals})
+    dealt = placed.repartition(tasks, *series, "__bin") if tasks else placed
+    summed = dealt.withColumns({t: F.sum(t).over(inside) for t in totals})
     return summed.join(F.broadcast(starts), [*series, "__bin"]).select(
         *series, value, *[(F.col(t) + F.col(f"__{t}")).alias(t) for t in totals])
 
@@ -42,16 +50,29 @@ def compare_groups(rows: DataFrame, columns: Sequence[str], group: str, level: f
     ``d_stat`` is the two-sample Kolmogorov-Smirnov statistic and ``level`` the factor of its critical value, 5% by
     default. Nulls take no part. A group without values has a null mean and leaves the statistic null.
     """
-    items = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
-    used = F.col(group).cast("bigint")
-    counts = rows.select(used.alias("__used"), F.inline(items)).where("v IS NOT NULL").groupBy("column", "v").agg(
-        F.sum("__used").alias("n_used"), F.sum(1 - F.col("__used")).alias("n_other")).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = list(columns)
+    tasks = math.ceil(rows.count() * len(columns) / TASK_VALUES) or 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal values of a batch as one row, so that frequent values don't meet in one task row by row."""
+        for batch in batches:
+            chosen = batch["__used"].to_numpy(zero_copy_only=False)
+            for name in columns:
+                there = batch[name].is_valid().to_numpy(zero_copy_only=False)
+                v, place = np.unique(batch[name].drop_null().to_numpy(), return_inverse=True)
+                n, n_used = np.bincount(place, minlength=len(v)), np.bincount(place[chosen[there]], minlength=len(v))
+                yield pa.RecordBatch.from_pydict({"column": pa.array([name] * len(v), pa.string()), "v": v, "n_used": n_used, "n_other": n - n_used})
+
+    # Dealt out before they are summed, values take memory by the task's share and not by the table's size.
+    counts = rows.where(F.col(group).isNotNull()).select(F.col(group).alias("__used"), *[F.col(c).cast("double").alias(c) for c in columns]).mapInArrow(
+        count, "column string, v double, n_used long, n_other long").repartition(tasks, "column", "v").groupBy("column", "v").agg(
+        F.sum("n_used").alias("n_used"), F.sum("n_other").alias("n_other")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sizes = counts.groupBy("column").agg(
             F.sum("n_used").alias("all_used"), F.sum("n_other").alias("all_other"),
             *[F.try_divide(F.sum(F.col("v") * F.col(n)), F.sum(n)).alias(f"mean_{n[2:]}") for n in ("n_used", "n_other")])
         gap = F.abs(F.try_divide(F.col("n_used"), F.col("all_used")) - F.try_divide(F.col("n_other"), F.col("all_other")))
-        found = {r["column"]: r for r in running_totals(counts, ["column"], "v", ["n_used", "n_other"]).join(
+        found = {r["column"]: r for r in running_totals(counts, ["column"], "v", ["n_used", "n_other"], tasks=tasks).join(
             F.broadcast(sizes), "column").groupBy("column", "all_used", "all_other", "mean_used", "mean_other").agg(
             F.max(gap).alias("d")).collect()}
     finally:

@@ -38,6 +38,19 @@ def test_running_totals_cross_bins(spark):
     counts.unpersist()
 
 
+def test_distribution_distance_deals_values_to_more_tasks_as_they_grow(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    v, sold = rng.normal(size=3000).round(2), rng.random(3000) < 0.3
+    frame = spark.createDataFrame(list(zip(v.tolist(), sold.tolist())), "v double, sold boolean")
+    monkeypatch.setattr(running, "TASK_VALUES", 100)
+    tasks, totals = [], running.running_totals
+    monkeypatch.setattr(running, "running_totals", lambda counts, *a, **k: tasks.append(counts.rdd.getNumPartitions()) or totals(counts, *a, **k))
+    found = running.compare_groups(frame, ["v"], "sold").first()
+    gaps = [abs((v[sold] <= x).mean() - (v[~sold] <= x).mean()) for x in v]
+    assert tasks == [30] and found["d_stat"] == pytest.approx(max(gaps))
+    assert (found["n_used"], found["mean_other"]) == (sold.sum(), pytest.approx(v[~sold].mean()))
+
+
 def test_discovery_cutoff_counts_ties(spark):
     ps = [0.001, 0.02, 0.02, 0.02, 0.9, None]
     frame = spark.createDataFrame([(p,) for p in ps], "p double")
