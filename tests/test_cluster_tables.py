@@ -30,3 +30,12 @@ def test_centroids_means_and_names_follow_from_the_labels(spark, sf01):
         else:
             names = preset.SIZE_NAMES if naming == "size" else ["0", "1", "2"]
             assert sorted(own, key=lambda n: np.sum(own[n])) == names
+
+
+def test_a_saved_sweep_holds_one_row_per_home(spark):
+    rows = [(i, i, float(i % 7), float(i % 11)) for i in range(60)] + [(60, 60, None, 1.0)]
+    train = spark.createDataFrame(rows, "record_id long, sale_id long, a double, b double")
+    saved = clustering.swept(train, ["a", "b"], [3, 4]).collect()
+    assert len(saved) == 60 and all([c.k for c in r.clusters] == [3, 4] for r in saved)
+    found = {(r.record_id, r.k): r.cluster for r in clustering.sweep(train, ["a", "b"], [3, 4]).collect()}
+    assert found == {(r.record_id, c.k): c.cluster for r in saved for c in r.clusters}
