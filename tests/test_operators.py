@@ -309,3 +309,10 @@ def test_one_job_advances_a_fit_by_many_exact_rounds(spark, monkeypatch):
         cur, rounds = new, rounds + 1
     assert len(passes) < rounds / 2
     points.unpersist()
+
+
+def test_smallest_keys_are_gathered_without_a_share_from_every_task(spark):
+    df = spark.range(0, 40_000, 1, 20).select(((F.col("id") * 7919) % 40_000 + 1).cast("double").alias("key"))
+    got = sorted(km._smallest(df, "key", 1000)["key"])
+    assert got[:1000] == [float(i) for i in range(1, 1001)] and len(got) < 1200
+    assert len(km._smallest(df.where("key <= 30"), "key", 1000)) == 30
