@@ -316,3 +316,9 @@ def test_smallest_keys_are_gathered_without_a_share_from_every_task(spark):
     got = sorted(km._smallest(df, "key", 1000)["key"])
     assert got[:1000] == [float(i) for i in range(1, 1001)] and len(got) < 1200
     assert len(km._smallest(df.where("key <= 30"), "key", 1000)) == 30
+
+
+def test_number_of_tasks_follows_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(km, "TASK_ROWS", 10)
+    assert km._tasks(spark.range(1000)) == 100
+    assert km._tasks(spark.range(3)) == spark.sparkContext.defaultParallelism
