@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
+import re
 
 import numpy as np
 import pytest
@@ -311,6 +314,27 @@ def test_one_job_advances_a_fit_by_many_exact_rounds(spark, monkeypatch):
     points.unpersist()
 
 
+def _longest_method(df) -> int:
+    """Bytes of the longest method that Spark generates for ``df``; the JVM leaves those above 8,000 uncompiled."""
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        df.explain("codegen")
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue()))
+
+
+def test_labels_of_many_fits_in_one_projection(spark):
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.random((200, 2)), [[0.5, 0.5]]])
+    fits = [km.KMeansFit(["a", "b"], [*rng.random((k - 2, 2)).tolist(), [0.25, 0.5], [0.75, 0.5]], 0.0) for k in range(3, 9)]
+    df = spark.createDataFrame([*map(tuple, x.tolist()), (None, 1.0)], "a double, b double").coalesce(1)
+    labelled = df.select(*[km.cluster_number_expr(fit).alias(f"c{i}") for i, fit in enumerate(fits)])
+    assert _longest_method(labelled) < 8000
+    got = labelled.collect()
+    for i, fit in enumerate(fits):
+        numbers = km.numbered_by_position(fit)
+        assert [r[i] for r in got] == [*[numbers[c] for c in _brute_assign(x, np.array(fit.centers))[0]], None]
+
+
 def test_smallest_keys_are_gathered_without_a_share_from_every_task(spark):
     df = spark.range(0, 40_000, 1, 20).select(((F.col("id") * 7919) % 40_000 + 1).cast("double").alias("key"))
     got = sorted(km._smallest(df, "key", 1000)["key"])
