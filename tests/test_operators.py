@@ -342,6 +342,14 @@ def test_smallest_keys_are_gathered_without_a_share_from_every_task(spark):
     assert len(km._smallest(df.where("key <= 30"), "key", 1000)) == 30
 
 
+def test_assignment_in_stretches_equals_the_plain_one():
+    rng = np.random.default_rng(5)
+    x, centers = rng.integers(0, 9, (20_000, 3)).astype(float), rng.integers(0, 9, (8, 3)).astype(float)
+    found, least = km._assign(x, centers)
+    d = km.sq_dist(x, centers)
+    assert (found == d.argmin(axis=1)).all() and (least == d.min(axis=1)).all()
+
+
 def test_number_of_tasks_follows_the_rows(spark, monkeypatch):
     monkeypatch.setattr(km, "TASK_ROWS", 10)
     assert km._tasks(spark.range(1000)) == 100
