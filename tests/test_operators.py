@@ -350,6 +350,12 @@ def test_assignment_in_stretches_equals_the_plain_one():
     assert (found == d.argmin(axis=1)).all() and (least == d.min(axis=1)).all()
 
 
+def test_cell_model_predicts_the_fitted_value_of_each_cell(spark):
+    model = reg.CellModel(["a", "b"], {0: 0.5, 1: 1.5, 2: 2.5, 3: 3.5}, [])
+    df = spark.createDataFrame([(0, 0), (1, 0), (0, 1), (1, 1), (None, 1)], "a int, b int")
+    assert [r.p for r in df.select(model.predict().alias("p")).collect()] == [0.5, 1.5, 2.5, 3.5, 2.5]
+
+
 def test_number_of_tasks_follows_the_rows(spark, monkeypatch):
     monkeypatch.setattr(km, "TASK_ROWS", 10)
     assert km._tasks(spark.range(1000)) == 100
