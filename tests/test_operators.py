@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from homesift.operators import kmeans as km
 from homesift.operators import quantiles as qt
 from homesift.operators import regression as reg
-from homesift.operators import clean, sampling, stats
+from homesift.operators import clean, features, sampling, stats
 
 
 def _np_quantile(values, p):
@@ -322,6 +322,21 @@ def _longest_method(df) -> int:
     return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue()))
 
 
+def test_polynomial_terms_have_right_values_in_short_methods(spark):
+    names = [f"x{i}" for i in range(9)]
+    rows = [(1, *[float(i + 2) for i in range(9)]), (2, None, *[0.5] * 8)]
+    df = spark.createDataFrame(rows, ", ".join(["id long", *[f"{c} double" for c in names]])).coalesce(1)
+    terms = features.polynomial_terms(df, names, 3, ["id"])
+    assert _longest_method(terms) < 8000
+    got = {(r.id, r.term): r.value for r in terms.collect()}
+    assert len(got) == 2 * 220
+    for row in rows:
+        for combo in features.monomials(names, 3):
+            factors = [row[i + 1] for i in combo]
+            expected = None if None in factors else math.prod(factors)
+            assert got[(row[0], features.term_name(names, combo))] == expected
+
+
 def test_labels_of_many_fits_in_one_projection(spark):
     rng = np.random.default_rng(3)
     x = np.vstack([rng.random((200, 2)), [[0.5, 0.5]]])
